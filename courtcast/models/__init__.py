@@ -22,4 +22,4 @@ class OneSidedLabelsError(ValueError):
 def training_tasks(rows: DataFrame, games: int) -> int:
     """Over how many partitions to spread this many training rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, math.ceil(games / MAX_TASK_GAMES), min(cores, games // MIN_TASK_GAMES))
+    return max(math.ceil(games / MAX_TASK_GAMES), min(cores, games // MIN_TASK_GAMES))

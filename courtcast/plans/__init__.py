@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from courtcast.session import in_parallel
 from courtcast.sources.namespace import Namespace
 
-REPORT_PREFIX = "report_"
-
 
 def store_all(namespace: Namespace, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Plan and replace several independent tables side by side."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions import named
 from courtcast.models.registry import CHAMPION, Registry
 from courtcast.models.scoring import score
-from courtcast.operators import PAIR
+from courtcast.operators import PAIR, brackets
 from courtcast.operators.metrics import forecast_metrics, scored_games
 from courtcast.operators.pairs import distinct_teams
 from courtcast.operators.predictions import enrich_predictions, first_round_table, prediction_stats
@@ -19,6 +19,8 @@ from courtcast.sources.tables import Tables
 PREDICTIONS = "predictions"
 PAST_PREDICTIONS = "past_predictions"
 FIRST_ROUND = "first_round"
+BRACKETS = "brackets"
+ADVANCE_ODDS = "advance_odds"
 
 
 def submission_folder(namespace: Namespace, stage: int = CURRENT_STAGE) -> str:
@@ -75,6 +77,27 @@ def publish_past_submission(
     )
 
 
+def publish_brackets(
+    namespace: Namespace, source: Tables | None = None, seasons: Seasons = SEASONS
+) -> DataFrame:
+    """Fill in the current brackets from the stored predictions, and return their summary.
+
+    Stores each bracket as a nested record, and each team's chance of getting through every round.
+    """
+    source = source or namespace
+    lines = brackets.entrants(source.read("tourney_field").where(seasons.in_current))
+    forecasts = as_forecasts(namespace.read(PREDICTIONS))
+    games = brackets.play_brackets(lines, forecasts)
+    store_all(
+        namespace,
+        {
+            BRACKETS: lambda: brackets.nested_brackets(games, source.read("teams")),
+            ADVANCE_ODDS: lambda: brackets.advance_odds(lines, forecasts),
+        },
+    )
+    return brackets.bracket_summary(namespace.read(BRACKETS))
+
+
 def as_forecasts(predictions: DataFrame) -> DataFrame:
     """Predictions as one row per ordered pair, which brackets, lookups and metrics expect.
 

@@ -71,6 +71,11 @@ class Namespace:
         """Names of the finished tables."""
         return sorted(filter(self.exists, self.storage.names(self.root)))
 
+    def register_views(self) -> None:
+        """Make the finished tables, as they are now, available to ``spark.sql`` by name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(quoted(name))
+
     def last_commit(self, name: str) -> Commit | None:
         """The table's newest finished version, if it has one."""
         for version in reversed(self._versions(name)):
