@@ -43,6 +43,7 @@ class ForestSettings:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(self.split_inputs),
             seed=self.seed,
+            cacheNodeIds=True,
         )
 
 

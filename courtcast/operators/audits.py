@@ -137,49 +137,35 @@ def source_checks(tables: Tables) -> DataFrame:
     """Count the repeated, inconsistent and unmatched rows of the base tables, a row per check.
 
     Rows that look alike to a check are counted before any join, so copies and hot keys shrink to
-    one row with a ``count``.
+    one row each.
     """
-    teams = tables.read("teams")
-    field = tables.read("tourney_field")
-    game = ["game_id", "w_team_id", "w_score", "l_team_id", "l_score", "w_loc"]
-    games = tables.read("season_games").groupBy(*game).count()
-
-    def points(side: str) -> str:
-        return f"2L * {side}_fgm + {side}_fgm3 + {side}_ftm"
-
-    box_points = named(w_points=points("w"), l_points=points("l"))
-    box_scores = tables.read("box_scores").groupBy("game_id", *box_points).count()
-    scores = games.selectExpr("game_id", "w_score", "l_score", "count AS game_rows")
+    teams, field, games = map(tables.read, ["teams", "tourney_field", "season_games"])
     checks = [
         _failures(
-            games,
-            repeated_game="count - 1",
-            missing_score=_all_if("w_score IS NULL OR l_score IS NULL"),
-            winner_not_ahead=_all_if("w_score <= l_score"),
-            bad_venue=_all_if("w_loc IS NULL OR w_loc NOT IN ('H', 'A', 'N')"),
+            _per_game_id(games, tables.read("box_scores")),
+            repeated_game=("games", "greatest(games - 1, 0)"),
+            missing_score=_all_of("games", "w_score IS NULL OR l_score IS NULL"),
+            winner_not_ahead=_all_of("games", "w_score <= l_score"),
+            bad_venue=_all_of("games", "good_venue IS NOT TRUE"),
+            box_without_game=_all_of("boxes", "games IS NULL"),
+            box_score_mismatch=_all_of("boxes", "w_points != w_score OR l_points != l_score"),
         ),
         _failures(
-            _meetings_among(tables.read("season_games"), teams, []),
-            unknown_team=_all_if("NOT both_known"),
-        ),
-        _failures(
-            box_scores.join(scores, "game_id", "left"),
-            box_without_game=_all_if("game_rows IS NULL"),
-            box_score_mismatch=_all_if("w_points != w_score OR l_points != l_score"),
+            _meetings_among(games, teams, []), unknown_team=_all_of("count", "NOT both_known")
         ),
         _failures(
             field.selectExpr("berth", "1L AS count"),
-            invalid_berth=_all_if(f"NOT {is_valid_berth('berth')}"),
+            invalid_berth=_all_of("count", f"NOT {is_valid_berth('berth')}"),
         ),
         _failures(
             _meetings_among(tables.read("tourney_games"), field, LEAGUE_SEASON),
-            team_not_drawn=_all_if("NOT both_known"),
+            team_not_drawn=_all_of("count", "NOT both_known"),
         ),
     ]
     if tables.exists("team_rankings"):
         ranked = tables.read("team_rankings").groupBy("team_id").count()
         ranked = ranked.join(teams.selectExpr("team_id", "true AS known"), "team_id", "left")
-        checks.append(_failures(ranked, unknown_ranked_team=_all_if("known IS NULL")))
+        checks.append(_failures(ranked, unknown_ranked_team=_all_of("count", "known IS NULL")))
     return reduce(DataFrame.unionByName, checks)
 
 
@@ -202,13 +188,31 @@ def _meetings_among(games: DataFrame, teams: DataFrame, scope: Sequence[str]) ->
     return meetings.selectExpr("count", "coalesce(w_known AND l_known, false) AS both_known")
 
 
-def _all_if(condition: str) -> str:
-    return f"if({condition}, count, 0)"
+def _per_game_id(games: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """What both tables say of each game, and in how many rows. Rows of one id are copies."""
+    results = games.selectExpr(
+        "game_id", "1 AS games", "w_score", "l_score", "w_loc IN ('H', 'A', 'N') AS good_venue"
+    )
+    points = (f"2L * {side}_fgm + {side}_fgm3 + {side}_ftm AS {side}_points" for side in "wl")
+    shots = box_scores.selectExpr("game_id", "1 AS boxes", *points)
+    facts = {c: f"max({c})" for c in ("w_score", "l_score", "good_venue", "w_points", "l_points")}
+    return (
+        results.unionByName(shots, allowMissingColumns=True)
+        .groupBy("game_id")
+        .agg(*named(games="sum(games)", boxes="sum(boxes)", **facts))
+    )
+
+
+def _all_of(count: str, fails: str) -> tuple[str, str]:
+    """A check that the ``count`` rows behind a counted row pass or fail together."""
+    return count, f"if({fails}, {count}, 0)"
 
 
-def _failures(counted: DataFrame, **failed_rows: str) -> DataFrame:
-    totals = {name: f"coalesce(sum({sql}), 0)" for name, sql in failed_rows.items()}
-    rows = ", ".join(f"'{name}', rows_checked, {name}" for name in failed_rows)
-    return counted.agg(*named(rows_checked="coalesce(sum(count), 0)", **totals)).selectExpr(
-        f"stack({len(failed_rows)}, {rows}) AS (check_name, rows_checked, rows_failed)"
+def _failures(counted: DataFrame, **checks: tuple[str, str]) -> DataFrame:
+    """A row per check, given as the rows checked and the rows failed per row of ``counted``."""
+    totals = ", ".join(
+        f"struct('{name}' AS check_name, coalesce(sum({checked}), 0) AS rows_checked,"
+        f" coalesce(sum({failed}), 0) AS rows_failed)"
+        for name, (checked, failed) in checks.items()
     )
+    return counted.agg(*named(totals=f"array({totals})")).selectExpr("inline(totals)")

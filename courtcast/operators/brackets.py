@@ -64,7 +64,7 @@ def play_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
         *named(teams="map_from_entries(collect_list((line, struct(line, team_id, seed))))")
     )
     odds = _forecasts_by_line(lines, forecasts).groupBy(*LEAGUE_SEASON).agg(
-        *named(preds=f"map_from_entries(collect_list((line_a * {LINES} + line_b, pred)))")
+        *named(preds=f"map_from_entries(collect_list(({_meeting('line_a', 'line_b')}, pred)))")
     )
     still_in = f"transform(sequence(0, {LINES - 1}), line -> try_element_at(teams, line))"
     brackets = line_ups.join(odds, LEAGUE_SEASON, "left").selectExpr("*", f"{still_in} AS in_0")
@@ -225,14 +225,17 @@ def _forecasts_by_line(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     return known.select(*LEAGUE_SEASON, "line_a", "line_b", "pred")
 
 
+def _meeting(line: str, other: str) -> str:
+    """One number for two lines, in either order."""
+    return f"least({line}, {other}) * {LINES} + greatest({line}, {other})"
+
+
 def _games_of_round(round_no: int) -> str:
     """Neighbours among the teams still in, paired up, with the upper one's chance."""
     upper, lower = f"in_{round_no}[2 * no - 2]", f"in_{round_no}[2 * no - 1]"
-
-    def stored(first: str, second: str) -> str:
-        return f"try_element_at(preds, {first}.line * {LINES} + {second}.line)"
-
-    chance = f"coalesce({stored(upper, lower)}, 1 - {stored(lower, upper)}, {_EVEN})"
+    pred = f"try_element_at(preds, {_meeting(f'{upper}.line', f'{lower}.line')})"
+    chance = f"""coalesce(CASE WHEN {upper}.team_id < {lower}.team_id THEN {pred}
+                               WHEN {upper}.team_id > {lower}.team_id THEN 1 - {pred} END, {_EVEN})"""
     return f"""transform(sequence(1, {LINES >> (round_no + 1)}), no -> struct(
         {round_no} AS round_no, no AS game_no, {upper} AS team1, {lower} AS team2,
         {chance} AS chance))"""

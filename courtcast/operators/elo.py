@@ -6,15 +6,11 @@ keeping one number per team. A league too large for a task goes through ``elo_sl
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple
-from functools import reduce
-from itertools import batched, product
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtcast.functions import named
-from courtcast.functions.probability import TRIAL_MARGIN
+from courtcast.functions import double
 from courtcast.operators.elo_slices import SLICE, settle
 from courtcast.operators.ladder import (
     ELO,
@@ -22,18 +18,22 @@ from courtcast.operators.ladder import (
     EVENT_VALUES,
     EloSettings,
     Ladder,
+    each_season,
     game_events,
     season_ends,
     with_openings,
 )
-from courtcast.operators.scans import scan_groups
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
 from courtcast.operators.skew import slice_offsets, split_hot
-from courtcast.sources.tables import small_table
 
 RATED_COLUMNS = ["league_id", "season", "day_num", "game_id", "w_team_id", "l_team_id", "w_loc"]
 
 _LEAGUE = ["league_id"]
-_GAMES_PER_SUM = 10_000
+
+
+def split_hot_leagues(games: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The games of leagues that a task can play through, and those of any others."""
+    return split_hot(games.select(*RATED_COLUMNS), _LEAGUE, SCANNED_ROW_WEIGHT)
 
 
 def elo_ratings(
@@ -44,7 +44,7 @@ def elo_ratings(
     ``opening`` continues from earlier output. For each league it holds the rows of one season,
     which lies before all of that league's ``games``.
     """
-    ordinary, hot = split_hot(games.select(*RATED_COLUMNS), _LEAGUE)
+    ordinary, hot = split_hot_leagues(games)
     events = game_events(ordinary, *_LEAGUE)
     if hot is None:
         if opening is not None:
@@ -60,7 +60,7 @@ def elo_ratings(
 
 def elo_game_odds(games: DataFrame, settings: EloSettings = ELO) -> DataFrame:
     """Both ratings just before every game, the winner's expected chance and the points it took."""
-    ordinary, hot = split_hot(games.select(*RATED_COLUMNS), _LEAGUE)
+    ordinary, hot = split_hot_leagues(games)
     odds = _game_odds(game_events(ordinary, *_LEAGUE), _LEAGUE, settings)
     if hot is None:
         return odds
@@ -68,46 +68,16 @@ def elo_game_odds(games: DataFrame, settings: EloSettings = ELO) -> DataFrame:
     hot_odds = (
         _game_odds(events, SLICE, settings)
         .join(slice_offsets(events.where("is_game"), _LEAGUE), SLICE)
-        .withColumn("game_no", *named(game_no="rows_before + game_no"))
+        .withColumn("game_no", F.expr("rows_before + game_no"))
     )
     return odds.unionByName(hot_odds.select(*odds.columns))
 
 
-def elo_tuning(
-    games: DataFrame,
-    k_factors: Sequence[int] = (16, 32, 48),
-    home_bonuses: Sequence[int] = (0, 100),
-    carry_pcts: Sequence[int] = (50, 75, 100),
-) -> DataFrame:
-    """Grade every combination of settings by how well its ratings foresaw each next game.
-
-    The games are shuffled and read once: a ladder keeps one rating per team and combination.
-    """
-    grid = list(product(k_factors, home_bonuses, carry_pcts))
-    trials = {no: EloSettings(k, bonus, pct / 100) for no, (k, bonus, pct) in enumerate(grid)}
-    ordinary, hot = split_hot(games.select(*RATED_COLUMNS), _LEAGUE)
-    parts = [_error_sums(game_events(ordinary, *_LEAGUE), _LEAGUE, trials)]
-    if hot is not None:
-        parts += [
-            _error_sums(settle(hot, settings).events, SLICE, {no: settings}).drop("slice")
-            for no, settings in trials.items()
-        ]
-    totals = reduce(DataFrame.unionByName, parts).groupBy("trial").agg(
-        *named(
-            games="sum(games)",
-            log_loss="sum(log_loss) / sum(games)",
-            brier_score="sum(squared_error) / sum(games)",
-        )
-    )
-    columns = dict.fromkeys(["trial", "k_factor", "home_bonus", "carry_pct"], "INT")
-    records = (dict(zip(columns, (no, *values))) for no, values in enumerate(grid))
-    combinations = small_table(games.sparkSession, records, columns)
-    return combinations.join(totals, "trial", "left").drop("trial").fillna({"games": 0})
-
-
 def _game_odds(events: DataFrame, keys: Sequence[str], settings: EloSettings) -> DataFrame:
     def rule(group: Iterator[tuple]) -> Iterator[tuple]:
-        for game_no, (game, *odds) in enumerate(Ladder(settings).play_all(group), start=1):
+        ladder = Ladder(settings)
+        played = (step for _, games in each_season(ladder, group) for step in ladder.play(games))
+        for game_no, (game, *odds) in enumerate(played, start=1):
             season, _, winner, loser, _, game_id = game
             yield game_no, game_id, season, winner, loser, *odds
 
@@ -122,20 +92,4 @@ def _game_odds(events: DataFrame, keys: Sequence[str], settings: EloSettings) ->
         "expected": "DOUBLE",
     }
     odds = scan_groups(events, keys, EVENT_ORDER, [*EVENT_VALUES, "game_id"], rule, output)
-    return odds.selectExpr("*", f"{settings.k_factor} * (1 - expected) AS rating_change")
-
-
-def _error_sums(
-    events: DataFrame, keys: Sequence[str], trials: dict[int, EloSettings]
-) -> DataFrame:
-    together = EloSettings(*np.array([astuple(settings) for settings in trials.values()]).T)
-
-    def rule(group: Iterator[tuple]) -> Iterator[tuple]:
-        for played in batched(Ladder(together).play_all(group), _GAMES_PER_SUM):
-            chances = np.clip([chance for *_, chance in played], TRIAL_MARGIN, 1 - TRIAL_MARGIN)
-            sums = zip(trials, -np.log(chances).sum(axis=0), np.square(1 - chances).sum(axis=0))
-            for trial, log_loss, squared_error in sums:
-                yield trial, len(played), log_loss, squared_error
-
-    output = {"trial": "INT", "games": "BIGINT", "log_loss": "DOUBLE", "squared_error": "DOUBLE"}
-    return scan_groups(events, keys, EVENT_ORDER, EVENT_VALUES, rule, output)
+    return odds.selectExpr("*", f"{double(settings.k_factor)} * (1 - expected) AS rating_change")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions import double, named
 from courtcast.operators.games import both_sides
 from courtcast.operators.ladder import EloSettings, game_events, season_ends, with_openings
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.skew import sliced
 from courtcast.session import checkpointed
 
@@ -44,7 +45,7 @@ def settle(
     games: DataFrame, settings: EloSettings, opening: DataFrame | None = None
 ) -> SettledLeagues:
     """Rate leagues with at least one game, season by season, from ``opening`` ratings if given."""
-    games = sliced(games, ["season", "league_id", "day_num", "game_id"])
+    games = sliced(games, ["season", "league_id", "day_num", "game_id"], SCANNED_ROW_WEIGHT)
     if opening is None:
         opening = games.selectExpr("league_id", "w_team_id AS team_id", "0D AS elo_rating").limit(0)
     standing = opening.select(*_TEAM, "elo_rating")

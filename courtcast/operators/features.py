@@ -13,6 +13,7 @@ from courtcast.operators.games import canonical_matchups
 from courtcast.operators.pairs import requested_pairs
 from courtcast.operators.rankings import ranking_consensus
 from courtcast.operators.records import box_score_averages, season_records, with_efficiency_ratios
+from courtcast.operators.skew import spread
 from courtcast.seasons import SEASONS, Seasons
 
 # A team's features, in the order in which models receive them.
@@ -79,7 +80,7 @@ def with_pair_features(pairs: DataFrame, team_features: DataFrame, fill: bool =
     from the pair's own league and season, and a team that has none keeps its row.
     """
     features = [column for column in team_features.columns if column not in TEAM_LABELS]
-    columns = pairs.columns
+    columns, pairs = list(pairs.columns), spread(pairs)
     for side in "ab":
         renamed = [f"{x} AS {side}_{x}" for x in features]
         own = team_features.selectExpr(*LEAGUE_SEASON, f"team_id AS team_{side}", *renamed)

@@ -61,44 +61,50 @@ def with_openings(events: DataFrame, ratings: DataFrame, *keys: str) -> DataFram
     return events.unionByName(openings, allowMissingColumns=True)
 
 
+def winner_chance(winner, loser, advantage):
+    """The chance that the ratings gave the winner; for numbers or for arrays of them."""
+    return 1 / (1 + 10 ** ((loser - winner - advantage) / ELO_SCALE))
+
+
 class Ladder:
-    """The running ratings of one league. Settings may be arrays, to try many at once."""
+    """The running ratings of one league."""
 
     def __init__(self, settings: EloSettings):
         self.settings = settings
         self.ratings: dict[int, float] = {}
 
-    def seasons(self, events: Iterable[tuple]) -> Iterator[tuple[int, Iterator[tuple]]]:
-        """Each season with its games, once the ratings are ready for the first of them."""
+    def restore(self, ratings: dict[int, float]) -> None:
+        self.ratings = ratings
+
+    def shrink(self) -> None:
+        """Move every rating towards the mean, as happens once between two seasons."""
         carry, mean = self.settings.carry, self.settings.initial
-        previous = None
-        for (season, is_game), run in groupby(events, itemgetter(0, 1)):
-            if not is_game:
-                self.ratings = {event[2]: event[4] for event in run}
-            else:
-                if season != previous:
-                    self.ratings = {
-                        team: carry * rating + (1 - carry) * mean
-                        for team, rating in self.ratings.items()
-                    }
-                yield season, run
-            previous = season
+        self.ratings = {team: carry * r + (1 - carry) * mean for team, r in self.ratings.items()}
 
     def play(self, games: Iterable[tuple]) -> Iterator[tuple[tuple, float, float, float]]:
         """Apply each game, yielding it with both earlier ratings and the winner's chance."""
         ratings, initial = self.ratings, self.settings.initial
         stake, home_bonus = self.settings.k_factor, self.settings.home_bonus
         for game in games:
-            winner, loser = ratings.get(game[2], initial), ratings.get(game[3], initial)
-            chance = 1 / (1 + 10 ** ((loser - winner - game[4] * home_bonus) / ELO_SCALE))
+            winner, loser, venue = game[2:5]
+            of_winner, of_loser = ratings.get(winner, initial), ratings.get(loser, initial)
+            chance = winner_chance(of_winner, of_loser, venue * home_bonus)
             gain = stake * (1 - chance)
-            ratings[game[2]], ratings[game[3]] = winner + gain, loser - gain
-            yield game, winner, loser, chance
+            ratings[winner], ratings[loser] = of_winner + gain, of_loser - gain
+            yield game, of_winner, of_loser, chance
+
 
-    def play_all(self, events: Iterable[tuple]) -> Iterator[tuple[tuple, float, float, float]]:
-        """``play`` across seasons."""
-        for _, games in self.seasons(events):
-            yield from self.play(games)
+def each_season(ladder, events: Iterable[tuple]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Each season with its games, once ``ladder`` is restored or shrunk for the first of them."""
+    previous = None
+    for (season, is_game), run in groupby(events, itemgetter(0, 1)):
+        if not is_game:
+            ladder.restore({event[2]: event[4] for event in run})
+        else:
+            if season != previous:
+                ladder.shrink()
+            yield season, run
+        previous = season
 
 
 def season_ends(events: DataFrame, keys: Sequence[str], settings: EloSettings) -> DataFrame:
@@ -106,7 +112,7 @@ def season_ends(events: DataFrame, keys: Sequence[str], settings: EloSettings) -
 
     def rule(group: Iterator[tuple]) -> Iterator[tuple]:
         ladder = Ladder(settings)
-        for season, games in ladder.seasons(group):
+        for season, games in each_season(ladder, group):
             deque(ladder.play(games), maxlen=0)
             for team, rating in ladder.ratings.items():
                 yield season, team, rating

@@ -13,6 +13,9 @@ from courtcast.sources.schemas import ddl
 
 OUTPUT_BATCH_ROWS = 10_000
 
+# A scan holds no rows, and the way around it takes many passes, so it may take on larger groups.
+SCANNED_ROW_WEIGHT = 0.1
+
 
 def scan_groups(
     rows: DataFrame,

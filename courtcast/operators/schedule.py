@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions import named
 from courtcast.operators import LEAGUE_SEASON
-from courtcast.operators.scans import scan_groups
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
 from courtcast.operators.skew import split_hot
 from courtcast.session import checkpointed
 
@@ -25,7 +25,7 @@ def schedule_groups(games: DataFrame) -> DataFrame:
         *LEAGUE_SEASON,
         *named(high="greatest(w_team_id, l_team_id)", low="least(w_team_id, l_team_id)"),
     )
-    ordinary, hot = split_hot(links, LEAGUE_SEASON)
+    ordinary, hot = split_hot(links, LEAGUE_SEASON, SCANNED_ROW_WEIGHT)
     output = dict.fromkeys(["team_id", "group_id", "group_size"], "BIGINT")
     groups = scan_groups(ordinary, LEAGUE_SEASON, [], ["high", "low"], _union_find, output)
     return groups if hot is None else groups.unionByName(_contract_to_stars(hot))

@@ -15,30 +15,34 @@ from pyspark.sql import functions as F
 from courtcast.session import checkpointed
 
 MAX_TASK_ROWS_SETTING = "spark.courtcast.maxTaskRows"
-DEFAULT_MAX_TASK_ROWS = 20_000_000
+DEFAULT_MAX_TASK_ROWS = 2_000_000
 MAX_BROADCAST_ROWS = 100_000
 
 # Rows that a group at the limit is expected to have in the sample that measures groups.
 SAMPLED_ROWS_AT_LIMIT = 400
 
+# The least input that Spark gives a task of a scan, and the least that is worth a task of its own.
+MIN_SCAN_BYTES = 4 * 2**20
+MIN_SPREAD_BYTES = 32 * 2**10
 
-def max_task_rows(rows: DataFrame) -> int:
-    """The size above which a group counts as hot."""
-    return int(rows.sparkSession.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+
+def max_task_rows(rows: DataFrame, row_weight: float = 1) -> int:
+    """The size above which a group counts as hot, if each row counts ``row_weight`` times."""
+    setting = rows.sparkSession.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS))
+    return math.ceil(int(setting) / row_weight)
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], row_weight: int = 1
+    rows: DataFrame, keys: Sequence[str], row_weight: float = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any.
 
-    Every row lands on one side. An input that Spark knows to be small is not even looked at;
-    otherwise one job estimates the sizes of the groups from their key columns. A wide row counts
-    as ``row_weight`` rows.
+    Every row lands on one side. One job estimates the sizes of the groups from their key columns,
+    unless the whole input has fewer bytes than a hot group has rows.
     """
-    if _estimated_bytes(rows) <= max_task_rows(rows):
+    limit = max_task_rows(rows, row_weight)
+    if _estimated_bytes(rows) <= limit:
         return rows, None
-    limit = max_task_rows(rows) / row_weight
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hot = checkpointed(sizes.where(f"count > {limit * fraction}").drop("count"))
@@ -47,14 +51,14 @@ def split_hot(
     return rows.join(hot, list(keys), "anti"), rows.join(hot, list(keys), "semi")
 
 
-def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sliced(rows: DataFrame, order: Sequence[str], row_weight: float = 1) -> DataFrame:
     """Add ``slice``, which rises along ``order`` and cuts the rows into task-sized pieces.
 
     Even a run of equal rows is cut. Both checkpoints are needed for a retried task to see the same
     cut: the first fixes the ids that tell equal rows apart, the second the sampled boundaries.
     """
     rows = checkpointed(rows)
-    pieces = max(1, math.ceil(2 * rows.count() / max_task_rows(rows)))
+    pieces = max(1, math.ceil(2 * rows.count() / max_task_rows(rows, row_weight)))
     ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(
         pieces, *map(F.asc_nulls_last, [*order, "_row"])
     )
@@ -90,6 +94,18 @@ def slice_offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.selectExpr(*keys, "slice", f"{so_far} - count AS rows_before")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores, ahead of work that is heavy per row.
+
+    Spark sizes a scan's tasks by bytes, which leaves well-compressed narrow rows to a few of them.
+    An input that is large enough to occupy the cluster anyway is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _estimated_bytes(rows)
+    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, size // MIN_SCAN_BYTES) else rows
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast once they prove to be few; else leave them to shuffle."""
     head = rows.limit(limit + 1).toArrow()

@@ -8,6 +8,8 @@ from courtcast.session import in_parallel
 from courtcast.sources.namespace import Namespace
 
 
-def store_all(namespace: Namespace, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-    """Plan and replace several independent tables side by side."""
-    in_parallel(namespace.spark, lambda name: namespace.replace(name, tables[name]()), tables)
+def store_all(
+    namespace: Namespace, tables: Mapping[str, Callable[[], DataFrame]], force: bool = True
+) -> None:
+    """Plan and store independent tables side by side; without ``force``, only the absent ones."""
+    in_parallel(namespace.spark, lambda name: namespace.build(name, tables[name], force), tables)

@@ -1,5 +1,7 @@
 """Building, storing and auditing the three feature tables."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from courtcast.operators import audits
@@ -41,34 +43,32 @@ def build_features(
     """Store the team, training and scoring features; say of each if it was built or reused.
 
     A finished table is reused unless ``force`` is set. Base tables come from ``source``, or else
-    from the namespace. A table that is built gets its ``report_`` tables too; their null counts are
-    taken before zeros hide the nulls.
+    from the namespace. Audits go to ``report_`` tables. They count nulls before zeros hide them,
+    as far as they can: the zeros in a reused team table are already there.
     """
     source = source or namespace
-    wanted = [name for name in FEATURE_TABLES if force or not namespace.exists(name)]
-    outputs = {}
-    if TEAM_FEATURES in wanted:
-        unfilled = checkpointed(team_features_from(source, fill=False))
-        teams = namespace.store(TEAM_FEATURES, fill_missing(unfilled))
-        game_logs = {name: source.read(name) for name in ("season_games", "tourney_games")}
-        outputs |= {
-            "report_game_seasons": lambda: audits.table_profile(game_logs).drop("null_cells"),
-            "report_team_rows": lambda: audits.rows_per_season(teams),
-            "report_team_nulls": lambda: audits.null_audit(unfilled),
-        }
-    else:
-        unfilled = teams = namespace.read(TEAM_FEATURES)
-    if TRAINING_FEATURES in wanted:
-        games = source.read("tourney_games")
-        training = namespace.store(TRAINING_FEATURES, training_features(games, teams, seasons))
-        outputs |= {
-            "report_training_rows": lambda: audits.rows_per_season(training),
-            "report_training_nulls": lambda: audits.null_audit_by_season(
-                training_features(games, unfilled, seasons, fill=False)
-            ),
-            "report_training_inputs": lambda: audits.feature_summary(training),
-        }
-    if SCORING_FEATURES in wanted:
-        outputs[SCORING_FEATURES] = lambda: scoring_features(source.read("pair_list"), teams)
-    store_all(namespace, outputs)
-    return {name: "built" if name in wanted else "reused" for name in FEATURE_TABLES}
+    games = source.read("tourney_games")
+    unfilled = cache(lambda: checkpointed(team_features_from(source, fill=False)))
+    built = {TEAM_FEATURES: namespace.build(TEAM_FEATURES, lambda: fill_missing(unfilled()), force)}
+    teams = namespace.read(TEAM_FEATURES)
+    built[TRAINING_FEATURES] = namespace.build(
+        TRAINING_FEATURES, lambda: training_features(games, teams, seasons), force
+    )
+    built[SCORING_FEATURES] = namespace.build(
+        SCORING_FEATURES, lambda: scoring_features(source.read("pair_list"), teams), force
+    )
+    training = namespace.read(TRAINING_FEATURES)
+    audited = unfilled() if built[TEAM_FEATURES] else teams
+    game_logs = {"season_games": source.read("season_games"), "tourney_games": games}
+    reports = {
+        "report_game_seasons": lambda: audits.table_profile(game_logs).drop("null_cells"),
+        "report_team_rows": lambda: audits.rows_per_season(teams),
+        "report_team_nulls": lambda: audits.null_audit(audited),
+        "report_training_rows": lambda: audits.rows_per_season(training),
+        "report_training_nulls": lambda: audits.null_audit(
+            training_features(games, audited, seasons, fill=False), ["season"]
+        ),
+        "report_training_inputs": lambda: audits.feature_summary(training),
+    }
+    store_all(namespace, reports, force=any(built.values()))
+    return {name: "built" if is_new else "reused" for name, is_new in built.items()}

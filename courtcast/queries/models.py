@@ -20,7 +20,11 @@ from courtcast.plans.features import (
     TRAINING_FEATURES,
     team_features_from,
 )
-from courtcast.plans.prediction import publish_past_submission, publish_predictions
+from courtcast.plans.prediction import (
+    publish_brackets,
+    publish_past_submission,
+    publish_predictions,
+)
 from courtcast.plans.training import train_models
 from courtcast.seasons import CURRENT_STAGE, PAST_STAGE, SEASONS
 from courtcast.sources.namespace import Namespace
@@ -120,6 +124,14 @@ def stage_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_past_submission(namespace, ParquetFolder(spark, data_dir))
 
 
+def champion_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of this season's brackets, filled in from the logistic champion's predictions."""
+    source = ParquetFolder(spark, data_dir)
+    namespace = _with_champion(spark, data_dir, CURRENT_STAGE)
+    publish_predictions(namespace, source)
+    return publish_brackets(namespace, source)
+
+
 def _with_features(spark: SparkSession, data_dir: str, stage: int | None = None) -> Namespace:
     """A new namespace with the training features and, if asked, one stage's scoring features."""
     namespace, source = Namespace.scratch(spark), ParquetFolder(spark, data_dir)

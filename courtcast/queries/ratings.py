@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.operators import TEAM_SEASON, baselines, elo
+from courtcast.operators.elo_tuning import compare_elo_settings
 from courtcast.plans.ratings import SEASON_RATINGS, rate_new_games
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.tables import read_table, read_tables
@@ -35,7 +36,7 @@ def elo_resume(spark: SparkSession, data_dir: str, cut: datetime = FIRST_RUN_END
 
 def elo_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eighteen Elo settings, graded by how well their ratings foresaw each next game."""
-    return elo.elo_tuning(read_table(spark, data_dir, "season_games"))
+    return compare_elo_settings(read_table(spark, data_dir, "season_games"))
 
 
 def elo_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

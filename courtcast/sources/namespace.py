@@ -85,9 +85,13 @@ class Namespace:
         return None
 
     def has_batch(self, name: str, batch_id: int) -> bool:
-        """Whether the table has already taken in this batch. Batch ids must rise."""
+        """Whether this is the batch that the table took in last. Only that one may come again."""
         commit = self.last_commit(name)
-        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
+        if commit is None or commit.batch_id is None:
+            return False
+        if batch_id < commit.batch_id:
+            raise ValueError(f"table {name!r} is at batch {commit.batch_id}, past {batch_id}")
+        return batch_id == commit.batch_id
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""

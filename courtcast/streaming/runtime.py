@@ -12,8 +12,8 @@ from courtcast.sources.schemas import SCHEMAS, ddl
 def file_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, read with the schema of a base table."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
+    """The Parquet files that land in or below ``folder``, read with the schema of a base table."""
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

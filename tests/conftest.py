@@ -84,5 +84,5 @@ def configure(spark):
 
 @pytest.fixture
 def hot_above(configure):
-    """Makes groups count as hot from a few rows on."""
-    return lambda rows: configure(MAX_TASK_ROWS_SETTING, rows)
+    """Makes groups count as hot from a few rows on, for an operator whose rows have this weight."""
+    return lambda rows, weight=1: configure(MAX_TASK_ROWS_SETTING, round(rows * weight))

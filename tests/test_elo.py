@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 
 from courtcast.operators import elo_slices
-from courtcast.operators.elo import elo_game_odds, elo_ratings, elo_tuning
+from courtcast.operators.elo import elo_game_odds, elo_ratings
+from courtcast.operators.elo_tuning import compare_elo_settings
 from courtcast.operators.ladder import EloSettings
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.plans.ratings import RATED_GAMES, SEASON_RATINGS, rate_new_games
 from tests.brute_force import game, play_elo, random_games
 from tests.compare import assert_rows
@@ -41,7 +43,7 @@ def test_a_hot_league_is_rated_exactly_in_slices(table, hot_above, monkeypatch):
     passes = []
     play = elo_slices.season_ends
     monkeypatch.setattr(elo_slices, "season_ends", lambda *args: passes.append(1) or play(*args))
-    hot_above(150)
+    hot_above(150, SCANNED_ROW_WEIGHT)
     games = GAMES + [game(1, 0, 1, season=2020, day=6)] * 90
     assert_rows(elo_game_odds(table("season_games", games)), play_elo(games)[1])
     assert passes
@@ -53,7 +55,7 @@ def test_a_hot_league_continues_from_opening_ratings(spark, table, hot_above):
         [row for row in endings if row[1] < 2024],
         "league_id BIGINT, season INT, team_id BIGINT, elo_rating DOUBLE",
     )
-    hot_above(120)
+    hot_above(120, SCANNED_ROW_WEIGHT)
     ratings = elo_ratings(table("season_games", GAMES).where("season = 2024"), opening=opening)
     assert_rows(ratings, [row for row in endings if row[1] == 2024])
 
@@ -62,8 +64,8 @@ def test_a_hot_league_continues_from_opening_ratings(spark, table, hot_above):
     ("grid", "task_rows"), [((), 10**9), (((16, 48), (100,), (75,)), 300)], ids=["plain", "hot"]
 )
 def test_tuning_grades_each_setting_as_if_played_alone(table, hot_above, grid, task_rows):
-    hot_above(task_rows)
-    rows = elo_tuning(table("season_games", GAMES), *grid).collect()
+    hot_above(task_rows, SCANNED_ROW_WEIGHT)
+    rows = compare_elo_settings(table("season_games", GAMES), *grid).collect()
     assert len({row[:3] for row in rows}) == len(rows) == (2 if grid else 18)
     for row in rows:
         _, odds = play_elo(GAMES, row.k_factor, row.home_bonus, row.carry_pct / 100)

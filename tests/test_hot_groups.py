@@ -5,6 +5,7 @@ import random
 import pytest
 
 from courtcast.operators.experiments import trial_leaderboard
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.schedule import schedule_groups
 from courtcast.operators.skew import broadcast_if_small, sliced, split_hot
 from tests.brute_force import game
@@ -46,7 +47,7 @@ def test_long_chains_of_games_form_one_group(table, hot_above, task_rows):
     games.append(game(999, teams[0], teams[69], season=2025))
     expected = [(1, 2024, team, min(chain), len(chain)) for chain in chains for team in chain]
     expected += [(1, 2025, teams[no], min(teams[0], teams[69]), 2) for no in (0, 69)]
-    hot_above(task_rows)
+    hot_above(task_rows, SCANNED_ROW_WEIGHT)
     assert_rows(schedule_groups(table("season_games", games)), expected)
 
 

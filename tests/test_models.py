@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from courtcast.models import OneSidedLabelsError, logistic
 from courtcast.models.backtest import walk_forward_backtest
-from courtcast.models.leagues import compare_league_models, fit_league_models
+from courtcast.models.leagues import TRAINING_ROW_WEIGHT, compare_league_models, fit_league_models
 from courtcast.models.logistic import fit_logistic, fit_logistic_models
 from courtcast.models.newton import LogisticSettings, Newton, moments
 from courtcast.models.registry import VERSIONS, Registry
@@ -157,9 +157,9 @@ def test_walk_forward_fits_only_on_earlier_seasons(model_rows, games, field):
     assert_rows(result.select("season", "train_games", "games", "log_loss"), expected)
 
 
-@pytest.mark.parametrize("task_rows", [10**9, 78 * 80], ids=["plain", "hot"])
+@pytest.mark.parametrize("task_rows", [10**9, 80], ids=["plain", "hot"])
 def test_each_league_gets_its_own_model(model_rows, games, shared_model, hot_above, task_rows):
-    hot_above(task_rows)
+    hot_above(task_rows, TRAINING_ROW_WEIGHT)
     one_sided = "league_id != 1 OR team1_won = 1"
     models = fit_league_models(model_rows.where(SEASONS.in_training).where(one_sided))
     result = compare_league_models(model_rows.where(SEASONS.in_holdout), models, shared_model)
