@@ -3,8 +3,8 @@
 A season's games are cut into slices that are all played at once, each from a guess of the ratings
 with which its teams enter it. The guesses are then corrected from how the earlier slices ended,
 until every team enters each slice as it left the one before, which is the sequential result. A pass
-settles at least one more slice, so this always ends, and errors fade so quickly that a dozen or two
-passes do for any number of slices.
+settles at least one more slice, so this always ends. Where teams play a few dozen games a season,
+errors fade so quickly that about a dozen passes do, whatever the number of slices.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from courtcast.operators.games import both_sides
 from courtcast.operators.ladder import EloSettings, game_events, season_ends, with_openings
 from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.skew import sliced
-from courtcast.session import checkpointed
+from courtcast.session import written
 
 SLICE = ["league_id", "slice"]
 
@@ -59,12 +59,12 @@ def settle(
         start = standing.join(leagues, "league_id", "semi").selectExpr(*_TEAM, f"{shrunk} AS start")
         visits = _fit_slices(played, start, settings)
         last = visits.groupBy(*_TEAM).agg(*named(leaving="max_by(leaving, slice)"))
-        ending = checkpointed(
+        ending = written(
             last.join(start, _TEAM, "full").select(
                 *_TEAM, *named(elo_rating="coalesce(leaving, start)")
             )
         )
-        standing = checkpointed(standing.join(leagues, "league_id", "anti").unionByName(ending))
+        standing = written(standing.join(leagues, "league_id", "anti").unionByName(ending))
         endings.append(ending.selectExpr("*", f"{season} AS season"))
         entrances.append(visits)
     return SettledLeagues(
@@ -94,7 +94,7 @@ def _fit_slices(games: DataFrame, start: DataFrame, settings: EloSettings) -> Da
     )
     while True:
         endings = season_ends(with_openings(events, guesses, *SLICE), SLICE, settings)
-        visits = checkpointed(
+        visits = written(
             guesses.join(endings.withColumnRenamed("elo_rating", "leaving"), visit).selectExpr(
                 "*",
                 f"coalesce(lag(leaving) OVER ({_TEAM_SLICES}) - elo_rating, 0) AS jump",

@@ -12,7 +12,7 @@ from courtcast.functions import named
 from courtcast.operators import LEAGUE_SEASON
 from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
 from courtcast.operators.skew import split_hot
-from courtcast.session import checkpointed
+from courtcast.session import written
 
 
 def schedule_groups(games: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 
     From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = checkpointed(links.distinct())
+    links = written(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     members = links.selectExpr(
         *LEAGUE_SEASON, "explode(array(high, low)) AS team_id", "low AS group_id"
     ).distinct()
-    sizes = checkpointed(members.groupBy(*LEAGUE_SEASON, "group_id").count())
+    sizes = written(members.groupBy(*LEAGUE_SEASON, "group_id").count())
     return members.join(sizes, [*LEAGUE_SEASON, "group_id"]).withColumnRenamed(
         "count", "group_size"
     )
@@ -68,7 +68,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
     """Stored, because Spark splits a skewed join only if it shuffles both sides itself."""
-    return checkpointed(links.groupBy(*LEAGUE_SEASON, "high").agg(*named(lowest="min(low)")))
+    return written(links.groupBy(*LEAGUE_SEASON, "high").agg(*named(lowest="min(low)")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    links = checkpointed(links)
+    links = written(links)
     moved = links.join(_lowest_neighbour(links), [*LEAGUE_SEASON, "high"])
     return moved.selectExpr(
         *LEAGUE_SEASON, "if(low = lowest, high, low) AS high", "lowest AS low"

@@ -57,6 +57,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then knows.
+
+    Loops need this: a checkpoint keeps its plan's size estimate, which a self-join squares in every
+    step until the arithmetic on it stalls the optimizer.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel[T, R](
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], limit: int = 8
 ) -> list[R]:
