@@ -102,7 +102,8 @@ def fit_logistic_models(
                 fit.step(derivatives)
     finally:
         blocks.unpersist()
-    return [fitted_model(signature, fits[no]) if no in fits else None for no in range(len(problems))]
+    models = {no: fitted_model(signature, fit) for no, fit in fits.items()}
+    return [models.get(no) for no in range(len(problems))]
 
 
 def fitted_model(signature: Signature, fit: Newton) -> LogisticModel:

@@ -95,8 +95,10 @@ class Newton:
         move = self.point - point
         self.done |= move @ hessian @ move <= TOLERANCE * self.settings.c_value * self.rows
 
-    def _sparse_minimum(self, hessian: np.ndarray, pull: np.ndarray, gradient: np.ndarray):
-        """Minimise the quadratic plus the L1 penalty by alternating directions (Boyd et al. 2011)."""
+    def _sparse_minimum(
+        self, hessian: np.ndarray, pull: np.ndarray, gradient: np.ndarray
+    ) -> np.ndarray:
+        """Minimise the quadratic plus the L1 penalty by ADMM (Boyd et al., 2011)."""
         coupling = np.sqrt(1 + hessian.diagonal().mean())
         inverse = np.linalg.inv(hessian + coupling * np.diag(self._penalised))
         threshold = self._penalised / coupling

@@ -34,8 +34,8 @@ def align(rows: DataFrame, signature: Signature, keep: Sequence[str] = ()) -> Da
         number = f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)"
         return f"rint({number})" if wanted.lower() in _WHOLE_NUMBERS else number
 
-    inputs = (f"CAST({value(name, to)} AS {to}) AS {quoted(name)}" for name, to in signature.items())
-    return rows.selectExpr(*keep, *inputs)
+    casts = (f"CAST({value(name, to)} AS {to}) AS {quoted(name)}" for name, to in signature.items())
+    return rows.selectExpr(*keep, *casts)
 
 
 def input_array(signature: Signature, *more: str) -> str:

@@ -102,12 +102,12 @@ def advance_odds(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
         *LEAGUE_SEASON,
         "stack(2, line_a, line_b, pred, line_b, line_a, 1 - pred) AS (line, rival, chance)",
     )
-    known_chance = "if(rival IS NULL, NULL, (rival, chance))"
+    beats = "map_from_entries(collect_list((rival, chance)) FILTER (WHERE rival IS NOT NULL))"
     teams = (
         lines.unionByName(both_ways, allowMissingColumns=True)
         .repartition(*LEAGUE_SEASON)
         .groupBy(*LEAGUE_SEASON, "line")
-        .agg(*named(team_id="max(team_id)", beats=f"map_from_entries(collect_list({known_chance}))"))
+        .agg(*named(team_id="max(team_id)", beats=beats))
     )
     reached = "1D"
     for round_no in ROUNDS:
@@ -234,11 +234,11 @@ def _games_of_round(round_no: int) -> str:
     """Neighbours among the teams still in, paired up, with the upper one's chance."""
     upper, lower = f"in_{round_no}[2 * no - 2]", f"in_{round_no}[2 * no - 1]"
     pred = f"try_element_at(preds, {_meeting(f'{upper}.line', f'{lower}.line')})"
-    chance = f"""coalesce(CASE WHEN {upper}.team_id < {lower}.team_id THEN {pred}
-                               WHEN {upper}.team_id > {lower}.team_id THEN 1 - {pred} END, {_EVEN})"""
+    chance = f"""CASE WHEN {upper}.team_id < {lower}.team_id THEN {pred}
+                      WHEN {upper}.team_id > {lower}.team_id THEN 1 - {pred} END"""
     return f"""transform(sequence(1, {LINES >> (round_no + 1)}), no -> struct(
         {round_no} AS round_no, no AS game_no, {upper} AS team1, {lower} AS team2,
-        {chance} AS chance))"""
+        coalesce({chance}, {_EVEN}) AS chance))"""
 
 
 def _winner(game: str = "") -> str:

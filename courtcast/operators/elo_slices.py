@@ -24,9 +24,11 @@ SLICE = ["league_id", "slice"]
 # Slices fit together when no team's rating jumps by more than this from one to the next.
 TOLERANCE = 1e-10
 
-# A typical game removes this share of an error in a rating per point at stake, and a correction
-# is passed on over this many slices. Both steer only how soon the slices fit, not the result.
+# A typical game removes this share of an error in a rating per point at stake. A correction is
+# passed on to later slices, unless only the faded share would be left or they are out of reach.
+# These steer only how soon the slices fit, not the result.
 FADE_PER_POINT = 0.0012
+FADED = 0.05
 CORRECTION_REACH = 64
 
 _TEAM = ["league_id", "team_id"]
@@ -77,12 +79,12 @@ def settle(
 
 def _fit_slices(games: DataFrame, start: DataFrame, settings: EloSettings) -> DataFrame:
     """Per team and slice of one season, its ``elo_rating`` on entering and on ``leaving``."""
-    kept_per_game = double(max(0.0, 1 - FADE_PER_POINT * settings.k_factor))
+    kept = f"pow({double(max(0.0, 1 - FADE_PER_POINT * settings.k_factor))}, count(*))"
     visit = [*SLICE, "season", "team_id"]
     guesses = (
         both_sides(games, slice=("slice", "slice"))
         .groupBy(*visit)
-        .agg(*named(kept=f"pow({kept_per_game}, count(*))"))
+        .agg(*named(kept=f"if({kept} < {FADED}, 0, {kept})"))
         .join(start, _TEAM, "left")
         .select(*visit, "kept", *named(elo_rating=f"coalesce(start, {double(settings.initial)})"))
     )

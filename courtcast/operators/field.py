@@ -56,12 +56,10 @@ def teams_by_region(
     members = _named_field(field, teams).select(
         "*", *named(region=region_name("region_code", regions))
     )
-    sizes = members.groupBy(*_REGION).agg(*named(region_size="count(*)"))
-    placed = numbered(members, _REGION, ["seed", "team_id"], "list_position")
-    return placed.join(sizes, _REGION).selectExpr(
+    return numbered(members, _REGION, ["seed", "team_id"]).selectExpr(
         *_REGION,
-        "int(list_position) AS list_position",
-        "region_size",
+        "int(position) AS list_position",
+        "group_size AS region_size",
         "team_id",
         "team_name",
         "seed",

@@ -62,9 +62,9 @@ def _form(results: DataFrame, game_no: str, window: str, span: int) -> DataFrame
 def _form_in_blocks(results: DataFrame, span: int) -> DataFrame:
     """Form of hot teams, in blocks of games. Each block borrows the end of the one before it."""
     size = max(max_task_rows(results) // 2, span)
-    own_block, last_block = f"place DIV {size}", f"(place + {span - 1}) DIV {size}"
-    blocks = numbered_in_slices(results, TEAM_SEASON, ["day_num", "game_id"], "place").selectExpr(
+    own_block, last_block = f"position DIV {size}", f"(position + {span - 1}) DIV {size}"
+    blocks = numbered_in_slices(results, TEAM_SEASON, ["day_num", "game_id"]).selectExpr(
         "*", f"explode(sequence({own_block}, {last_block})) AS block"
     )
-    window = f"PARTITION BY {_TEAM}, block ORDER BY place"
-    return _form(blocks, "place", window, span).where(f"block = {own_block}")
+    window = f"PARTITION BY {_TEAM}, block ORDER BY position"
+    return _form(blocks, "position", window, span).where(f"block = {own_block}")

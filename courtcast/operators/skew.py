@@ -9,10 +9,10 @@ changes a result.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.session import checkpointed
+from courtcast.session import checkpointed, written
 
 MAX_TASK_ROWS_SETTING = "spark.courtcast.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 2_000_000
@@ -65,33 +65,41 @@ def sliced(rows: DataFrame, order: Sequence[str], row_weight: float = 1) -> Data
     return checkpointed(ranged.withColumn("slice", F.spark_partition_id()).drop("_row"))
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 along ``order`` (rising, nulls last), as a BIGINT."""
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group along ``order`` (from 1, nulls last), and the
+    ``group_size``. Keys must not be null.
+    """
     ordinary, hot = split_hot(rows, keys)
-    result = ordinary.withColumn(name, _position(keys, order))
+    result = ordinary.selectExpr(
+        "*",
+        f"{_position(keys, order)} AS position",
+        f"count(*) OVER (PARTITION BY {', '.join(keys)}) AS group_size",
+    )
     if hot is None:
         return result
-    return result.unionByName(numbered_in_slices(hot, keys, order, name).drop("slice"))
+    return result.unionByName(numbered_in_slices(hot, keys, order))
 
 
-def numbered_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """``numbered`` for hot groups: a row's place in its ``slice`` plus the size of those before."""
+def numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``numbered`` for hot groups: a row's place in its slice plus the size of those before."""
     rows = sliced(rows, [*keys, *order])
     piece = [*keys, "slice"]
     return (
         rows.join(slice_offsets(rows, keys), piece)
-        .withColumn(name, F.col("rows_before") + _position(piece, order))
-        .drop("rows_before")
+        .selectExpr("*", f"rows_before + {_position(piece, order)} AS position")
+        .drop("slice", "rows_before")
     )
 
 
 def slice_offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each group and slice of ``sliced`` rows, the group's ``rows_before`` that slice."""
-    so_far = f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY slice)"
-    sizes = rows.groupBy(*keys, "slice").count()
-    return sizes.selectExpr(*keys, "slice", f"{so_far} - count AS rows_before")
+    """Per group and slice of ``sliced`` rows, the group's ``rows_before`` it and ``group_size``."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    return rows.groupBy(*keys, "slice").count().selectExpr(
+        *keys,
+        "slice",
+        f"sum(count) OVER ({group} ORDER BY slice) - count AS rows_before",
+        f"sum(count) OVER ({group}) AS group_size",
+    )
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -107,16 +115,20 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast once they prove to be few; else leave them to shuffle."""
+    """Mark narrow ``rows`` for broadcast once they prove to be few.
+
+    More rows are stored for a shuffled join instead. Spark can split such a join when it is skewed,
+    which it cannot if one side comes straight from an aggregate on the join key.
+    """
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
-        return rows
+        return written(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+def _position(keys: Sequence[str], order: Sequence[str]) -> str:
     ordering = ", ".join(f"{column} NULLS LAST" for column in order)
-    return F.expr(f"bigint(row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}))")
+    return f"bigint(row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}))"
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

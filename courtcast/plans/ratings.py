@@ -8,6 +8,7 @@ from courtcast.operators import LEAGUE_SEASON
 from courtcast.operators.elo import RATED_COLUMNS, elo_ratings
 from courtcast.operators.games import both_sides
 from courtcast.operators.ladder import ELO, EloSettings
+from courtcast.operators.skew import broadcast_if_small
 from courtcast.sources.namespace import Namespace
 
 RATED_GAMES = "rated_games"
@@ -38,8 +39,10 @@ def rate_new_games(
         return
     replay, opening = namespace.read(RATED_GAMES), None
     if namespace.exists(SEASON_RATINGS):
-        (earliest,) = games.selectExpr("min(season)").first()
-        starts = games.groupBy(*named(league="league_id")).agg(*named(since="min(season)"))
+        starts = broadcast_if_small(
+            games.groupBy(*named(league="league_id")).agg(*named(since="min(season)"))
+        )
+        (earliest,) = starts.selectExpr("min(since)").first()
         replay = replay.where(F.col("season") >= earliest).join(
             starts, F.expr("league_id = league AND season >= since"), "semi"
         )
@@ -56,7 +59,7 @@ def update_current_ratings(namespace: Namespace, games: DataFrame, batch_id: int
     if namespace.has_batch(CURRENT_RATINGS, batch_id):
         return
     team = ["league_id", "team_id"]
-    leagues = games.select("league_id").distinct()
+    leagues = broadcast_if_small(games.select("league_id").distinct())
     played = both_sides(games).selectExpr(*team, "1L AS games_rated")
     if namespace.exists(CURRENT_RATINGS):
         earlier = namespace.read(CURRENT_RATINGS).join(leagues, "league_id", "semi")

@@ -1,4 +1,5 @@
-WITH lines AS (SELECT DISTINCT line_id, raw_line, string_split(raw_line, ',') AS f FROM result_feed),
+WITH lines AS (
+    SELECT DISTINCT line_id, raw_line, string_split(raw_line, ',') AS f FROM result_feed),
 judged AS (
     SELECT line_id, f, CASE
         WHEN raw_line IS NULL OR regexp_full_match(raw_line, ' *') THEN 'blank'

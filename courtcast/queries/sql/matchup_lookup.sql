@@ -1,5 +1,6 @@
 WITH both_orders AS (
-    SELECT league_id, team_a AS team1_id, team_b AS team2_id, pred FROM forecasts WHERE season = 2026
+    SELECT league_id, team_a AS team1_id, team_b AS team2_id, pred
+    FROM forecasts WHERE season = 2026
     UNION ALL SELECT league_id, team_b, team_a, 1 - pred FROM forecasts WHERE season = 2026),
 answers AS (
     SELECT o.*, a.team_name AS team1_name, b.team_name AS team2_name

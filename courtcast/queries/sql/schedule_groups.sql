@@ -1,5 +1,6 @@
 -- uses: team_game_log
-WITH RECURSIVE links AS (SELECT DISTINCT league_id, season, team_id, opponent_id FROM team_game_log),
+WITH RECURSIVE links AS (
+    SELECT DISTINCT league_id, season, team_id, opponent_id FROM team_game_log),
 reach AS (
     SELECT league_id, season, team_id, team_id AS origin FROM links
     UNION

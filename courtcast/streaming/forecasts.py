@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from courtcast.operators import PAIR
 from courtcast.operators.metrics import forecast_metrics, scored_games
-from courtcast.operators.predictions import answer_requests
+from courtcast.operators.predictions import answer_requests, with_ordered_pair
 from courtcast.seasons import SEASONS
+from courtcast.session import written
 from courtcast.sources.namespace import Namespace
 from courtcast.streaming.runtime import each_batch, keep_aggregate
 
@@ -22,13 +24,15 @@ def maintain_answers(
 ) -> DataStreamWriter:
     """Add an answer for every request, once, in whichever batches its retries fall."""
 
-    def answer(new_requests: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        # Read even if it is already answered: only then does Spark note its ids as seen.
+        new_requests = written(batch)
         if namespace.has_batch(ANSWERS, batch_id):
-            # The answers are stored, but Spark notes the ids as seen only once the batch is read.
-            new_requests.count()
-        else:
-            answers = answer_requests(new_requests, forecasts, teams, season)
-            namespace.append(ANSWERS, answers, batch_id)
+            return
+        # A batch that measures small is broadcast here, so the forecasts need not be shuffled.
+        asked = with_ordered_pair(new_requests, season).select(*PAIR).distinct()
+        answers = answer_requests(new_requests, forecasts.join(asked, PAIR, "semi"), teams, season)
+        namespace.append(ANSWERS, answers, batch_id)
 
     return each_batch(requests.dropDuplicates(["request_id"]), namespace, ANSWERS, answer)
 

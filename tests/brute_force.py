@@ -42,11 +42,11 @@ def play_elo(games, k=32, bonus=100, carry=0.75):
                 before = rating.setdefault(winner, 1500.0), rating.setdefault(loser, 1500.0)
                 lead = before[0] - before[1] + {"H": bonus, "A": -bonus}.get(row[8], 0)
                 chance = 10 ** (lead / 400) / (1 + 10 ** (lead / 400))
-                change = k - k * chance
-                rating[winner] += change
-                rating[loser] -= change
+                gain = k - k * chance
+                rating[winner] += gain
+                rating[loser] -= gain
                 played += 1
-                odds.append((league, played, row[0], season, winner, loser, *before, chance, change))
+                odds.append((league, played, row[0], season, winner, loser, *before, chance, gain))
             endings += [(league, season, team, value) for team, value in rating.items()]
     return endings, odds
 

@@ -1,4 +1,4 @@
-"""Rows that are allowed but unusual. All of them, the corrupted lines too, are made up for tests."""
+"""Allowed but unusual rows. All of them, the corrupted lines too, are made up for the tests."""
 
 from datetime import UTC, date, datetime
 from pathlib import Path

@@ -89,8 +89,8 @@ def test_exported_brackets_hold_every_game_in_order(spark, data_dir, tmp_path):
     bracket_summary(spark, data_dir, str(tmp_path / "export"))
     records = sorted(json_records(tmp_path / "export"), key=lambda r: (r["league_id"], r["season"]))
     exported = [
-        (r["league_id"], r["season"], step["round_no"], g["game_no"])
-        + (g["team1"]["team_id"], g["team2"]["team_id"], g["team1_win_prob"], g["winner"]["team_id"])
+        (r["league_id"], r["season"], step["round_no"], g["game_no"], g["team1"]["team_id"])
+        + (g["team2"]["team_id"], g["team1_win_prob"], g["winner"]["team_id"])
         for r in records
         for step in r["rounds"]
         for g in step["games"]
@@ -106,7 +106,7 @@ def test_exported_regions_hold_the_same_teams_in_the_same_order(spark, data_dir,
         for record in json_records(tmp_path / "export")
         for place, team in enumerate(record["teams"], start=1)
     ]
-    assert_rows(rows.select("league_id", "region", "list_position", "team_id", "team_name"), exported)
+    assert_rows(rows.drop("region_size", "seed", "seed_num"), exported)
 
 
 def test_an_overlong_region_continues_in_further_records(drawn, teams):
@@ -116,7 +116,8 @@ def test_an_overlong_region_continues_in_further_records(drawn, teams):
 
 def test_lookups_flip_the_names_with_the_chance(table, teams):
     requests = table("matchup_requests", [(1, None, 1, 2, 1), (2, None, 1, 1, 3)])
-    answers = answer_requests(requests, as_forecasts(table, {(1, 2): 0.7}), teams, 2026, default=0.5)
+    forecasts = as_forecasts(table, {(1, 2): 0.7})
+    answers = answer_requests(requests, forecasts, teams, 2026, default=0.5)
     assert_rows(
         answers.select("status", "pred", "team1_name", "team2_name"),
         [("ok", 0.3, "Team 2", "Team 1"), ("not_found", 0.5, None, None)],

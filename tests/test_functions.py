@@ -48,8 +48,8 @@ def test_seed_and_rating_chances(evaluate):
 
 def test_literals_survive_any_content(spark):
     awkward = "it's a \\ `name`"
-    row = spark.sql(f"SELECT {text(awkward)} AS {quoted(awkward)}, {double(-1 / 3e20)} AS x").first()
-    assert row.asDict() == {awkward: awkward, "x": -1 / 3e20}
+    rows = spark.sql(f"SELECT {text(awkward)} AS {quoted(awkward)}, {double(-1 / 3e20)} AS x")
+    assert rows.first().asDict() == {awkward: awkward, "x": -1 / 3e20}
 
 
 def test_training_cannot_reach_into_the_holdout_season():

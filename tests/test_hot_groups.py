@@ -8,6 +8,7 @@ from courtcast.operators.experiments import trial_leaderboard
 from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.schedule import schedule_groups
 from courtcast.operators.skew import broadcast_if_small, sliced, split_hot
+from courtcast.session import written
 from tests.brute_force import game
 from tests.compare import assert_rows, assert_same_frame
 
@@ -31,7 +32,7 @@ def test_slices_follow_the_order_and_cut_through_equal_rows(spark, hot_above):
 
 def test_places_in_a_hot_experiment(table, hot_above):
     losses = [None, 0.5, 0.5, 0.7, 0.6]
-    runs = [(f"run{no}", "big" if no % 9 else "small", None, None, losses[no % 5]) for no in range(300)]
+    runs = [(str(no), "big" if no % 9 else "few", None, None, losses[no % 5]) for no in range(300)]
     trials = table("past_trials", runs)
     whole = trial_leaderboard(trials)
     hot_above(60)
@@ -53,7 +54,14 @@ def test_long_chains_of_games_form_one_group(table, hot_above, task_rows):
 
 def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(10)
-    assert broadcast_if_small(rows, limit=9) is rows
-    small = broadcast_if_small(rows, limit=10)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString()
-    assert_same_frame(small, rows)
+    for limit, hinted in [(9, False), (10, True)]:
+        side = broadcast_if_small(rows, limit)
+        assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == hinted
+        assert_same_frame(side, rows)
+
+
+def test_size_estimates_do_not_grow_over_the_steps_of_a_loop(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = written(rows.join(rows.select("id"), "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6

@@ -103,7 +103,8 @@ def test_the_submission_holds_the_champions_answer_to_every_request(spark, data_
 def test_the_past_submission_counts_each_game_once(spark, data_dir, finished):
     grades = prediction.publish_past_submission(finished)
     database = connect(data_dir)
-    database.register("lines", read_submission(spark, prediction.submission_folder(finished, 1)).toArrow())
+    lines = read_submission(spark, prediction.submission_folder(finished, stage=1))
+    database.register("lines", lines.toArrow())
     expected = database.sql(
         f"""WITH scored AS (FROM lines JOIN ({expected_sql("parse_pair_ids")}) USING (pair_id)),
             played AS (SELECT DISTINCT game_id, season, team1_won AS y, pred AS p

@@ -24,7 +24,7 @@ def assert_is_quantile(estimate, values, share):
 
 def test_worked_case(spark):
     games = scored(spark, [(1, 0.9), (0, 0.5), (1, 0.5), (0, 0.2)])
-    graded = metrics.metrics_with_auc(games).select("log_loss", "accuracy", "brier_score", "auc_roc")
+    graded = metrics.metrics_with_auc(games).select(*metrics.GAME_TERMS, "auc_roc")
     assert_rows(graded, [(0.428700, 0.75, 0.1375, 0.875)], tolerance=1e-6)
 
 

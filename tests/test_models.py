@@ -80,8 +80,9 @@ def test_every_penalty_reaches_its_optimum(training, games):
         if settings.penalty == "l2":
             np.testing.assert_allclose(pull, weights, atol=1e-6)
         else:
-            np.testing.assert_allclose(pull[weights != 0], np.sign(weights[weights != 0]), atol=1e-4)
-            assert (weights == 0).any() and np.abs(pull).max() <= 1 + 1e-4
+            used = weights != 0
+            np.testing.assert_allclose(pull[used], np.sign(weights[used]), atol=1e-4)
+            assert not used.all() and np.abs(pull).max() <= 1 + 1e-4
 
 
 def test_partial_sums_of_many_tasks_add_up_in_stages(training, shared_model, monkeypatch):
@@ -127,11 +128,13 @@ def test_models_ignore_later_labels_and_layout_and_survive_storage(spark, model_
     for trial, other in zip(run_trials(model_rows, SMALL_GRID), run_trials(altered, SMALL_GRID)):
         folder = str(tmp_path / trial.settings.family)
         save_model(spark, other.model, folder)
-        assert_same_frame(score(load_model(spark, folder), reordered), score(trial.model, model_rows))
+        loaded = load_model(spark, folder)
+        assert_same_frame(score(loaded, reordered), score(trial.model, model_rows))
 
 
 def test_importances_come_from_the_best_tree_trial(spark, model_rows):
-    trials = run_trials(model_rows, [LogisticSettings(), ForestSettings(1, 1), ForestSettings(20, 4)])
+    grid = [LogisticSettings(), ForestSettings(1, 1), ForestSettings(20, 4)]
+    trials = run_trials(model_rows, grid)
     rows = feature_importance(spark, trials).collect()
     assert [(row.place, row.trial_no) for row in rows] == [(place, 3) for place in range(1, 21)]
     largest = sorted(trials[2].model.importances().values(), reverse=True)[:20]
@@ -168,7 +171,8 @@ def test_each_league_gets_its_own_model(model_rows, games, shared_model, hot_abo
     for league, own in games.groupby("league_id"):
         train, test = own[own.season <= 2022], own[own.season == 2025]
         if league != 1 and train.team1_won.nunique() == 2 and len(test):
-            losses = [log_loss(p, test.team1_won) for p in (plain_chances(train, test), test.shared)]
+            chances = plain_chances(train, test), test.shared
+            losses = [log_loss(p, test.team1_won) for p in chances]
             expected.append((league, len(train), len(test), *losses))
     assert_rows(result, expected, tolerance=1e-8)
 
@@ -180,7 +184,8 @@ def test_promotions_keep_earlier_versions(namespace, shared_model, training):
         (run_id,) = registry.new_run_ids(1)
         registry.save_run(run_id, model)
         registry.promote(run_id, "a model", {"log_loss": 0.5, "auc_roc": None})
-    assert_rows(namespace.read(VERSIONS).select("version", "metrics.log_loss"), [(1, 0.5), (2, 0.5)])
+    versions = namespace.read(VERSIONS).select("version", "metrics.log_loss")
+    assert_rows(versions, [(1, 0.5), (2, 0.5)])
     assert registry.load() == other
     registry.set_alias("champion", 1)
     assert registry.load() == shared_model
