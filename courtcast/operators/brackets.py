@@ -26,7 +26,6 @@ ROUND_NAMES = (
     "Play-in", "Round of 64", "Round of 32", "Sweet 16", "Elite 8", "Final Four", "Championship",
 )
 
-ROUNDS = range(len(ROUND_NAMES))
 LINES = 2 ** len(ROUND_NAMES)
 
 _BRACKET = ", ".join(LEAGUE_SEASON)
@@ -60,22 +59,20 @@ def play_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     ``lines`` are the entrants. A pair without a probability is an even game, which ``team1``, the
     upper team, wins. Probabilities are rounded for display only after the winner is picked.
     """
-    line_ups = lines.groupBy(*LEAGUE_SEASON).agg(
-        *named(teams="map_from_entries(collect_list((line, struct(line, team_id, seed))))")
-    )
-    odds = _forecasts_by_line(lines, forecasts).groupBy(*LEAGUE_SEASON).agg(
-        *named(preds=f"map_from_entries(collect_list(({_meeting('line_a', 'line_b')}, pred)))")
-    )
-    still_in = f"transform(sequence(0, {LINES - 1}), line -> try_element_at(teams, line))"
-    brackets = line_ups.join(odds, LEAGUE_SEASON, "left").selectExpr("*", f"{still_in} AS in_0")
-    for round_no in ROUNDS:
-        brackets = brackets.selectExpr("*", f"{_games_of_round(round_no)} AS games_{round_no}")
-        brackets = brackets.selectExpr(
-            "*", f"transform(games_{round_no}, game -> {_winner('game.')}) AS in_{round_no + 1}"
-        )
-    games = ", ".join(f"games_{round_no}" for round_no in ROUNDS)
+    # Every line starts as a game without an opponent, so that all rounds are alike.
+    line_up = f"""transform(teams, (team, line) -> struct(
+        -1 AS round_no, line AS game_no, team AS team1, if(false, team, NULL) AS team2,
+        {_EVEN} AS chance))"""
+    pairings = f"""transform(sequence(1, shiftright({LINES}, round_no + 1)), game_no -> struct(
+        game_no AS game_no,
+        {_winner("rounds[round_no][2 * game_no - 2].")} AS team1,
+        {_winner("rounds[round_no][2 * game_no - 1].")} AS team2))"""
+    games = f"""transform({pairings}, pair -> struct(
+        round_no AS round_no, pair.game_no AS game_no, pair.team1 AS team1, pair.team2 AS team2,
+        {_chance("pair.team1", "pair.team2")} AS chance))"""
     return (
-        brackets.selectExpr(*LEAGUE_SEASON, f"inline(concat({games}))")
+        _brackets(lines, forecasts)
+        .selectExpr(*LEAGUE_SEASON, f"inline(flatten({_round_by_round(line_up, games)}))")
         .where("team1 IS NOT NULL AND team2 IS NOT NULL")
         .selectExpr(
             *LEAGUE_SEASON,
@@ -95,37 +92,22 @@ def play_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
 def advance_odds(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each entrant's exact chance of still being in after every round, games being independent.
 
-    A team gets through a round if it got there and beats whoever comes out of the neighbouring
-    group of lines, each possible rival being weighted by its own chance of getting there.
+    A team's risk in a round is the sum, over the neighbouring group of lines, of each rival's
+    chance of having got there times its chance of beating the team.
     """
-    both_ways = _forecasts_by_line(lines, forecasts).selectExpr(
-        *LEAGUE_SEASON,
-        "stack(2, line_a, line_b, pred, line_b, line_a, 1 - pred) AS (line, rival, chance)",
-    )
-    beats = "map_from_entries(collect_list((rival, chance)) FILTER (WHERE rival IS NOT NULL))"
-    teams = (
-        lines.unionByName(both_ways, allowMissingColumns=True)
-        .repartition(*LEAGUE_SEASON)
-        .groupBy(*LEAGUE_SEASON, "line")
-        .agg(*named(team_id="max(team_id)", beats=beats))
+    first_rival = "shiftleft(shiftright(line, round_no) ^ 1, round_no)"
+    rivals = f"array_compact(slice(teams, {first_rival} + 1, shiftleft(1, round_no)))"
+    risk = f"""aggregate({rivals}, 0D, (risk, rival) ->
+        risk + rounds[round_no][rival.line] * {_chance("rival", "teams[line]")})"""
+    survivors = f"""transform(rounds[round_no], (reached, line) ->
+        if(reached = 0, 0D, reached * greatest(1 - {risk}, 0D)))"""
+    odds = _round_by_round("transform(teams, team -> if(team IS NULL, 0D, 1D))", survivors)
+    return (
+        _brackets(lines, forecasts)
+        .selectExpr(*LEAGUE_SEASON, "teams", f"posexplode({odds}) AS (round_no, odds)")
+        .selectExpr("*", "inline(array_compact(teams))")
+        .selectExpr(*TEAM_SEASON, "round_no", "odds[line] AS advance_prob")
     )
-    reached = "1D"
-    for round_no in ROUNDS:
-        contest = f"PARTITION BY {_BRACKET}, shiftright(line, {round_no + 1})"
-        rivals = (
-            f"filter(collect_list(struct(line, {reached} AS reached)) OVER ({contest}),"
-            f" team -> getbit(team.line, {round_no}) != getbit(line, {round_no}))"
-        )
-        wins = (
-            "aggregate(rivals, 0D, (total, rival) ->"
-            f" total + rival.reached * coalesce(try_element_at(beats, rival.line), {_EVEN}))"
-        )
-        survives = f"{reached} * if(size(rivals) = 0, 1, least({wins}, 1))"
-        reached = f"after_{round_no}"
-        teams = teams.selectExpr("*", f"{rivals} AS rivals")
-        teams = teams.selectExpr("*", f"{survives} AS {reached}").drop("rivals")
-    after = ", ".join(f"after_{round_no}" for round_no in ROUNDS)
-    return teams.selectExpr(*TEAM_SEASON, f"posexplode(array({after})) AS (round_no, advance_prob)")
 
 
 def nested_brackets(
@@ -209,36 +191,51 @@ def _claims(seeds: DataFrame, per_slot: int) -> DataFrame:
     place = f"int(array_position(array{SEED_ORDER}, seed_num)) - 1"
     claim = f"row_number() OVER (PARTITION BY {_BRACKET}, slot ORDER BY seed, team_id)"
     return (
-        seeds.where("seed_num IS NOT NULL")
+        # Keys are never null; saying so lets all joins on the entrants share one shuffle.
+        seeds.where(" AND ".join(f"{column} IS NOT NULL" for column in [*TEAM_SEASON, "seed_num"]))
         .selectExpr(*TEAM_SEASON, "seed", f"{SEEDS_PER_REGION} * ({region}) + {place} AS slot")
         .selectExpr("*", f"{claim} AS claim")
         .where(f"claim <= {per_slot}")
     )
 
 
-def _forecasts_by_line(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The known probabilities between entrants, with the lines of both."""
+def _brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One row per bracket: its ``teams`` by line, and their ``preds`` by lower and higher id."""
     known = forecasts.where("pred IS NOT NULL")
-    for side in "ab":
-        own = lines.selectExpr(*LEAGUE_SEASON, f"team_id AS team_{side}", f"line AS line_{side}")
-        known = known.join(own, [*LEAGUE_SEASON, f"team_{side}"])
-    return known.select(*LEAGUE_SEASON, "line_a", "line_b", "pred")
-
-
-def _meeting(line: str, other: str) -> str:
-    """One number for two lines, in either order."""
-    return f"least({line}, {other}) * {LINES} + greatest({line}, {other})"
-
-
-def _games_of_round(round_no: int) -> str:
-    """Neighbours among the teams still in, paired up, with the upper one's chance."""
-    upper, lower = f"in_{round_no}[2 * no - 2]", f"in_{round_no}[2 * no - 1]"
-    pred = f"try_element_at(preds, {_meeting(f'{upper}.line', f'{lower}.line')})"
-    chance = f"""CASE WHEN {upper}.team_id < {lower}.team_id THEN {pred}
-                      WHEN {upper}.team_id > {lower}.team_id THEN 1 - {pred} END"""
-    return f"""transform(sequence(1, {LINES >> (round_no + 1)}), no -> struct(
-        {round_no} AS round_no, no AS game_no, {upper} AS team1, {lower} AS team2,
-        coalesce({chance}, {_EVEN}) AS chance))"""
+    for team in ("team_b", "team_a"):
+        drawn = lines.selectExpr(*LEAGUE_SEASON, f"team_id AS {team}")
+        known = known.join(drawn, [*LEAGUE_SEASON, team], "semi")
+    per_team = known.groupBy(*LEAGUE_SEASON, *named(team_id="team_a")).agg(
+        *named(preds="map_from_entries(collect_list((team_b, pred)))")
+    )
+    # Named inside the lambda, the map would be inlined there and built anew for every line.
+    by_line = f"transform(array_repeat(teams, {LINES}), (entrants, line) -> entrants[line])"
+    return (
+        lines.join(per_team, TEAM_SEASON, "left")
+        .groupBy(*LEAGUE_SEASON)
+        .agg(
+            *named(
+                teams="map_from_entries(collect_list((line, struct(line, team_id, seed))))",
+                preds="map_from_entries(collect_list((team_id, preds)))",
+            )
+        )
+        .select(*LEAGUE_SEASON, "preds", *named(teams=by_line))
+    )
+
+
+def _chance(team: str, rival: str) -> str:
+    """The chance that one element of a bracket's ``teams`` beats another."""
+    team, rival = f"{team}.team_id", f"{rival}.team_id"
+    known = f"if({team} < {rival}, preds[{team}][{rival}], 1 - preds[{rival}][{team}])"
+    return f"coalesce({known}, {_EVEN})"
+
+
+def _round_by_round(start: str, step: str) -> str:
+    """An array with ``step`` for each ``round_no``, which sees the last as ``rounds[round_no]``."""
+    return f"""aggregate(
+        sequence(0, {len(ROUND_NAMES) - 1}), array({start}),
+        (rounds, round_no) -> concat(rounds, array({step})),
+        rounds -> slice(rounds, 2, {len(ROUND_NAMES)}))"""
 
 
 def _winner(game: str = "") -> str:
