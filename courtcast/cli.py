@@ -20,7 +20,7 @@ from courtcast.plans.prediction import (
 from courtcast.plans.training import train_models
 from courtcast.seasons import Seasons
 from courtcast.session import build_session
-from courtcast.sources.manifest import BASE_MANIFEST, discover_manifest
+from courtcast.sources.manifest import BASE_TABLES, manifest_of
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.single_league import SingleLeagueTables
 
@@ -51,12 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> object:
     namespace = Namespace(spark, options.namespace)
-    source = SingleLeagueTables(namespace) if options.single_league else namespace
     seasons = Seasons(**{f.name: getattr(options, f.name) for f in dataclasses.fields(Seasons)})
-    grid = [s for s in GRID if s.family in getattr(options, "families", FAMILIES)]
-    manifest = BASE_MANIFEST
-    if options.single_league and "folder" in options:
-        manifest = discover_manifest(spark, options.folder)
+    source = SingleLeagueTables(namespace, seasons) if options.single_league else namespace
+    grid = [settings for settings in GRID if settings.family in options.families]
+    files = dict(options.files)
+    manifest = manifest_of(*BASE_TABLES, files=files, declared=not options.single_league)
     match options.command:
         case "run":
             return files_to_submission(
@@ -92,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--namespace", required=True, help="folder of the stored tables")
     common.add_argument(
-        "--single-league", action="store_true", help="the files have the single-league layout"
+        "--single-league", action="store_true", help="the files have single-league columns"
     )
     common.add_argument("--rows", type=int, default=30, help="result rows to print")
     for field in dataclasses.fields(Seasons):
@@ -100,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         common.add_argument(flag, dest=field.name, type=int, default=field.default, metavar="YEAR")
 
     parser = argparse.ArgumentParser(prog="courtcast", description="Forecast knockout tournaments.")
+    parser.set_defaults(families=FAMILIES, files=[])
     choices = parser.add_subparsers(dest="command", required=True)
     commands = {
         name: choices.add_parser(name, parents=[common], help=purpose, description=purpose)
@@ -111,6 +111,15 @@ def _parser() -> argparse.ArgumentParser:
             commands[name].add_argument(flag, **details)
 
     option("run ingest", "--folder", required=True, help="folder of the CSV files")
+    option(
+        "run ingest",
+        "--files",
+        nargs="+",
+        type=_table_and_file,
+        default=[],
+        metavar="TABLE=FILE",
+        help="files that are not named after their table, and further tables to load",
+    )
     option("run ingest features", "--force", action="store_true", help="rebuild finished tables")
     option("run train", "--families", nargs="+", choices=FAMILIES, default=FAMILIES)
     option("run", "--last-stage", choices=STAGES, default=STAGES[-1])
@@ -118,3 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     option("predict predict-past", "--single-file", action="store_true", help="export one file")
     option("sql", "query")
     return parser
+
+
+def _table_and_file(argument: str) -> tuple[str, str]:
+    table, file_name = argument.split("=", 1)
+    return table, file_name

@@ -7,12 +7,12 @@ from courtcast.plans import results, store_all
 from courtcast.plans.features import TEAM_FEATURES
 from courtcast.session import checkpointed
 from courtcast.sources.feed import bad_lines, good_lines, parse_feed
-from courtcast.sources.manifest import BASE_MANIFEST
+from courtcast.sources.manifest import BASE_TABLES
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.schemas import GAME
 from courtcast.sources.tables import ParquetFolder, read_table
 
-KEY_TABLES = [*(entry.table_name for entry in BASE_MANIFEST), "forecasts"]
+KEY_TABLES = [*BASE_TABLES, "forecasts"]
 FEED_GAMES = "feed_games"
 
 

@@ -1,33 +1,20 @@
-"""Base tables from the common file layout for a single league, which has no league or game ids."""
+"""Base tables from the common column layout for one league, which has no league or game ids."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from courtcast.seasons import CURRENT_STAGE, PAST_STAGE
+from courtcast.seasons import CURRENT_STAGE, PAST_STAGE, SEASONS, Seasons
 from courtcast.sources.schemas import SCHEMAS
 from courtcast.sources.tables import Tables
 
-# The files behind each base table, under the names that ``discover_manifest`` gives them.
-SOURCE_TABLES = {
-    "teams": ["mteams"],
-    "season_games": ["mregularseasoncompactresults"],
-    "box_scores": ["mregularseasondetailedresults"],
-    "tourney_games": ["mncaatourneycompactresults"],
-    "tourney_field": ["mncaatourneyseeds"],
-    "team_rankings": ["mmasseyordinals"],
-    "pair_list": ["samplesubmissionstage1", "samplesubmissionstage2"],
-}
-STAGES = {"samplesubmissionstage1": PAST_STAGE, "samplesubmissionstage2": CURRENT_STAGE}
-
 # Most columns have our name without its underscores, such as WTeamID. These are the others.
 SOURCE_COLUMNS = {
-    "berth": "seed",
-    "first_season": "firstd1season",
-    "last_season": "lastd1season",
-    "pair_id": "id",
-    "ranking_day": "rankingdaynum",
+    "berth": "Seed",
+    "first_season": "FirstD1Season",
+    "last_season": "LastD1Season",
+    "pair_id": "ID",
+    "ranking_day": "RankingDayNum",
 }
 
 # Season, day, winner and loser as decimal digits; this orders the games of a day by their teams.
@@ -36,28 +23,28 @@ GAME_ID = "((Season * 1000L + DayNum) * 100000 + WTeamID) * 100000 + LTeamID"
 
 @dataclass(frozen=True)
 class SingleLeagueTables:
-    """Presents the ``loaded`` files as base tables. A column that a file lacks is null."""
+    """Presents tables ``loaded`` with inferred types as base tables. Absent columns are null."""
 
     loaded: Tables
+    seasons: Seasons = SEASONS
     league_id: int = 1
 
     def exists(self, name: str) -> bool:
-        return any(map(self.loaded.exists, SOURCE_TABLES.get(name, [])))
+        return self.loaded.exists(name)
 
     def read(self, name: str) -> DataFrame:
-        sources = list(filter(self.loaded.exists, SOURCE_TABLES[name]))
-        if not sources:
-            raise LookupError(f"table {name!r} needs one of {SOURCE_TABLES[name]}")
-        return reduce(DataFrame.unionByName, (self._convert(name, source) for source in sources))
-
-    def _convert(self, name: str, source: str) -> DataFrame:
-        rows = self.loaded.read(source)
+        rows = self.loaded.read(name)
         present = {column.lower() for column in rows.columns}
-        derived = {"league_id": self.league_id, "game_id": GAME_ID, "stage": STAGES.get(source)}
-
-        def value(column: str) -> object:
+        is_current = f"startswith(ID, '{self.seasons.current}_')"
+        derived = {
+            "league_id": str(self.league_id),
+            "game_id": GAME_ID,
+            "stage": f"if({is_current}, {CURRENT_STAGE}, {PAST_STAGE})",
+        }
+
+        def value(column: str) -> str:
             theirs = SOURCE_COLUMNS.get(column, column.replace("_", ""))
-            return f"`{theirs}`" if theirs in present else derived.get(column, "NULL")
+            return f"`{theirs}`" if theirs.lower() in present else derived.get(column, "NULL")
 
         return rows.selectExpr(
             *(f"CAST({value(column)} AS {to}) AS {column}" for column, to in SCHEMAS[name].items())

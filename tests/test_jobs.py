@@ -171,17 +171,18 @@ def test_the_command_line_runs_on_single_league_files(spark, data_root, tmp_path
     result = f"{meeting}, w_score AS WScore, l_score AS LScore, w_loc AS WLoc, num_ot AS NumOT"
     box = ", ".join(f"{side}_{stat} AS {side}{stat}" for side in "WL" for stat in BOX_STATS)
     files = {
-        "MTeams": "team_id AS TeamID, team_name AS TeamName FROM teams WHERE",
-        "MRegularSeasonCompactResults": f"{result} FROM season_games WHERE",
-        "MRegularSeasonDetailedResults": f"{meeting}, {box} FROM box_scores WHERE",
-        "MNCAATourneyCompactResults": f"{result} FROM tourney_games WHERE",
-        "MNCAATourneySeeds": "season, berth AS Seed, team_id AS TeamID FROM tourney_field WHERE",
-        "SampleSubmissionStage2": "pair_id AS ID, pred AS Pred FROM pair_list WHERE stage = 2 AND",
+        "teams": "team_id AS TeamID, team_name AS TeamName FROM teams WHERE",
+        "Results": f"{result} FROM season_games WHERE",
+        "box_scores": f"{meeting}, {box} FROM box_scores WHERE",
+        "tourney_games": f"{result} FROM tourney_games WHERE",
+        "Seeds": "season, berth AS Seed, team_id AS TeamID FROM tourney_field WHERE",
+        "pair_list": "pair_id AS ID, pred AS Pred FROM pair_list WHERE",
     }
     for name, query in files.items():
         database.sql(f"COPY (SELECT {query} league_id = 1) TO '{tmp_path / name}.csv'")
     common = ["--namespace", str(tmp_path / "tables"), "--single-league"]
-    cli.main(["run", "--folder", str(tmp_path), "--families", "logistic", *common])
+    renamed = ["--files", "season_games=Results.csv", "tourney_field=Seeds.csv", "cities=None.csv"]
+    cli.main(["run", "--folder", str(tmp_path), *renamed, "--families", "logistic", *common])
     assert str(list(STAGES)) in capsys.readouterr().out
 
     unordered = ["league_id", "season", "team_id", "wins", "avg_margin", "fg3_pct", "seed_num"]
