@@ -54,6 +54,17 @@ def forecast_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def combine_forecast_metrics(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Merge rows of ``forecast_metrics`` that grade different games."""
+    return parts.groupBy(*keys).agg(
+        *named(
+            games="sum(games)",
+            unscored_games="sum(unscored_games)",
+            **{metric: f"try_divide(sum({metric} * games), sum(games))" for metric in GAME_TERMS},
+        )
+    )
+
+
 def metrics_with_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Both class counts, the ``GAME_TERMS`` and the exact area under the ROC curve, in one pass.
 

@@ -11,9 +11,8 @@ from courtcast.operators.features import (
     team_season_features,
     training_features,
 )
-from courtcast.plans import store_all
 from courtcast.seasons import SEASONS, Seasons
-from courtcast.session import checkpointed
+from courtcast.session import checkpointed, in_parallel
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.tables import Tables
 
@@ -42,33 +41,39 @@ def build_features(
 ) -> dict[str, str]:
     """Store the team, training and scoring features; say of each if it was built or reused.
 
-    A finished table is reused unless ``force`` is set. Base tables come from ``source``, or else
-    from the namespace. Audits go to ``report_`` tables. They count nulls before zeros hide them,
-    as far as they can: the zeros in a reused team table are already there.
+    Unless ``force`` is set, a finished table is reused as long as the team features behind it are.
+    Base tables come from ``source``, or else from the namespace. Audits go to ``report_`` tables.
     """
     source = source or namespace
-    games = source.read("tourney_games")
     unfilled = cache(lambda: checkpointed(team_features_from(source, fill=False)))
     built = {TEAM_FEATURES: namespace.build(TEAM_FEATURES, lambda: fill_missing(unfilled()), force)}
     teams = namespace.read(TEAM_FEATURES)
-    built[TRAINING_FEATURES] = namespace.build(
-        TRAINING_FEATURES, lambda: training_features(games, teams, seasons), force
-    )
-    built[SCORING_FEATURES] = namespace.build(
-        SCORING_FEATURES, lambda: scoring_features(source.read("pair_list"), teams), force
-    )
+    pair_tables = {
+        TRAINING_FEATURES: lambda: training_features(source.read("tourney_games"), teams, seasons),
+        SCORING_FEATURES: lambda: scoring_features(source.read("pair_list"), teams),
+    }
+    for name, make in pair_tables.items():
+        built[name] = namespace.build(name, make, force, made_from=TEAM_FEATURES)
+    _store_audits(namespace, source, seasons, unfilled() if built[TEAM_FEATURES] else teams)
+    return {name: "built" if is_new else "reused" for name, is_new in built.items()}
+
+
+def _store_audits(namespace: Namespace, source: Tables, seasons: Seasons, teams: DataFrame) -> None:
+    """Bring the reports up to date. Nulls show only if ``teams`` is from before the zero fill."""
     training = namespace.read(TRAINING_FEATURES)
-    audited = unfilled() if built[TEAM_FEATURES] else teams
-    game_logs = {"season_games": source.read("season_games"), "tourney_games": games}
+    logs = {name: source.read(name) for name in ("season_games", "tourney_games")}
     reports = {
-        "report_game_seasons": lambda: audits.table_profile(game_logs).drop("null_cells"),
+        "report_game_seasons": lambda: audits.table_profile(logs).drop("null_cells"),
         "report_team_rows": lambda: audits.rows_per_season(teams),
-        "report_team_nulls": lambda: audits.null_audit(audited),
+        "report_team_nulls": lambda: audits.null_audit(teams),
         "report_training_rows": lambda: audits.rows_per_season(training),
+        "report_training_inputs": lambda: audits.feature_summary(training),
         "report_training_nulls": lambda: audits.null_audit(
-            training_features(games, audited, seasons, fill=False), ["season"]
+            training_features(logs["tourney_games"], teams, seasons, fill=False), ["season"]
         ),
-        "report_training_inputs": lambda: audits.feature_summary(training),
     }
-    store_all(namespace, reports, force=any(built.values()))
-    return {name: "built" if is_new else "reused" for name, is_new in built.items()}
+
+    def store(name: str) -> None:
+        namespace.build(name, reports[name], made_from=TRAINING_FEATURES)
+
+    in_parallel(namespace.spark, store, reports)

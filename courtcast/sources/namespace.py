@@ -116,11 +116,23 @@ class Namespace:
         self.replace(name, rows)
         return self.read(name)
 
-    def build(self, name: str, make: Callable[[], DataFrame], force: bool = False) -> bool:
-        """Store ``make()`` if the table is absent or ``force`` is set, and say whether it was."""
-        if self.exists(name) and not force:
+    def build(
+        self,
+        name: str,
+        make: Callable[[], DataFrame],
+        force: bool = False,
+        made_from: str | None = None,
+    ) -> bool:
+        """Store ``make()`` unless the table can be reused, and say whether it was stored.
+
+        A table is reused if it exists, ``force`` is off, and the table that it is ``made_from`` has
+        not changed since.
+        """
+        input_version = self.last_commit(made_from).version if made_from else None
+        commit = self.last_commit(name)
+        if commit and not force and (made_from is None or commit.batch_id == input_version):
             return False
-        self.replace(name, make())
+        self.replace(name, make(), input_version)
         return True
 
     def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from courtcast.operators import PAIR
-from courtcast.operators.metrics import forecast_metrics, scored_games
+from courtcast.operators.games import canonical_matchups
+from courtcast.operators.metrics import combine_forecast_metrics, forecast_metrics, scored_games
 from courtcast.operators.predictions import answer_requests, with_ordered_pair
+from courtcast.operators.skew import broadcast_if_small
 from courtcast.seasons import SEASONS
 from courtcast.session import written
 from courtcast.sources.namespace import Namespace
-from courtcast.streaming.runtime import each_batch, keep_aggregate
+from courtcast.streaming.runtime import each_batch
 
 ANSWERS = "matchup_answers"
 RUNNING_METRICS = "running_metrics"
@@ -29,9 +31,9 @@ def maintain_answers(
         new_requests = written(batch)
         if namespace.has_batch(ANSWERS, batch_id):
             return
-        # A batch that measures small is broadcast here, so the forecasts need not be shuffled.
-        asked = with_ordered_pair(new_requests, season).select(*PAIR).distinct()
-        answers = answer_requests(new_requests, forecasts.join(asked, PAIR, "semi"), teams, season)
+        asked = with_ordered_pair(new_requests, season)
+        needed = _forecasts_for(asked, forecasts)
+        answers = answer_requests(new_requests, needed, teams, season)
         namespace.append(ANSWERS, answers, batch_id)
 
     return each_batch(requests.dropDuplicates(["request_id"]), namespace, ANSWERS, answer)
@@ -41,6 +43,20 @@ def maintain_forecast_metrics(
     tourney_games: DataFrame, forecasts: DataFrame, namespace: Namespace
 ) -> DataStreamWriter:
     """Keep ``forecast_metrics`` per season over all tournament results so far."""
-    scored = scored_games(tourney_games, forecasts, keep_unscored=True)
-    metrics = forecast_metrics(scored, ["season"])
-    return keep_aggregate(metrics, namespace, RUNNING_METRICS, ["season"])
+
+    def update(games: DataFrame, batch_id: int) -> None:
+        if namespace.has_batch(RUNNING_METRICS, batch_id):
+            return
+        needed = _forecasts_for(canonical_matchups(games), forecasts)
+        metrics = forecast_metrics(scored_games(games, needed, keep_unscored=True), ["season"])
+        if namespace.exists(RUNNING_METRICS):
+            parts = metrics.unionByName(namespace.read(RUNNING_METRICS))
+            metrics = combine_forecast_metrics(parts, ["season"])
+        namespace.replace(RUNNING_METRICS, metrics, batch_id)
+
+    return each_batch(tourney_games, namespace, RUNNING_METRICS, update)
+
+
+def _forecasts_for(pairs: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The forecasts that a batch needs. For a small batch they are scanned but not shuffled."""
+    return forecasts.join(broadcast_if_small(pairs.select(*PAIR).distinct()), PAIR, "semi")

@@ -1,13 +1,14 @@
 """Comparing Spark results with SQL run by DuckDB, and with rows written out in a test."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.sources.schemas import SCHEMAS
 
@@ -22,6 +23,18 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_queries(
+    spark: SparkSession, folder: str, queries: Mapping[str, Callable]
+) -> dict[str, Future]:
+    """Each query's Arrow table or error. Small queries mostly wait, so several run at once."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The tables have the same columns, types and rows, in any order of rows."""
     assert actual.column_names == expected.column_names

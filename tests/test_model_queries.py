@@ -6,11 +6,25 @@ import pytest
 from courtcast.operators.features import input_columns
 from courtcast.queries import expected_sql, models
 from tests.brute_force import area_under_curve, log_loss, logistic_chances
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, run_queries
 
 GAME_COLUMNS = ["game_id", "league_id", "season", "team_a", "team_b", "team1_won"]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    queries = [
+        models.champion_brackets,
+        models.evaluation_job,
+        models.prediction_job,
+        models.logistic_trials,
+        models.logistic_model,
+        models.holdout_predictions,
+    ]
+    results = run_queries(spark, data_dir, {query.__name__: query for query in queries})
+    return lambda query: spark.createDataFrame(results[query.__name__].result())
+
+
 @pytest.fixture(scope="module")
 def expected(data_dir):
     """Runs a statement; rows of model inputs also get the plain model's unclipped ``chance``."""
@@ -40,14 +54,14 @@ def with_clipped_chance(table, columns, margin):
     ("query", "seasons", "margin"),
     [(models.logistic_model, [2023, 2024], 1e-6), (models.holdout_predictions, [2025], 1e-3)],
 )
-def test_scored_games(spark, data_dir, expected, query, seasons, margin):
+def test_scored_games(result_of, expected, query, seasons, margin):
     games = expected("training_features")
     rows = with_clipped_chance(games[games.season.isin(seasons)], GAME_COLUMNS, margin)
-    assert_rows(query(spark, data_dir), rows)
+    assert_rows(result_of(query), rows)
 
 
-def test_trials(spark, data_dir, expected):
-    trials = models.logistic_trials(spark, data_dir).collect()
+def test_trials(result_of, expected):
+    trials = result_of(models.logistic_trials).collect()
     assert [row.c_value for row in trials] == [0.001, 0.01, 0.1, 1, 0.1, 1]
     assert [row[:2] for row in trials] == list(enumerate(["l2"] * 4 + ["l1"] * 2, start=1))
     games = expected("training_features")
@@ -62,27 +76,27 @@ def test_trials(spark, data_dir, expected):
     )
 
 
-def test_evaluation(spark, data_dir, expected):
+def test_evaluation(result_of, expected):
     seeds = expected("seed_baseline")[["game_id", "seed_prob"]]
     games = expected("training_features").query("season == 2025").merge(seeds)
     candidates = games.chance.clip(0.001, 0.999), games.seed_prob, np.full(len(games), 0.5)
-    rows = {row.metric: row[1:] for row in models.evaluation_job(spark, data_dir).collect()}
+    rows = {row.metric: row[1:] for row in result_of(models.evaluation_job).collect()}
     assert set(rows) == {"log_loss", "accuracy", "brier_score", "auc_roc"}
     for metric, grade in [("log_loss", log_loss), ("auc_roc", area_under_curve)]:
         assert rows[metric] == pytest.approx(tuple(grade(p, games.team1_won) for p in candidates))
 
 
-def test_predictions(spark, data_dir, expected):
+def test_predictions(result_of, expected):
     keys = ["pair_id", "league_id", "season", "team_a", "team_b"]
     rows = with_clipped_chance(expected("scoring_features").query("stage == 2"), keys, 1e-3)
-    predictions = models.prediction_job(spark, data_dir)
+    predictions = result_of(models.prediction_job)
     assert_rows(predictions.select(*keys, "pred"), rows)
     labels = predictions.where("pair_id = '2026_8_7'").drop(*keys, "pred")
     assert_rows(labels, [("", "  東京 🏀 ", "X16", "X16")])
 
 
-def test_the_champions_brackets_have_every_game(spark, data_dir, expected):
+def test_the_champions_brackets_have_every_game(result_of, expected):
     shape = ["league_id", "round_no"]
     games = expected("knockout_bracket").query("season == 2026").groupby(shape).size().reset_index()
-    summary = models.champion_brackets(spark, data_dir)
+    summary = result_of(models.champion_brackets)
     assert_rows(summary.groupBy(*shape).sum("games"), games.itertuples(index=False, name=None))

@@ -112,13 +112,13 @@ def test_one_label_is_an_error(training, fit, rows):
         fit(training.where(rows))
 
 
-@pytest.mark.parametrize("settings", [ForestSettings(), BoostingSettings()], ids=lambda s: s.family)
-def test_trees_rank_unseen_games_about_as_well_as_seeds(model_rows, training, field, settings):
-    model = TreeTrainer(training).fit(settings)
-    scored = score(model, model_rows.where(SEASONS.in_validation))
-    rows = with_seed_baseline(scored, field).toPandas()
-    seed_area = area_under_curve(rows.seed_prob, rows.team1_won)
-    assert area_under_curve(rows.predicted_prob, rows.team1_won) >= seed_area - 0.08
+def test_trees_rank_unseen_games_about_as_well_as_seeds(spark, model_rows, training, field):
+    fitted = in_parallel(spark, TreeTrainer(training).fit, [ForestSettings(), BoostingSettings()])
+    for model in fitted:
+        scored = score(model, model_rows.where(SEASONS.in_validation))
+        rows = with_seed_baseline(scored, field).toPandas()
+        seed_area = area_under_curve(rows.seed_prob, rows.team1_won)
+        assert area_under_curve(rows.predicted_prob, rows.team1_won) >= seed_area - 0.08
 
 
 def test_models_ignore_later_labels_and_layout_and_survive_storage(spark, model_rows, tmp_path):

@@ -48,6 +48,17 @@ def test_build_reuses_a_table_unless_forced(namespace, rows):
     assert_rows(namespace.read("t"), [("forced", 1)])
 
 
+def test_build_notices_that_its_input_has_changed(namespace, rows):
+    def build():
+        return namespace.build("copy", lambda: namespace.read("t"), made_from="t")
+
+    namespace.replace("t", rows(("old", 1)))
+    assert build() and not build()
+    namespace.merge("t", rows(("new", 1)), ["key"])
+    assert build()
+    assert_rows(namespace.read("copy"), [("new", 1)])
+
+
 def test_merges_replace_and_clear_whole_keys(spark, namespace, rows, monkeypatch):
     monkeypatch.setattr(namespace_module, "MAX_PATCHES", 2)
     namespace.merge("t", rows(("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 4)), ["key"])

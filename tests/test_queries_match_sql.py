@@ -14,7 +14,7 @@ from courtcast.queries import (
     ratings,
     teams,
 )
-from tests.compare import assert_same_table, connect
+from tests.compare import assert_same_table, connect, run_queries
 
 QUERIES = {
     path.stem: getattr(module, path.stem)
@@ -32,10 +32,16 @@ SORT_ORDERS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    incremental = {"feature_refresh": intake.feature_refresh, "elo_resume": ratings.elo_resume}
+    return run_queries(spark, data_dir, incremental | QUERIES)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     database = connect(data_dir)
-    result = QUERIES[name](spark, data_dir).toArrow()
+    result = results[name].result()
     assert result.num_rows > 0
     assert_same_table(result, database.sql(expected_sql(name)).to_arrow_table())
     if name in SORT_ORDERS:
@@ -43,7 +49,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
         assert result.to_pylist() == in_order.to_pylist()
 
 
-def test_resumed_ratings_equal_ratings_from_scratch(spark, data_dir):
+def test_resumed_ratings_equal_ratings_from_scratch(results, data_dir):
     database = connect(data_dir)
     database.sql(f"CREATE TABLE later AS {expected_sql('elo_ratings')}")
     database.sql(
@@ -55,10 +61,10 @@ def test_resumed_ratings_equal_ratings_from_scratch(spark, data_dir):
         """SELECT league_id, season, team_id, earlier.elo_rating AS earlier_rating, later.elo_rating
            FROM later LEFT JOIN earlier USING (league_id, season, team_id)"""
     )
-    assert_same_table(ratings.elo_resume(spark, data_dir).toArrow(), expected.to_arrow_table())
+    assert_same_table(results["elo_resume"].result(), expected.to_arrow_table())
 
 
-def test_refreshed_features_equal_features_of_the_merged_games(spark, data_dir, tmp_path):
+def test_refreshed_features_equal_features_of_the_merged_games(results, data_dir, tmp_path):
     database = connect(data_dir)
     merged = tmp_path / "merged.parquet"
     pq.write_table(database.sql(expected_sql("results_upsert")).to_arrow_table(), merged)
@@ -72,4 +78,4 @@ def test_refreshed_features_equal_features_of_the_merged_games(spark, data_dir,
         f"""SELECT *, league_id IN (FROM touched) AS refreshed
             FROM ({expected_sql("team_season_features")})"""
     )
-    assert_same_table(intake.feature_refresh(spark, data_dir).toArrow(), expected.to_arrow_table())
+    assert_same_table(results["feature_refresh"].result(), expected.to_arrow_table())
