@@ -61,9 +61,9 @@ def team_season_features(
     return fill_missing(table) if fill else table
 
 
-def fill_missing(table: DataFrame) -> DataFrame:
+def fill_missing(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Turn missing numbers into 0 and leave missing text as it is."""
-    return table.fillna(0)
+    return table.fillna(0, columns)
 
 
 def with_differences(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -85,9 +85,10 @@ def with_pair_features(pairs: DataFrame, team_features: DataFrame, fill: bool =
         renamed = [f"{x} AS {side}_{x}" for x in features]
         own = team_features.selectExpr(*LEAGUE_SEASON, f"team_id AS team_{side}", *renamed)
         pairs = pairs.join(own, [*LEAGUE_SEASON, f"team_{side}"], "left")
-        columns += [f"{side}_{x}" for x in features]
-    table = with_differences(pairs.selectExpr(*columns), features)
-    return fill_missing(table) if fill else table
+        added = [f"{side}_{x}" for x in features]
+        pairs = fill_missing(pairs, added) if fill else pairs
+        columns += added
+    return with_differences(pairs.selectExpr(*columns), features)
 
 
 def training_features(

@@ -1,7 +1,7 @@
 """What each team did over a season: its record, its away record and its box score averages.
 
-Each is a single aggregate with partial sums, so a hot team costs no more than any other, and each
-works on a stream as it does on a table.
+All are aggregates with partial sums, so a hot team costs no more than any other. The two records
+work on a stream as they do on a table.
 """
 
 from pyspark.sql import DataFrame
@@ -61,10 +61,17 @@ def away_record(games: DataFrame) -> DataFrame:
 
 
 def box_score_averages(box_scores: DataFrame) -> DataFrame:
-    """The per-game mean of each of a team's own statistics, per season."""
+    """The per-game mean of each of a team's own statistics, per season.
+
+    Missing values are treated as in ``season_records``. The means per outcome are a step of their
+    own here, which runs faster than one aggregate with twice as many columns.
+    """
     own = both_sides(box_scores, **{stat: (f"w_{stat}", f"l_{stat}") for stat in BOX_STATS})
-    means = {f"avg_{stat}": _per_game(f"`{stat}`") for stat in BOX_STATS}
-    return own.groupBy(*TEAM_SEASON).agg(*named(detail_games="count(*)", **means))
+    by_outcome = own.groupBy(*TEAM_SEASON, "won").agg(
+        *named(games="count(*)", **{stat: f"coalesce(avg(`{stat}`), 0)" for stat in BOX_STATS})
+    )
+    means = {f"avg_{stat}": f"sum(`{stat}` * games) / sum(games)" for stat in BOX_STATS}
+    return by_outcome.groupBy(*TEAM_SEASON).agg(*named(detail_games="sum(games)", **means))
 
 
 def with_efficiency_ratios(averages: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def plan_of(spark, data_dir, configure):
         (teams.season_records, 1),
         (teams.rolling_form, 1),
         (teams.last_ten_form, 1),
-        (features.team_season_features, 7),
+        (features.team_season_features, 8),
     ],
 )
 def test_shuffles_are_not_repeated(plan_of, query, shuffles):
