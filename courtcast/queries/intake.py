@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.operators import audits
 from courtcast.plans import results, store_all
 from courtcast.plans.features import TEAM_FEATURES
-from courtcast.session import checkpointed
+from courtcast.session import checkpointed, in_parallel
 from courtcast.sources.feed import bad_lines, good_lines, parse_feed
 from courtcast.sources.manifest import BASE_TABLES
 from courtcast.sources.namespace import Namespace
@@ -18,9 +18,9 @@ FEED_GAMES = "feed_games"
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, width and season range of each key table, as its files have them."""
-    folder = ParquetFolder(spark, data_dir)
-    tables = {name: spark.read.parquet(folder.path(name)) for name in KEY_TABLES}
-    return audits.table_profile(tables).drop("null_cells")
+    paths = map(ParquetFolder(spark, data_dir).path, KEY_TABLES)
+    tables = in_parallel(spark, lambda path: spark.read.parquet(path), paths)
+    return audits.table_profile(dict(zip(KEY_TABLES, tables))).drop("null_cells")
 
 
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from courtcast.operators.metrics import combine_forecast_metrics, forecast_metri
 from courtcast.operators.predictions import answer_requests, with_ordered_pair
 from courtcast.operators.skew import broadcast_if_small
 from courtcast.seasons import SEASONS
-from courtcast.session import written
+from courtcast.session import checkpointed
 from courtcast.sources.namespace import Namespace
 from courtcast.streaming.runtime import each_batch
 
@@ -28,7 +28,7 @@ def maintain_answers(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Read even if it is already answered: only then does Spark note its ids as seen.
-        new_requests = written(batch)
+        new_requests = checkpointed(batch)
         if namespace.has_batch(ANSWERS, batch_id):
             return
         asked = with_ordered_pair(new_requests, season)

@@ -7,7 +7,7 @@ import pytest
 from courtcast.operators.experiments import trial_leaderboard
 from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.schedule import schedule_groups
-from courtcast.operators.skew import broadcast_if_small, sliced, split_hot
+from courtcast.operators.skew import broadcast_if_small, numbered, sliced, split_hot
 from courtcast.session import written
 from tests.brute_force import game
 from tests.compare import assert_rows, assert_same_frame
@@ -30,6 +30,13 @@ def test_slices_follow_the_order_and_cut_through_equal_rows(spark, hot_above):
     assert (slices.max().to_numpy()[:-1] <= slices.min().to_numpy()[1:]).all()
 
 
+def test_positions_and_sizes_run_across_slices(spark, hot_above):
+    hot_above(100)
+    rows = spark.range(700).selectExpr("id DIV 330 AS key", "id")
+    expected = [(no // 330, no, no % 330 + 1, 330 if no < 660 else 40) for no in range(700)]
+    assert_rows(numbered(rows, ["key"], ["id"]), expected)
+
+
 def test_places_in_a_hot_experiment(table, hot_above):
     losses = [None, 0.5, 0.5, 0.7, 0.6]
     runs = [(str(no), "big" if no % 9 else "few", None, None, losses[no % 5]) for no in range(300)]
