@@ -1,9 +1,10 @@
-"""Running a sequential rule over each group, for the few rules that no window can express."""
+"""Running a rule over each sorted group, for the few rules that no window can express."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,3 +48,48 @@ def scan_groups(
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.selectExpr(*keys, *values).mapInArrow(scan, schema)
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: Callable[[pa.RecordBatch, np.ndarray], Iterable[list]],
+    output: StructType,
+) -> DataFrame:
+    """Feed ``rule`` batches of whole groups in ``order``, with each row's ``group_numbers``.
+
+    The rule yields lists of the ``output`` columns. It sees many small groups in one call, which
+    spares the cost per group of ``applyInArrow``. The caller must bound the size of a group.
+    """
+    arrow_schema = to_arrow_schema(output)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, keys):
+            for columns in rule(batch, group_numbers(batch, keys)):
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, output)
+
+
+def group_numbers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Numbers from 0 for the runs of rows with equal keys, which must be non-null numbers."""
+    changed = np.zeros(batch.num_rows, bool)
+    for key in keys:
+        values = batch[key].to_numpy()
+        changed[1:] |= values[1:] != values[:-1]
+    return np.cumsum(changed)
+
+
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        groups = group_numbers(batch, keys)
+        last = int(np.searchsorted(groups, groups[-1]))
+        if last:
+            yield batch[:last]
+        unfinished = [batch[last:]]
+    yield from unfinished

@@ -3,90 +3,48 @@
 Records and ratings can be compared only within such a group.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from courtcast.functions import named
 from courtcast.operators import LEAGUE_SEASON
-from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
+from courtcast.operators.components import connected_components, label_nodes
+from courtcast.operators.scans import map_groups
 from courtcast.operators.skew import split_hot
 from courtcast.session import written
 
+_GROUPS = "league_id BIGINT, season INT, team_id BIGINT, group_id BIGINT, group_size BIGINT"
+
 
 def schedule_groups(games: DataFrame) -> DataFrame:
     """Each team's group in a league and season: its lowest team id and its number of teams.
 
-    An ordinary season streams through one task in a single pass. One too large for that is
-    contracted by joins, in a number of steps that grows with the logarithm of its size.
+    The distinct pairings of an ordinary season are labelled within one task. A season too large
+    for that is contracted by joins, in a number of steps that grows with the logarithm of its size.
     """
     links = games.select(
         *LEAGUE_SEASON,
         *named(high="greatest(w_team_id, l_team_id)", low="least(w_team_id, l_team_id)"),
     )
-    ordinary, hot = split_hot(links, LEAGUE_SEASON, SCANNED_ROW_WEIGHT)
-    output = dict.fromkeys(["team_id", "group_id", "group_size"], "BIGINT")
-    groups = scan_groups(ordinary, LEAGUE_SEASON, [], ["high", "low"], _union_find, output)
-    return groups if hot is None else groups.unionByName(_contract_to_stars(hot))
-
-
-def _union_find(links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
-    leader: dict[int, int] = {}
-
-    def lowest(team: int) -> int:
-        while (above := leader.setdefault(team, team)) != team:
-            leader[team] = leader[above]
-            team = leader[team]
-        return team
+    ordinary, hot = split_hot(links, LEAGUE_SEASON)
+    groups = map_groups(ordinary.distinct(), LEAGUE_SEASON, [], _label, StructType.fromDDL(_GROUPS))
+    return groups if hot is None else groups.unionByName(_label_by_joins(hot))
 
-    for high, low in links:
-        high, low = lowest(high), lowest(low)
-        if high != low:
-            leader[max(high, low)] = min(high, low)
-    group_of = {team: lowest(team) for team in leader}
-    sizes = Counter(group_of.values())
-    return ((team, group, sizes[group]) for team, group in group_of.items())
 
+def _label(links: pa.RecordBatch, season: np.ndarray) -> Iterator[list]:
+    link, team, lowest = label_nodes(season, links["high"].to_numpy(), links["low"].to_numpy())
+    keys = [links[key].take(link) for key in LEAGUE_SEASON]
+    yield [*keys, team, team[lowest], np.bincount(lowest)[lowest]]
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until each team points at its group's lowest id.
 
-    From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    """
-    links = written(links.distinct())
-    while not _are_stars(links):
-        links = written(_small_star(_large_star(links)))
-    members = links.selectExpr(
+def _label_by_joins(links: DataFrame) -> DataFrame:
+    stars = connected_components(links.distinct(), LEAGUE_SEASON)
+    members = stars.selectExpr(
         *LEAGUE_SEASON, "explode(array(high, low)) AS team_id", "low AS group_id"
     ).distinct()
-    sizes = written(members.groupBy(*LEAGUE_SEASON, "group_id").count())
-    return members.join(sizes, [*LEAGUE_SEASON, "group_id"]).withColumnRenamed(
-        "count", "group_size"
-    )
-
-
-def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    """Stored, because Spark splits a skewed join only if it shuffles both sides itself."""
-    return written(links.groupBy(*LEAGUE_SEASON, "high").agg(*named(lowest="min(low)")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    below = _lowest_neighbour(links).withColumnRenamed("high", "low")
-    moved = links.join(below, [*LEAGUE_SEASON, "low"], "left")
-    return moved.selectExpr(*LEAGUE_SEASON, "high", "coalesce(lowest, low) AS low").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    links = written(links)
-    moved = links.join(_lowest_neighbour(links), [*LEAGUE_SEASON, "high"])
-    return moved.selectExpr(
-        *LEAGUE_SEASON, "if(low = lowest, high, low) AS high", "lowest AS low"
-    ).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every team with a link to a lower one has no other link."""
-    ends = links.selectExpr(*LEAGUE_SEASON, "posexplode(array(low, high)) AS (is_high, team_id)")
-    teams = ends.groupBy(*LEAGUE_SEASON, "team_id")
-    return teams.agg(*named(inner="max(is_high) = 1 AND count(*) > 1")).where("`inner`").isEmpty()
+    group = [*LEAGUE_SEASON, "group_id"]
+    return members.join(written(members.groupBy(*group).agg(*named(group_size="count(*)"))), group)

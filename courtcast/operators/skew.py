@@ -33,21 +33,20 @@ def max_task_rows(rows: DataFrame, row_weight: float = 1) -> int:
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], row_weight: float = 1
+    rows: DataFrame, keys: Sequence[str], row_weight: float = 1, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any.
 
-    Every row lands on one side. One job estimates the sizes of the groups from their key columns,
-    unless the whole input has fewer bytes than a hot group has rows.
+    Every row lands on one side. One pass over the key columns estimates the sizes of the groups.
+    It reads ``sized_by`` if given: a table with the same keys that is cheaper to compute.
     """
     limit = max_task_rows(rows, row_weight)
-    if _estimated_bytes(rows) <= limit:
-        return rows, None
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = checkpointed(sizes.where(f"count > {limit * fraction}").drop("count"))
+    sizes = (sized_by or rows).select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hot = sizes.where(f"count > {limit * fraction}").drop("count")
     if hot.isEmpty():
         return rows, None
+    hot = written(hot)  # Both sides must go by the same sample.
     return rows.join(hot, list(keys), "anti"), rows.join(hot, list(keys), "semi")
 
 
@@ -65,11 +64,17 @@ def sliced(rows: DataFrame, order: Sequence[str], row_weight: float = 1) -> Data
     return checkpointed(ranged.withColumn("slice", F.spark_partition_id()).drop("_row"))
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    row_weight: float = 1,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Add each row's ``position`` in its group along ``order`` (from 1, nulls last), and the
-    ``group_size``. Keys must not be null.
+    ``group_size``. Keys must not be null. The last two arguments are those of ``split_hot``.
     """
-    ordinary, hot = split_hot(rows, keys)
+    ordinary, hot = split_hot(rows, keys, row_weight, sized_by)
     result = ordinary.selectExpr(
         "*",
         f"{_position(keys, order)} AS position",
@@ -77,12 +82,14 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
     if hot is None:
         return result
-    return result.unionByName(numbered_in_slices(hot, keys, order))
+    return result.unionByName(numbered_in_slices(hot, keys, order, row_weight))
 
 
-def numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def numbered_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: float = 1
+) -> DataFrame:
     """``numbered`` for hot groups: a row's place in its slice plus the size of those before."""
-    rows = sliced(rows, [*keys, *order])
+    rows = sliced(rows, [*keys, *order], row_weight)
     piece = [*keys, "slice"]
     return (
         rows.join(slice_offsets(rows, keys), piece)
@@ -102,7 +109,7 @@ def slice_offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_task_bytes: int = MIN_SPREAD_BYTES) -> DataFrame:
     """Deal a small input out over all cores, ahead of work that is heavy per row.
 
     Spark sizes a scan's tasks by bytes, which leaves well-compressed narrow rows to a few of them.
@@ -110,7 +117,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows)
-    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    tasks = min(cores, size // min_task_bytes)
     return rows.repartition(tasks) if tasks > max(1, size // MIN_SCAN_BYTES) else rows
 
 

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
+from courtcast.operators.components import connected_components
 from courtcast.operators.experiments import trial_leaderboard
-from courtcast.operators.scans import SCANNED_ROW_WEIGHT
 from courtcast.operators.schedule import schedule_groups
 from courtcast.operators.skew import broadcast_if_small, numbered, sliced, split_hot
 from courtcast.session import written
@@ -22,6 +22,12 @@ def test_every_row_lands_on_one_side_of_the_split(spark, hot_above):
     assert ordinary.count() == 20_000
 
 
+def test_a_hot_group_is_found_however_well_it_compresses(spark):
+    rows = written(spark.range(6_000_000).selectExpr("7L AS key"))
+    ordinary, hot = split_hot(rows, ["key"])
+    assert (ordinary.count(), hot.count()) == (0, 6_000_000)
+
+
 def test_slices_follow_the_order_and_cut_through_equal_rows(spark, hot_above):
     hot_above(1_000)
     rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 3000, id) AS value")
@@ -55,10 +61,21 @@ def test_long_chains_of_games_form_one_group(table, hot_above, task_rows):
     games.append(game(999, teams[0], teams[69], season=2025))
     expected = [(1, 2024, team, min(chain), len(chain)) for chain in chains for team in chain]
     expected += [(1, 2025, teams[no], min(teams[0], teams[69]), 2) for no in (0, 69)]
-    hot_above(task_rows, SCANNED_ROW_WEIGHT)
+    hot_above(task_rows)
     assert_rows(schedule_groups(table("season_games", games)), expected)
 
 
+def test_components_meet_across_tasks_and_batches(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    path = [(no, no + 1) for no in range(400)]
+    hubs = [(5000, no) for no in range(1000, 1250)] + [(1249, no) for no in range(6000, 6250)]
+    links = spark.createDataFrame(path + hubs + path[:9] + [(-1, -1)], "a BIGINT, b BIGINT")
+    stars = connected_components(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    members = [*range(1001, 1250), 5000, *range(6000, 6250)]
+    assert_rows(stars, [(no, 0) for no in range(1, 401)] + [(no, 1000) for no in members])
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(10)
     for limit, hinted in [(9, False), (10, True)]:
