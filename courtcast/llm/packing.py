@@ -24,7 +24,6 @@ from courtcast.llm.tokens import Encoder
 
 ID_BYTES = 4
 
-_ENCODED_BYTES = 4 * 2**20
 _SEQUENCES_PER_BATCH = 500
 _PIECES = """doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT,
     sequence_id BIGINT, offset BIGINT"""
@@ -179,7 +178,7 @@ def _documents(
 ) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for rows in slices(batch["text"], _ENCODED_BYTES):
+        for rows in slices(batch["text"]):
             encoded = encoder.encode(batch["text"][rows])
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                 yield Piece(doc_id, 0, len(ids) + 1, ids.tobytes() + end, len(ids) + 1)

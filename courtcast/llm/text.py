@@ -27,10 +27,10 @@ _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0 for b in range(256)
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts, of about ``max_bytes`` plus one text."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a column into runs of whole texts, of up to ``SLICE_BYTES`` plus one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().clip(min=SLICE_BYTES // SLICE_ROWS)
-    starts = run_starts(offsets(sizes)[:-1] // max_bytes).tolist()
+    starts = run_starts(offsets(sizes)[:-1] // SLICE_BYTES).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
 
@@ -94,11 +94,11 @@ class Words:
 
     def __init__(self, column: pa.Array):
         self.texts = Texts(column)
-        folded = self.texts.data.tobytes().translate(_WORD_BYTES) + bytes(8)
+        folded = self.texts.data.tobytes().translate(_WORD_BYTES)
         inside = np.frombuffer(folded, np.uint8) != 0
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         self.start, self.end = edges[0::2].copy(), edges[1::2].copy()
-        self.hash = _hash_pieces(folded, self.start, self.end - self.start)
+        self.hash = hash_pieces(folded, self.start, self.end - self.start)
         bounds = np.searchsorted(self.start, self.texts.bounds)
         self.first, self.count = bounds[:-1], np.diff(bounds)
         self.row = np.repeat(np.arange(len(self.count)), self.count)
@@ -139,9 +139,9 @@ class Words:
         return Minimisers(position, hashes[position], starts[new], np.diff(new, append=len(chosen)))
 
 
-def _hash_pieces(data: bytes, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Hash pieces of ``data``, which ends in eight spare bytes, eight bytes at a time."""
-    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+def hash_pieces(data: bytes, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash pieces of ``data``, eight bytes at a time. Trailing zero bytes may go unnoticed."""
+    eight_from = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     hashes = mix(eight_from[start] & _LEADING_BYTES[np.minimum(length, 8)])
     long = np.flatnonzero(length > 8)
     further = (length[long] - 1) // 8

@@ -2,18 +2,18 @@
 
 import json
 import re
-from collections.abc import Iterator
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from courtcast.llm.arrays import byte_strings, flat_bytes, offsets, ranges
+from courtcast.llm.arrays import byte_strings, flat_bytes, mix, offsets, ranges
+from courtcast.llm.text import hash_pieces
 
-# The words whose ids a task remembers.
-MEMO_WORDS = 500_000
+# A task remembers up to this many words, and forgets them all once it holds this many ids.
+MEMO_WORDS = 2**20
+MEMO_IDS = 2**22
 
 _WORDS_PER_CALL = 256
 
@@ -24,47 +24,52 @@ _BEFORE_END_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 class Encoder:
     """Gives the ids that the tokenizer gives a whole text, without special tokens added.
 
-    A byte-level BPE never merges a character with white space after it. Texts are therefore cut
-    into words there, and only words not seen before go to the tokenizer. Any other kind of
-    tokenizer gets the whole texts.
+    A byte-level BPE never merges a character with white space after it, nor a letter with
+    punctuation. Texts are therefore cut into words there, and only words whose 64-bit hashes are
+    not remembered go to the tokenizer. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_spaces(json.loads(definition))
+        self._by_words = _splits_into_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._forget(MEMO_IDS)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, which must be valid UTF-8 and not null."""
         if not self._by_words:
-            yield from (self._tokenize([text]) for text in texts.to_pylist())
-            return
+            return [self._tokenize([text]) for text in texts.to_pylist()]
         data, bounds = flat_bytes(texts)
+        if self._used + len(data) > len(self._ids):
+            self._forget(max(MEMO_IDS, len(data)))
         cuts = _word_bounds(data, bounds)
-        number = self._learn(byte_strings(data, cuts))
-        for words in np.split(number, np.searchsorted(cuts, bounds[1:-1])):
-            start = self._bounds[words]
-            yield self._ids[ranges(start, self._bounds[words + 1] - start)]
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Number the words, and tokenize those that are new. The words met first are remembered."""
-        known = min(len(self._words), MEMO_WORDS)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
-        self._words = numbered.dictionary
-        new = self._words[known:]
-        ids = self._tokenize(new.cast(pa.string()).to_pylist())
+        start, count = self._look_up(data, cuts)
+        ids = self._ids[ranges(start, count)]
+        return np.split(ids, offsets(count)[np.searchsorted(cuts, bounds[1:-1])])
+
+    def _forget(self, room: int) -> None:
+        self._memo = np.zeros(MEMO_WORDS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
+        self._ids, self._used = np.zeros(room, "<u4"), 0
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start among the remembered ones, and how many they are."""
+        lengths = np.diff(cuts)
+        hashes = mix(hash_pieces(data.tobytes(), cuts[:-1], lengths), lengths)
+        entries = self._memo.take((hashes % MEMO_WORDS).view(np.int64))
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        distinct, first, number = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[first]
+        ids = self._tokenize(byte_strings(data, cuts).take(new).cast(pa.string()).to_pylist())
         # Each token stands for known bytes, so the ends of the words can be found among the ids.
-        ends = np.searchsorted(offsets(self._token_bytes[ids]), flat_bytes(new)[1])
-        kept = self._bounds[known]
-        self._ids = np.concatenate([self._ids[:kept], ids])
-        self._bounds = np.concatenate([self._bounds[:known], kept + ends])
-        return numbered.indices.to_numpy()[known:]
+        ends = self._used + np.searchsorted(offsets(self._token_bytes[ids]), offsets(lengths[new]))
+        self._ids[self._used : ends[-1]], self._used = ids, ends[-1]
+        learnt = np.rec.fromarrays([distinct, ends[:-1], np.diff(ends)], self._memo.dtype)
+        self._memo[distinct % MEMO_WORDS], entries[missed] = learnt, learnt[number]
+        return entries["start"], entries["count"]
 
     def _tokenize(self, pieces: list[str]) -> np.ndarray:
         """The ids of the pieces, each tokenized by itself, end to end."""
@@ -77,16 +82,19 @@ class Encoder:
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ``bounds`` of the texts, and each space or line break that surely follows no other."""
-    cut = np.zeros(len(data) + 1, bool)
-    previous = data[1:-1]
+    """The ``bounds`` of the texts, each space or line break that surely follows no other, and each
+    of the marks from ``!`` to ``/`` that follows a letter."""
+    previous, current = data[1:-1], data[2:]
     visible = (previous > 0x20) & ((previous < 0x80) | ~_BEFORE_END_OF_SPACE[data[:-2]])
-    cut[2:-1] = visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    letter = (previous | 0x20) - ord("a") < 26
+    cut = np.zeros(len(data) + 1, bool)
+    cut[2:-1] = visible & ((current == ord(" ")) | (current == ord("\n")))
+    cut[2:-1] |= letter & (current >= ord("!")) & (current <= ord("/"))
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -97,7 +105,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(
-            re.fullmatch("[!-~]+", token["content"]) and not token["lstrip"] and not token["rstrip"]
+            re.fullmatch("[0-~]+", token["content"])
+            and not any(map(token.get, ["lstrip", "rstrip", "single_word"]))
             for token in definition.get("added_tokens", [])
         )
     )
