@@ -17,6 +17,7 @@ from courtcast.session import checkpointed, written
 MAX_TASK_ROWS_SETTING = "spark.courtcast.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 2_000_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_PUSHED_VALUES = 1_000
 
 # Rows that a group at the limit is expected to have in the sample that measures groups.
 SAMPLED_ROWS_AT_LIMIT = 400
@@ -133,6 +134,33 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose integer ``keys`` occur in ``wanted``.
+
+    A few values become a filter on the scan, which then skips the partitions and row groups of all
+    others. More are joined.
+    """
+    wanted = wanted.select(*keys).dropna().distinct()
+    values = wanted.limit(MAX_PUSHED_VALUES + 1).collect()
+    if len(values) > MAX_PUSHED_VALUES:
+        return rows.join(wanted, list(keys), "semi")
+    lists = [", ".join(map(str, sorted(set(column)))) for column in zip(*values)]
+    return rows.where(" AND ".join(f"{key} IN ({own})" for key, own in zip(keys, lists)) or "false")
+
+
+def hash_sample(rows: DataFrame, limit: int, by: Sequence[str]) -> DataFrame:
+    """The ``limit`` rows with the least hashes of the columns ``by``, or all if there are no more.
+
+    The sample does not depend on the order or partitioning of the rows.
+    """
+    if (count := rows.count()) <= limit:
+        return rows
+    # Keeps every task from sending in a whole sample of its own.
+    share = min(1.0, (limit + 10 * math.sqrt(limit) + 50) / count)
+    draw = F.xxhash64(*by)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *by).limit(limit)
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
     ordering = ", ".join(f"{column} NULLS LAST" for column in order)
     return f"bigint(row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}))"
