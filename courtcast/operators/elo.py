@@ -26,14 +26,12 @@ from courtcast.operators.ladder import (
 from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
 from courtcast.operators.skew import slice_offsets, split_hot
 
-RATED_COLUMNS = ["league_id", "season", "day_num", "game_id", "w_team_id", "l_team_id", "w_loc"]
-
 _LEAGUE = ["league_id"]
 
 
 def split_hot_leagues(games: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The games of leagues that a task can play through, and those of any others."""
-    return split_hot(games.select(*RATED_COLUMNS), _LEAGUE, SCANNED_ROW_WEIGHT)
+    return split_hot(games, _LEAGUE, SCANNED_ROW_WEIGHT)
 
 
 def elo_ratings(
@@ -44,7 +42,16 @@ def elo_ratings(
     ``opening`` continues from earlier output. For each league it holds the rows of one season,
     which lies before all of that league's ``games``.
     """
-    ordinary, hot = split_hot_leagues(games)
+    return rate_split_leagues(*split_hot_leagues(games), settings, opening)
+
+
+def rate_split_leagues(
+    ordinary: DataFrame,
+    hot: DataFrame | None,
+    settings: EloSettings = ELO,
+    opening: DataFrame | None = None,
+) -> DataFrame:
+    """``elo_ratings`` of the two sides of ``split_hot_leagues``."""
     events = game_events(ordinary, *_LEAGUE)
     if hot is None:
         if opening is not None:
@@ -54,8 +61,8 @@ def elo_ratings(
         hot_leagues = hot.select(*_LEAGUE).distinct()
         events = with_openings(events, opening.join(hot_leagues, _LEAGUE, "anti"), *_LEAGUE)
         opening = opening.join(hot_leagues, _LEAGUE, "semi")
-    settled = settle(hot, settings, opening)
-    return season_ends(events, _LEAGUE, settings).unionByName(settled.ratings)
+    settled = settle(hot, [settings], opening).ratings.drop("trial")
+    return season_ends(events, _LEAGUE, settings).unionByName(settled)
 
 
 def elo_game_odds(games: DataFrame, settings: EloSettings = ELO) -> DataFrame:
@@ -64,7 +71,7 @@ def elo_game_odds(games: DataFrame, settings: EloSettings = ELO) -> DataFrame:
     odds = _game_odds(game_events(ordinary, *_LEAGUE), _LEAGUE, settings)
     if hot is None:
         return odds
-    events = settle(hot, settings).events
+    events = settle(hot, [settings]).events
     hot_odds = (
         _game_odds(events, SLICE, settings)
         .join(slice_offsets(events.where("is_game"), _LEAGUE), SLICE)

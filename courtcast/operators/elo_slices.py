@@ -2,20 +2,32 @@
 
 A season's games are cut into slices that are all played at once, each from a guess of the ratings
 with which its teams enter it. The guesses are then corrected from how the earlier slices ended,
-until every team enters each slice as it left the one before, which is the sequential result. A pass
-settles at least one more slice, so this always ends. Where teams play a few dozen games a season,
-errors fade so quickly that about a dozen passes do, whatever the number of slices.
+until every team enters each slice as it left the one before, which is the sequential result to
+within ``TOLERANCE``. A pass settles at least one more slice, so this always ends. Where teams play
+a few dozen games a season, errors fade so quickly that about a dozen passes do, whatever the number
+of slices. Several settings, numbered by ``trial``, share the slices and the passes.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from courtcast.functions import double, named
 from courtcast.operators.games import both_sides
-from courtcast.operators.ladder import EloSettings, game_events, season_ends, with_openings
-from courtcast.operators.scans import SCANNED_ROW_WEIGHT
+from courtcast.operators.ladder import (
+    EVENT_ORDER,
+    EVENT_VALUES,
+    RATED_COLUMNS,
+    EloSettings,
+    each_season,
+    game_events,
+    with_openings,
+)
+from courtcast.operators.many_ladders import GAMES_AT_A_TIME, ManyLadders
+from courtcast.operators.scans import SCANNED_ROW_WEIGHT, scan_groups
 from courtcast.operators.skew import sliced
 from courtcast.session import written
 
@@ -31,8 +43,8 @@ FADE_PER_POINT = 0.0012
 FADED = 0.05
 CORRECTION_REACH = 64
 
-_TEAM = ["league_id", "team_id"]
-_TEAM_SLICES = "PARTITION BY league_id, team_id ORDER BY slice"
+_TEAM = ["league_id", "team_id", "trial"]
+_TEAM_SLICES = "PARTITION BY league_id, team_id, trial ORDER BY slice"
 
 
 @dataclass(frozen=True)
@@ -44,22 +56,22 @@ class SettledLeagues:
 
 
 def settle(
-    games: DataFrame, settings: EloSettings, opening: DataFrame | None = None
+    games: DataFrame, trials: Sequence[EloSettings], opening: DataFrame | None = None
 ) -> SettledLeagues:
     """Rate leagues with at least one game, season by season, from ``opening`` ratings if given."""
-    games = sliced(games, ["season", "league_id", "day_num", "game_id"], SCANNED_ROW_WEIGHT)
+    order = ["season", "league_id", "day_num", "game_id"]
+    games = sliced(games.select(*RATED_COLUMNS), order, SCANNED_ROW_WEIGHT)
     if opening is None:
         opening = games.selectExpr("league_id", "w_team_id AS team_id", "0D AS elo_rating").limit(0)
-    standing = opening.select(*_TEAM, "elo_rating")
-    shrunk = (
-        f"{double(settings.carry)} * elo_rating + {double((1 - settings.carry) * settings.initial)}"
-    )
+    standing = _for_each(opening, trials).select(*_TEAM, "elo_rating")
+    from_mean = _of_trial((1 - trial.carry) * trial.initial for trial in trials)
+    shrunk = f"{_of_trial(trial.carry for trial in trials)} * elo_rating + {from_mean}"
     endings, entrances = [], []
     for (season,) in sorted(games.select("season").distinct().collect()):
         played = games.where(f"season = {season}")
         leagues = played.select("league_id").distinct()
         start = standing.join(leagues, "league_id", "semi").selectExpr(*_TEAM, f"{shrunk} AS start")
-        visits = _fit_slices(played, start, settings)
+        visits = _fit_slices(played, start, trials)
         last = visits.groupBy(*_TEAM).agg(*named(leaving="max_by(leaving, slice)"))
         ending = written(
             last.join(start, _TEAM, "full").select(
@@ -77,16 +89,19 @@ def settle(
     )
 
 
-def _fit_slices(games: DataFrame, start: DataFrame, settings: EloSettings) -> DataFrame:
+def _fit_slices(games: DataFrame, start: DataFrame, trials: Sequence[EloSettings]) -> DataFrame:
     """Per team and slice of one season, its ``elo_rating`` on entering and on ``leaving``."""
-    kept = f"pow({double(max(0.0, 1 - FADE_PER_POINT * settings.k_factor))}, count(*))"
-    visit = [*SLICE, "season", "team_id"]
+    kept = f"pow({_of_trial(max(0, 1 - FADE_PER_POINT * t.k_factor) for t in trials)}, count)"
+    visit = [*SLICE, "season", "team_id", "trial"]
+    sides = both_sides(games, slice=("slice", "slice"))
     guesses = (
-        both_sides(games, slice=("slice", "slice"))
-        .groupBy(*visit)
-        .agg(*named(kept=f"if({kept} < {FADED}, 0, {kept})"))
+        _for_each(sides.groupBy(*SLICE, "season", "team_id").count(), trials)
         .join(start, _TEAM, "left")
-        .select(*visit, "kept", *named(elo_rating=f"coalesce(start, {double(settings.initial)})"))
+        .selectExpr(
+            *visit,
+            f"if({kept} < {FADED}, 0, {kept}) AS kept",
+            f"coalesce(start, {_of_trial(trial.initial for trial in trials)}) AS elo_rating",
+        )
     )
     events = game_events(games, *SLICE)
     recent = f"{_TEAM_SLICES} ROWS {CORRECTION_REACH} PRECEDING"
@@ -95,7 +110,7 @@ def _fit_slices(games: DataFrame, start: DataFrame, settings: EloSettings) -> Da
         " (earlier, step) -> step.jump + step.passed_on * earlier)"
     )
     while True:
-        endings = season_ends(with_openings(events, guesses, *SLICE), SLICE, settings)
+        endings = play_slices(with_openings(events, guesses, *SLICE), trials)
         visits = written(
             guesses.join(endings.withColumnRenamed("elo_rating", "leaving"), visit).selectExpr(
                 "*",
@@ -106,3 +121,25 @@ def _fit_slices(games: DataFrame, start: DataFrame, settings: EloSettings) -> Da
         if visits.where(f"abs(jump) > {double(TOLERANCE)}").isEmpty():
             return visits
         guesses = visits.selectExpr(*visit, "kept", f"elo_rating + {correction} AS elo_rating")
+
+
+def play_slices(events: DataFrame, trials: Sequence[EloSettings]) -> DataFrame:
+    """One pass: the ratings with which each slice ends, in each trial."""
+
+    def rule(group: Iterator[tuple]) -> Iterator[tuple]:
+        ladders = ManyLadders(trials)
+        for season, games in each_season(ladders, group):
+            for some in batched(games, GAMES_AT_A_TIME):
+                ladders.play(some)
+            yield from ((season, *standing) for standing in ladders.standings())
+
+    output = {"season": "INT", "team_id": "BIGINT", "trial": "INT", "elo_rating": "DOUBLE"}
+    return scan_groups(events, SLICE, EVENT_ORDER, EVENT_VALUES, rule, output)
+
+
+def _for_each(rows: DataFrame, trials: Sequence[EloSettings]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {len(trials) - 1})) AS trial")
+
+
+def _of_trial(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double, values))})[trial]"

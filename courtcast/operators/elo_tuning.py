@@ -1,9 +1,8 @@
 """Comparing Elo settings by how well the ratings before each game foresaw its result."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import astuple
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched, pairwise, product
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,13 +17,11 @@ from courtcast.operators.ladder import (
     EloSettings,
     each_season,
     game_events,
-    winner_chance,
 )
+from courtcast.operators.many_ladders import GAMES_AT_A_TIME, ManyLadders
 from courtcast.operators.scans import scan_groups
 from courtcast.sources.tables import small_table
 
-_GAMES_AT_A_TIME = 10_000
-
 
 def compare_elo_settings(
     games: DataFrame,
@@ -37,14 +34,11 @@ def compare_elo_settings(
     The games are shuffled and read once for all combinations, and tasks return only sums.
     """
     grid = list(product(k_factors, home_bonuses, carry_pcts))
-    trials = {no: EloSettings(k, bonus, pct / 100) for no, (k, bonus, pct) in enumerate(grid)}
+    trials = [EloSettings(k, bonus, pct / 100) for k, bonus, pct in grid]
     ordinary, hot = split_hot_leagues(games)
     parts = [_error_sums(game_events(ordinary, "league_id"), ["league_id"], trials)]
     if hot is not None:
-        parts += [
-            _error_sums(settle(hot, settings).events, SLICE, {no: settings}).drop("slice")
-            for no, settings in trials.items()
-        ]
+        parts.append(_error_sums(settle(hot, trials).events, SLICE, trials).drop("slice"))
     totals = reduce(DataFrame.unionByName, parts).groupBy("trial").agg(
         *named(
             games="sum(games)",
@@ -58,61 +52,18 @@ def compare_elo_settings(
     return combinations.join(totals, "trial", "left").drop("trial").fillna({"games": 0})
 
 
-class _ManyLadders:
-    """One league's ratings under several settings: a row per team and a column per setting."""
-
-    def __init__(self, trials: Iterable[EloSettings]):
-        settings = np.array([astuple(trial) for trial in trials], dtype=float)
-        self._stakes, self._home_bonuses, self._carries, self._initials = settings.T
-        self.restore({})
-
-    def restore(self, ratings: Mapping[int, float]) -> None:
-        self._row_of = {team: row for row, team in enumerate(ratings)}
-        self._ratings = np.outer(list(ratings.values()), np.ones_like(self._initials))
-
-    def shrink(self) -> None:
-        self._ratings = self._carries * self._ratings + (1 - self._carries) * self._initials
-
-    def play(self, games: Sequence[tuple]) -> np.ndarray:
-        """Apply the games and return the winners' chances, a row per game in no special order.
-
-        A game waits only for the earlier games of its two teams. That sorts the games into waves
-        in which no team plays twice, and a whole wave is one array operation.
-        """
-        row_of, wave_of, fixtures = self._row_of, {}, []
-        for _, _, winner, loser, venue in games:
-            wave = 1 + max(wave_of.get(winner, 0), wave_of.get(loser, 0))
-            wave_of[winner] = wave_of[loser] = wave
-            rows = row_of.setdefault(winner, len(row_of)), row_of.setdefault(loser, len(row_of))
-            fixtures.append((wave, *rows, venue))
-        waves, winners, losers, venues = np.array(sorted(fixtures), dtype=np.int64).T
-        newcomers = np.tile(self._initials, (len(row_of) - len(self._ratings), 1))
-        ratings = self._ratings = np.vstack([self._ratings, newcomers])
-        advantages = np.outer(venues, self._home_bonuses)
-        chances = []
-        for start, end in pairwise(np.cumsum(np.bincount(waves)).tolist()):
-            won, lost = winners[start:end], losers[start:end]
-            of_winners, of_losers = ratings.take(won, axis=0), ratings.take(lost, axis=0)
-            chances.append(winner_chance(of_winners, of_losers, advantages[start:end]))
-            gains = self._stakes * (1 - chances[-1])
-            ratings[won], ratings[lost] = of_winners + gains, of_losers - gains
-        return np.vstack(chances)
-
-
-def _error_sums(
-    events: DataFrame, keys: Sequence[str], trials: Mapping[int, EloSettings]
-) -> DataFrame:
+def _error_sums(events: DataFrame, keys: Sequence[str], trials: Sequence[EloSettings]) -> DataFrame:
     def rule(group: Iterator[tuple]) -> Iterator[tuple]:
-        ladders = _ManyLadders(trials.values())
+        ladders = ManyLadders(trials)
         games, log_losses, squared_errors = 0, np.zeros(len(trials)), np.zeros(len(trials))
         for _, season in each_season(ladders, group):
-            for some in batched(season, _GAMES_AT_A_TIME):
+            for some in batched(season, GAMES_AT_A_TIME):
                 chances = ladders.play(some).clip(TRIAL_MARGIN, 1 - TRIAL_MARGIN)
                 games += len(some)
                 log_losses -= np.log(chances).sum(axis=0)
                 squared_errors += np.square(1 - chances).sum(axis=0)
-        for trial, log_loss, squared_error in zip(trials, log_losses, squared_errors):
-            yield trial, games, log_loss, squared_error
+        for trial, sums in enumerate(zip(log_losses, squared_errors)):
+            yield trial, games, *sums
 
     output = {"trial": "INT", "games": "BIGINT", "log_loss": "DOUBLE", "squared_error": "DOUBLE"}
     return scan_groups(events, keys, EVENT_ORDER, EVENT_VALUES, rule, output)

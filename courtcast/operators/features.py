@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions import named
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
-from courtcast.operators.elo import elo_ratings
+from courtcast.operators.elo import rate_split_leagues, split_hot_leagues
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.form import final_form
 from courtcast.operators.games import canonical_matchups
 from courtcast.operators.pairs import requested_pairs
 from courtcast.operators.rankings import ranking_consensus
-from courtcast.operators.records import box_score_averages, season_records, with_efficiency_ratios
-from courtcast.operators.skew import spread
+from courtcast.operators.records import (
+    box_score_averages,
+    records_and_form,
+    season_records,
+    with_efficiency_ratios,
+)
+from courtcast.operators.skew import narrowed, spread
 from courtcast.seasons import SEASONS, Seasons
 
 # A team's features, in the order in which models receive them.
@@ -44,17 +49,20 @@ def team_season_features(
     Each source is reduced to one row per team and season first, so the joins share one key and
     cannot be skewed. With ``fill``, missing numbers become 0; audits look at the table without it.
     """
+    ordinary, hot = split_hot_leagues(games)
     sources = [
         with_efficiency_ratios(box_score_averages(box_scores)),
-        elo_ratings(games),
-        final_form(games),
+        rate_split_leagues(ordinary, hot),
         parse_seeds(field),
     ]
     names = [*RECORD_FEATURES, *BOX_FEATURES, *STANDING_FEATURES]
     if rankings is not None:
         sources.append(ranking_consensus(rankings))
         names += RANKING_FEATURES
-    table = season_records(games, with_away=True)
+    table = records_and_form(ordinary)
+    if hot is not None:
+        records = season_records(hot, with_away=True)
+        table = table.unionByName(records.join(final_form(hot), TEAM_SEASON))
     for source in sources:
         table = table.join(source, TEAM_SEASON, "left")
     table = table.selectExpr(*TEAM_LABELS, *names)
@@ -104,7 +112,8 @@ def training_features(
 
 def scoring_features(pair_list: DataFrame, team_features: DataFrame) -> DataFrame:
     """One row of model inputs per well-formed id of a pair list. Unknown teams get zeros."""
-    return with_pair_features(requested_pairs(pair_list), team_features)
+    pairs = requested_pairs(pair_list)
+    return with_pair_features(pairs, narrowed(team_features, pairs, ["season"]))
 
 
 def input_columns(pairs: DataFrame, prefix: str | tuple[str, ...] = INPUT_PREFIXES) -> list[str]:

@@ -14,6 +14,9 @@ FORM_GAMES = 10
 
 _TEAM = ", ".join(TEAM_SEASON)
 
+# 1 for a team's last game of a season, 2 for the one before, and so on.
+GAME_AGE = f"row_number() OVER (PARTITION BY {_TEAM} ORDER BY day_num DESC, game_id DESC)"
+
 
 def team_results(games: DataFrame) -> DataFrame:
     """One narrow row per team and game: when it was played and whether the team won."""
@@ -25,8 +28,7 @@ def latest_results(results: DataFrame, span: int = FORM_GAMES) -> DataFrame:
 
     Spark applies the limit in each task before the shuffle, so a hot team sends few rows.
     """
-    age = f"row_number() OVER (PARTITION BY {_TEAM} ORDER BY day_num DESC, game_id DESC)"
-    return results.selectExpr("*", f"{age} AS age").where(f"age <= {span}").drop("age")
+    return results.selectExpr("*", f"{GAME_AGE} AS age").where(f"age <= {span}").drop("age")
 
 
 def final_form(games: DataFrame, span: int = FORM_GAMES) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions.probability import ELO_SCALE
 from courtcast.operators.scans import scan_groups
 
+RATED_COLUMNS = ["league_id", "season", "day_num", "game_id", "w_team_id", "l_team_id", "w_loc"]
 EVENT_ORDER = ["season", "is_game", "day_num", "game_id"]
 EVENT_VALUES = ["season", "is_game", "w_team_id", "l_team_id", "amount"]
 
@@ -49,13 +50,16 @@ def game_events(games: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_openings(events: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
-    """Add events that set each team's ``elo_rating``, as it stood in the given ``season``."""
+    """Add events that set each team's ``elo_rating``, as it stood in the given ``season``.
+
+    Such an event has no loser. In its place stands the rating's ``trial``, if it has one.
+    """
     openings = ratings.selectExpr(
         *keys,
         "season",
         "false AS is_game",
         "team_id AS w_team_id",
-        "team_id AS l_team_id",
+        f"bigint({'trial' if 'trial' in ratings.columns else 0}) AS l_team_id",
         "elo_rating AS amount",
     )
     return events.unionByName(openings, allowMissingColumns=True)
@@ -73,8 +77,8 @@ class Ladder:
         self.settings = settings
         self.ratings: dict[int, float] = {}
 
-    def restore(self, ratings: dict[int, float]) -> None:
-        self.ratings = ratings
+    def restore(self, openings: Iterable[tuple]) -> None:
+        self.ratings = {event[2]: event[4] for event in openings}
 
     def shrink(self) -> None:
         """Move every rating towards the mean, as happens once between two seasons."""
@@ -99,7 +103,7 @@ def each_season(ladder, events: Iterable[tuple]) -> Iterator[tuple[int, Iterator
     previous = None
     for (season, is_game), run in groupby(events, itemgetter(0, 1)):
         if not is_game:
-            ladder.restore({event[2]: event[4] for event in run})
+            ladder.restore(run)
         else:
             if season != previous:
                 ladder.shrink()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions import named
 from courtcast.operators import TEAM_SEASON
+from courtcast.operators.form import FORM_GAMES, GAME_AGE
 from courtcast.operators.games import both_sides, team_game_log
 from courtcast.sources.schemas import BOX_STATS
 
@@ -54,6 +55,16 @@ def season_records(games: DataFrame, with_away: bool = False) -> DataFrame:
     return team_game_log(games).groupBy(*TEAM_SEASON).agg(*named(**columns))
 
 
+def records_and_form(games: DataFrame, span: int = FORM_GAMES) -> DataFrame:
+    """Both records and the ``final_form`` from one scan and one shuffle.
+
+    A team's season is ordered in one task, so this is for leagues that are known not to be hot.
+    """
+    form = {f"last{span}_win_pct": f"avg(if(age <= {span}, won, NULL))"}
+    aged = team_game_log(games).selectExpr("*", f"{GAME_AGE} AS age")
+    return aged.groupBy(*TEAM_SEASON).agg(*named(**_RECORD, **_AWAY_RECORD, **form))
+
+
 def away_record(games: DataFrame) -> DataFrame:
     """Away games and the share won, for teams that had any. Neutral ground is not away."""
     away_games = team_game_log(games).where("venue = 'A'")

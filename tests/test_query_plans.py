@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from courtcast.operators.predictions import answer_requests
+from courtcast.operators.rankings import ranking_system_accuracy
+from courtcast.operators.skew import narrowed
 from courtcast.queries import brackets, evaluation, features, predictions, teams
+from courtcast.session import written
 
 
 @pytest.fixture
@@ -21,7 +25,7 @@ def plan_of(spark, data_dir, configure):
         (teams.season_records, 1),
         (teams.rolling_form, 1),
         (teams.last_ten_form, 1),
-        (features.team_season_features, 8),
+        (features.team_season_features, 7),
     ],
 )
 def test_shuffles_are_not_repeated(plan_of, query, shuffles):
@@ -54,3 +58,54 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, query):
 def test_scans_read_only_the_seasons_and_columns_needed(plan_of):
     assert plan_of(predictions.predictions_listing).count("EqualTo(season,2026)") == 3
     assert "system_name" not in plan_of(teams.ranking_consensus)
+
+
+def test_records_and_form_share_a_scan_and_scoring_keeps_only_its_seasons(plan_of):
+    assert plan_of(features.team_season_features).count("season_games.parquet") == 2
+    seasons = re.search(r"season#\d+ IN \(([\d,]+)\)", plan_of(features.scoring_features))[1]
+    assert "2026" in seasons and "2021" not in seasons
+
+
+def test_a_few_wanted_keys_prune_the_scan(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS league_id", "int(2020 + id % 3) AS season")
+    rows.write.partitionBy("season").parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    few = narrowed(stored, rows.where("league_id = 4"), rows.columns)
+    assert re.search(r"PartitionFilters: [^\]]*= 2021", final_plan(few)) and few.count() == 1
+    assert narrowed(stored, rows.where("league_id < 2000"), rows.columns).count() == 2000
+    assert narrowed(stored, rows.limit(0), rows.columns).isEmpty()
+
+
+def final_plan(rows) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+@pytest.fixture
+def split_joins(configure):
+    """Counts the joins whose hot partitions were split, with sizes scaled down to the test's."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 64)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return lambda rows: final_plan(rows).count("(skew=true)")
+
+
+def test_all_three_joins_split_the_requests_for_a_popular_pair(spark, split_joins):
+    ids = spark.range(60_000).selectExpr("id", "1L AS league_id", "2026 AS season")
+    requests = ids.selectExpr(
+        "id AS request_id", "league_id", "if(id % 3 = 0, 0, id) team1_id", "team1_id + 1 team2_id"
+    )
+    forecasts = ids.selectExpr("*", "id AS team_a", "id + 1 AS team_b", "0.5D AS pred")
+    named = ids.selectExpr("id AS team_id", "string(id) AS team_name")
+    assert split_joins(answer_requests(*map(written, [requests, forecasts, named]), 2026)) == 3
+
+
+def test_the_ballots_for_a_popular_team_are_split(spark, split_joins):
+    ids = spark.range(60_000).selectExpr("id", "1L AS league_id", "2025 AS season")
+    ballots = ids.selectExpr(
+        "*", "1 ranking_day", "md5(string(id)) system_name", "1 ordinal_rank"
+    ).selectExpr("*", "if(id % 3 = 0, 0, id) AS team_id")
+    games = ids.selectExpr("*", "id AS w_team_id", "id AS l_team_id")
+    assert split_joins(ranking_system_accuracy(written(ballots), written(games))) >= 1
