@@ -1,15 +1,17 @@
 """Keeping stored Elo ratings up to date as results arrive, in any order."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions import named
 from courtcast.operators import LEAGUE_SEASON
-from courtcast.operators.elo import RATED_COLUMNS, elo_ratings
+from courtcast.operators.elo import elo_ratings
 from courtcast.operators.games import both_sides
-from courtcast.operators.ladder import ELO, EloSettings
+from courtcast.operators.ladder import ELO, RATED_COLUMNS, EloSettings
 from courtcast.operators.skew import broadcast_if_small
-from courtcast.sources.namespace import Namespace
+from courtcast.sources.namespace import BY_SEASON, Namespace
 
 RATED_GAMES = "rated_games"
 SEASON_RATINGS = "season_ratings"
@@ -32,26 +34,15 @@ def rate_new_games(
     if logged is None or logged.batch_id < batch_id:
         if logged is not None and not namespace.has_batch(SEASON_RATINGS, logged.batch_id):
             raise RuntimeError(f"batch {logged.batch_id} was stopped; run it again first")
-        # In season order, so that a replay of recent seasons skips the row groups of older ones.
-        rows = games.select(*RATED_COLUMNS).sortWithinPartitions("season")
-        namespace.append(RATED_GAMES, rows, batch_id)
+        namespace.append(RATED_GAMES, games.select(*RATED_COLUMNS), batch_id, BY_SEASON)
     if namespace.has_batch(SEASON_RATINGS, batch_id):
         return
-    replay, opening = namespace.read(RATED_GAMES), None
     if namespace.exists(SEASON_RATINGS):
-        starts = broadcast_if_small(
-            games.groupBy(*named(league="league_id")).agg(*named(since="min(season)"))
-        )
-        (earliest,) = starts.selectExpr("min(since)").first()
-        replay = replay.where(F.col("season") >= earliest).join(
-            starts, F.expr("league_id = league AND season >= since"), "semi"
-        )
-        kept = namespace.read(SEASON_RATINGS).join(
-            starts, F.expr("league_id = league AND season < since"), "semi"
-        )
-        opening = _latest_season(kept)
+        replay, opening = _replay(namespace, games)
+    else:
+        replay, opening = namespace.read(RATED_GAMES), None
     ratings = elo_ratings(replay, settings, opening)
-    namespace.merge(SEASON_RATINGS, ratings, LEAGUE_SEASON, batch_id=batch_id)
+    namespace.merge(SEASON_RATINGS, ratings, LEAGUE_SEASON, None, batch_id, BY_SEASON)
 
 
 def update_current_ratings(namespace: Namespace, games: DataFrame, batch_id: int) -> None:
@@ -62,12 +53,33 @@ def update_current_ratings(namespace: Namespace, games: DataFrame, batch_id: int
     leagues = broadcast_if_small(games.select("league_id").distinct())
     played = both_sides(games).selectExpr(*team, "1L AS games_rated")
     if namespace.exists(CURRENT_RATINGS):
-        earlier = namespace.read(CURRENT_RATINGS).join(leagues, "league_id", "semi")
+        earlier = namespace.read_near(CURRENT_RATINGS, leagues).join(leagues, "league_id", "semi")
         played = played.unionByName(earlier.select(*played.columns))
     totals = played.groupBy(*team).agg(*named(games_rated="sum(games_rated)"))
-    latest = _latest_season(namespace.read(SEASON_RATINGS).join(leagues, "league_id", "semi"))
+    earliest = _earliest_season(games)
+    recent = namespace.read(SEASON_RATINGS, lambda season: season >= earliest)
+    latest = _latest_season(recent.join(leagues, "league_id", "semi"))
     current = latest.join(totals, team).select(*team, "season", "elo_rating", "games_rated")
-    namespace.merge(CURRENT_RATINGS, current, team, batch_id=batch_id)
+    namespace.merge(CURRENT_RATINGS, current, team, None, batch_id, namespace.by_league())
+
+
+def _replay(namespace: Namespace, games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The games that new ``games`` make it necessary to play again, and the ratings before them."""
+    earliest = _earliest_season(games)
+    starts = games.groupBy(*named(league="league_id")).agg(*named(since="min(season)"))
+    starts = broadcast_if_small(starts)
+    replay = namespace.read(RATED_GAMES, lambda season: season >= earliest)
+    replay = replay.join(starts, F.expr("league_id = league AND season >= since"), "semi")
+    before = F.expr("league_id = league AND season < since")
+    ratings = namespace.read(SEASON_RATINGS, lambda season: season >= earliest - 1)
+    if not starts.join(ratings.select(*LEAGUE_SEASON).distinct(), before, "anti").isEmpty():
+        ratings = namespace.read(SEASON_RATINGS)  # Some league is new or has skipped a year.
+    return replay, _latest_season(ratings.join(starts, before, "semi"))
+
+
+def _earliest_season(games: DataFrame) -> float:
+    (season,) = games.selectExpr("min(season)").first()
+    return math.inf if season is None else season
 
 
 def _latest_season(ratings: DataFrame) -> DataFrame:

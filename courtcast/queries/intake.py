@@ -34,11 +34,11 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_checks(ParquetFolder(spark, data_dir))
 
 
-def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_parse(spark: SparkSession, data_dir: str, into: Namespace | None = None) -> DataFrame:
     """Store the feed's good lines as typed games and quarantine the rest; list every line."""
     parsed = checkpointed(parse_feed(read_table(spark, data_dir, "result_feed")))
     store_all(
-        Namespace.scratch(spark),
+        into or Namespace.scratch(spark),
         {FEED_GAMES: lambda: good_lines(parsed), results.QUARANTINE: lambda: bad_lines(parsed)},
     )
     return parsed.select("line_id", "status", *GAME)

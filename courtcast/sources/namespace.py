@@ -1,37 +1,43 @@
 """Named tables in a folder, written so that a job can stop at any moment and start again.
 
-Every write goes to a new numbered folder of its table and ends with a small commit record::
+Spark writes plain files into a new folder of the table, and a small commit record follows::
 
-    <root>/<table>/v000001/part-*.parquet
-    <root>/<table>/v000001/_commit.json
+    <root>/<table>/<write>/part=<value>/part-*.parquet
+    <root>/<table>/_commits/000001.json
 
-A table is what its newest commit record says. A half-written folder has no record and so does not
-count, and a job may read a table while it writes the next version. Nothing is ever deleted here:
-``superseded`` names the folders that a retention job may remove. A table has one writer at a time.
+A table is the folders that its newest record names, one for each partition. A half-written folder
+has no record and so does not count, and a job may read a table while it writes the next version. A
+change rewrites only the partitions that it touches. Nothing is ever deleted here: ``superseded``
+names the folders that a retention job may remove. A table has one writer at a time.
 """
 
 import dataclasses
-import re
-from collections.abc import Callable, Sequence
-from functools import reduce
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from courtcast.functions import quoted
-from courtcast.session import scratch_path
+from courtcast.functions import quoted, text
+from courtcast.session import checkpointed, scratch_path
 from courtcast.sources.storage import Storage
 
-COMMIT_FILE = "_commit.json"
+# How many partitions a new table gets when it is partitioned by a hash or by runs of ids.
+BUCKETS_SETTING = "spark.courtcast.tableBuckets"
+DEFAULT_BUCKETS = 32
+IDS_PER_RUN = 2**16
 
-# A table with this many patches has them folded into the next one, which keeps reads cheap.
-MAX_PATCHES = 8
+BY_SEASON = "season"
+
+_COMMITS = "_commits"
+_PARTITION = "part"
+_WHOLE = "0"
 
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
-    """A table: the rows of the ``base`` versions, overridden by ``patches`` with the same ``key``.
+    """A table: the folder for each value of the integer SQL expression ``partition_by``.
 
     ``batch_id`` is the last piece of input that the table has taken in. It is committed together
     with the rows, so that a restarted job can tell which input it must not apply again.
@@ -39,10 +45,9 @@ class Commit:
 
     version: int
     schema: dict
-    base: Sequence[int]
-    patches: Sequence[int] = ()
-    key: Sequence[str] = ()
-    batch_id: int | None = None
+    partition_by: str | None
+    folders: Mapping[str, str]
+    batch_id: int | None
 
 
 class Namespace:
@@ -64,8 +69,16 @@ class Namespace:
         """A place in the namespace, for tables as well as for models and exports."""
         return "/".join([self.root, *parts])
 
+    def by_league(self) -> str:
+        """A partitioning that keeps each league together."""
+        return self._bucket("xxhash64(league_id)")
+
+    def by_id_run(self, column: str) -> str:
+        """A partitioning that keeps neighbouring ids together, since recent rows change most."""
+        return self._bucket(f"{column} DIV {IDS_PER_RUN}")
+
     def exists(self, name: str) -> bool:
-        return self.last_commit(name) is not None
+        return self.storage.exists(self._record(name, 1))
 
     def tables(self) -> list[str]:
         """Names of the finished tables."""
@@ -76,13 +89,35 @@ class Namespace:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(quoted(name))
 
+    def register_table(self, name: str, database: str) -> None:
+        """Enter the table, as it is now, in Spark's catalog, in place of any earlier entry.
+
+        The entry points at the stored files. Only a table in several folders is copied into one.
+        """
+        stored = name
+        if self._require(name).partition_by:
+            stored = f"{name}_snapshot"
+            self.build(stored, lambda: self.read(name), made_from=name)
+        commit = self._require(stored)
+        home = self.storage.qualified(self.path("databases", database))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {text(home)}")
+        entry = f"{quoted(database)}.{quoted(name)}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        folder = self.storage.qualified(self.path(stored, commit.folders[_WHOLE]))
+        schema = StructType.fromJson(commit.schema)
+        self.spark.catalog.createTable(entry, folder, self.file_format, schema)
+
     def last_commit(self, name: str) -> Commit | None:
-        """The table's newest finished version, if it has one."""
-        for version in reversed(self._versions(name)):
-            record = f"{self._folder(name, version)}/{COMMIT_FILE}"
-            if self.storage.exists(record):
-                return Commit(**self.storage.read_json(record))
-        return None
+        """The table's newest finished version, if it has one. It is found without a listing."""
+
+        def is_free(version: int) -> bool:
+            return not self.storage.exists(self._record(name, version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        return Commit(**self.storage.read_json(self._record(name, version))) if version else None
 
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether this is the batch that the table took in last. Only that one may come again."""
@@ -93,23 +128,32 @@ class Namespace:
             raise ValueError(f"table {name!r} is at batch {commit.batch_id}, past {batch_id}")
         return batch_id == commit.batch_id
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        commit = self.last_commit(name)
-        if commit is None:
-            raise LookupError(f"no table {name!r} in {self.root}")
-        rows = self._scan(name, commit.base, StructType.fromJson(commit.schema))
-        if not commit.patches:
-            return rows
-        changes = _newest(self._patches(name, commit), commit.key)
-        untouched = rows.join(changes.select(*commit.key).distinct(), list(commit.key), "anti")
-        changed = changes.where("NOT _removed").drop("_removed")
-        return untouched.unionByName(changed).select(*map(quoted, rows.columns))
-
-    def replace(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table, whatever rows and schema it had."""
-        version = self._write(name, rows)
-        self._commit(name, Commit(version, rows.schema.jsonValue(), [version], batch_id=batch_id))
+    def read(self, name: str, partitions: Callable[[int], bool] = lambda _: True) -> DataFrame:
+        """The table, or some of its ``partitions``. Later writes do not change the frame."""
+        commit = self._require(name)
+        folders = [self.path(name, f) for no, f in commit.folders.items() if partitions(int(no))]
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load(folders, self.file_format, schema)
+
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The partitions of the table in which rows with these ``keys`` would lie."""
+        touched = _partitions_of(keys, self._require(name).partition_by)
+        return self.read(name, touched.__contains__)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        partition_by: str | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table, whatever rows, schema and partitioning it had."""
+        version = commit.version + 1 if (commit := self.last_commit(name)) else 1
+        folders = self._write(name, rows, partition_by)
+        schema = rows.schema.jsonValue()
+        self._commit(name, Commit(version, schema, partition_by, folders, batch_id))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
@@ -135,16 +179,15 @@ class Namespace:
         self.replace(name, make(), input_version)
         return True
 
-    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to a log, creating it if need be."""
-        commit = self.last_commit(name)
-        if commit is None:
-            return self.replace(name, rows, batch_id)
-        if commit.patches:
-            raise ValueError(f"table {name!r} is updated by {commit.key}; merge into it instead")
-        _require_same_columns(name, commit, rows)
-        version = self._write(name, rows)
-        self._follow(name, commit, batch_id, version=version, base=[*commit.base, version])
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        partition_by: str | None = None,
+    ) -> None:
+        """Add ``rows`` to a log: a ``merge`` that replaces nothing."""
+        self.merge(name, rows, [], batch_id=batch_id, partition_by=partition_by)
 
     def merge(
         self,
@@ -153,77 +196,74 @@ class Namespace:
         key: Sequence[str],
         cleared: DataFrame | None = None,
         batch_id: int | None = None,
+        partition_by: str | None = None,
     ) -> None:
         """Put ``rows`` in the place of all stored rows with the same non-null ``key``.
 
         The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only the
-        change is written, so the cost follows its size and not that of the table.
+        partitions of these keys are read and written. ``partition_by`` must follow from the key,
+        and applies to a table that is not yet partitioned.
         """
         commit = self.last_commit(name)
         if commit is None:
-            return self.replace(name, rows, batch_id)
-        if commit.patches and list(commit.key) != list(key):
-            raise ValueError(f"table {name!r} is updated by {commit.key}, not by {key}")
+            return self.replace(name, rows, batch_id, partition_by)
         _require_same_columns(name, commit, rows)
-        patch = rows.selectExpr("*", "false AS _removed")
+        batch_id = commit.batch_id if batch_id is None else batch_id
+        changed = rows = checkpointed(rows)
         if cleared is not None:
-            removals = cleared.selectExpr(*key, "true AS _removed")
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        earlier = commit.patches
-        if len(earlier) >= MAX_PATCHES:
-            patch, earlier = _newest([*self._patches(name, commit), patch], key), []
-        version = self._write(name, patch)
-        self._follow(name, commit, batch_id, version=version, patches=[*earlier, version], key=key)
-
-    def compact(self, name: str) -> None:
-        """Rewrite the table as one folder of plain files, which any tool can read."""
-        self.replace(name, self.read(name), self.last_commit(name).batch_id)
+            changed = rows.select(*key).unionByName(cleared.select(*key))
+        touched = _partitions_of(changed.select(*key or "*"), commit.partition_by)
+        stored = self.read(name, touched.__contains__)
+        kept = stored.join(changed.select(*key).distinct(), list(key), "anti") if key else stored
+        rows = kept.unionByName(rows).select(*map(quoted, stored.columns))
+        if commit.partition_by is None:
+            return self.replace(name, rows, batch_id, partition_by)
+        folders = {no: folder for no, folder in commit.folders.items() if int(no) not in touched}
+        folders |= self._write(name, rows, commit.partition_by)
+        changes = dict(version=commit.version + 1, folders=folders, batch_id=batch_id)
+        self._commit(name, dataclasses.replace(commit, **changes))
 
     def superseded(self, name: str) -> list[str]:
-        """Older folders of the table that its current version does not use."""
-        commit = self.last_commit(name)
-        if commit is None:
-            return []
-        unused = set(self._versions(name)) - {*commit.base, *commit.patches}
-        return [self._folder(name, old) for old in sorted(unused) if old < commit.version]
-
-    def _folder(self, name: str, version: int) -> str:
-        return self.path(name, f"v{version:06d}")
-
-    def _versions(self, name: str) -> list[int]:
-        folders = self.storage.names(self.path(name))
-        return sorted(int(folder[1:]) for folder in folders if re.fullmatch(r"v[0-9]+", folder))
-
-    def _scan(self, name: str, versions: Sequence[int], schema: StructType) -> DataFrame:
-        folders = [self._folder(name, version) for version in versions]
-        return self.spark.read.load(folders, self.file_format, schema)
-
-    def _patches(self, name: str, commit: Commit) -> list[DataFrame]:
-        schema = StructType.fromJson(commit.schema).add("_removed", BooleanType())
-        return [self._scan(name, [version], schema) for version in commit.patches]
+        """Folders of earlier versions of the table that its current version does not use."""
+        commit = self._require(name)
+        records = (self._record(name, version) for version in range(1, commit.version))
+        earlier = map(self.storage.read_json, records)
+        unused = {folder for record in earlier for folder in record["folders"].values()}
+        return [self.path(name, folder) for folder in sorted(unused - {*commit.folders.values()})]
+
+    def _bucket(self, value: str) -> str:
+        return f"pmod({value}, {int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))})"
+
+    def _require(self, name: str) -> Commit:
+        if (commit := self.last_commit(name)) is None:
+            raise LookupError(f"no table {name!r} in {self.root}")
+        return commit
+
+    def _record(self, name: str, version: int) -> str:
+        return self.path(name, _COMMITS, f"{version:06d}.json")
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> dict[str, str]:
+        """Write to a new folder, and return the folder of each partition."""
+        folder = uuid.uuid4().hex
+        path = self.path(name, folder)
+        if partition_by is None:
+            rows.write.save(path, self.file_format)
+            return {_WHOLE: folder}
+        # Rebalancing gathers a small partition into one file, and splits a large one over tasks.
+        placed = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}")
+        placed.hint("rebalance", _PARTITION).write.save(path, self.file_format, None, _PARTITION)
+        parts = (part for part in self.storage.names(path) if part.startswith(f"{_PARTITION}="))
+        return {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
 
-    def _write(self, name: str, rows: DataFrame) -> int:
-        version = max(self._versions(name), default=0) + 1
-        rows.write.save(self._folder(name, version), self.file_format)
-        return version
+    def _commit(self, name: str, commit: Commit) -> None:
+        self.storage.write_json(self._record(name, commit.version), dataclasses.asdict(commit))
 
-    def _follow(self, name: str, commit: Commit, batch_id: int | None, **changes) -> None:
-        batch_id = commit.batch_id if batch_id is None else batch_id
-        self._commit(name, dataclasses.replace(commit, batch_id=batch_id, **changes))
 
-    def _commit(self, name: str, commit: Commit) -> None:
-        record = f"{self._folder(name, commit.version)}/{COMMIT_FILE}"
-        self.storage.write_json(record, dataclasses.asdict(commit))
-
-
-def _newest(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its rows in the last patch that mentions it."""
-    if len(patches) == 1:
-        return patches[0]
-    numbered = (patch.selectExpr("*", f"{no} AS _patch") for no, patch in enumerate(patches))
-    changes = reduce(DataFrame.unionByName, numbered)
-    last = changes.groupBy(*key).agg(F.expr("max(_patch) AS _patch"))
-    return changes.join(last, [*key, "_patch"], "semi").drop("_patch")
+def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[int]:
+    """At most one number for each season or bucket."""
+    if partition_by is None:
+        return {int(_WHOLE)}
+    return set(rows.selectExpr(f"collect_set({partition_by})").first()[0])
 
 
 def _require_same_columns(name: str, commit: Commit, rows: DataFrame) -> None:

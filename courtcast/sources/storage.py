@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +22,19 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """Names of the files and folders directly in ``folder``; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries(folder)]
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
-    def file_sizes(self, path: str) -> dict[str, int]:
-        """Bytes by name, for the files directly in a folder or for a single file."""
-        files = (entry for entry in self._entries(path) if entry.isFile())
-        return {entry.getPath().getName(): entry.getLen() for entry in files}
+    def qualified(self, path: str) -> str:
+        """The path with its file system, and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def copy_in(self, source: str, path: str) -> None:
+        """Give the file ``path`` the content of ``source``, which may lie on any file system."""
+        origin = self._path(source)
+        reading = origin.getFileSystem(self._files.getConf()).open(origin)
+        with closing(reading), closing(self._files.create(self._path(path), True)) as writing:
+            reading.transferTo(writing)
 
     def read_json(self, path: str) -> dict:
         stream = self._files.open(self._path(path))
@@ -45,6 +53,3 @@ class Storage:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
-
-    def _entries(self, path: str) -> list:
-        return list(self._files.listStatus(self._path(path))) if self.exists(path) else []

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtcast.operators import PAIR
+from courtcast.operators import LEAGUE_SEASON, PAIR
 from courtcast.operators.games import canonical_matchups
 from courtcast.operators.metrics import combine_forecast_metrics, forecast_metrics, scored_games
 from courtcast.operators.predictions import answer_requests, with_ordered_pair
-from courtcast.operators.skew import broadcast_if_small
+from courtcast.operators.skew import broadcast_if_small, narrowed
 from courtcast.seasons import SEASONS
 from courtcast.session import checkpointed
 from courtcast.sources.namespace import Namespace
@@ -34,7 +34,7 @@ def maintain_answers(
         asked = with_ordered_pair(new_requests, season)
         needed = _forecasts_for(asked, forecasts)
         answers = answer_requests(new_requests, needed, teams, season)
-        namespace.append(ANSWERS, answers, batch_id)
+        namespace.append(ANSWERS, answers, batch_id, namespace.by_id_run("request_id"))
 
     return each_batch(requests.dropDuplicates(["request_id"]), namespace, ANSWERS, answer)
 
@@ -58,5 +58,6 @@ def maintain_forecast_metrics(
 
 
 def _forecasts_for(pairs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The forecasts that a batch needs. For a small batch they are scanned but not shuffled."""
-    return forecasts.join(broadcast_if_small(pairs.select(*PAIR).distinct()), PAIR, "semi")
+    """The forecasts that a batch needs. A small one reads only its own leagues and seasons."""
+    near = narrowed(forecasts, pairs, LEAGUE_SEASON)
+    return near.join(broadcast_if_small(pairs.select(*PAIR).distinct()), PAIR, "semi")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtcast.sources.namespace import Namespace
+from courtcast.sources.namespace import BY_SEASON, Namespace
 from courtcast.sources.schemas import SCHEMAS, ddl
 
 
@@ -40,13 +40,13 @@ def each_batch(
 def keep_aggregate(
     aggregate: DataFrame, namespace: Namespace, name: str, key: Sequence[str]
 ) -> DataStreamWriter:
-    """Mirror a streaming aggregate in a table, writing only the groups that a batch changed.
+    """Mirror a streaming aggregate in a table, writing only the seasons that a batch changed.
 
     The rows are totals and not increments, so merging a batch again does no harm.
     """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        namespace.merge(name, changed, key, batch_id=batch_id)
+        namespace.merge(name, changed, key, batch_id=batch_id, partition_by=BY_SEASON)
 
     return each_batch(aggregate, namespace, name, merge).outputMode("update")
 

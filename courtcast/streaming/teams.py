@@ -10,7 +10,7 @@ from courtcast.operators.ladder import ELO, EloSettings
 from courtcast.operators.rankings import ranking_consensus
 from courtcast.operators.records import season_records
 from courtcast.plans.ratings import CURRENT_RATINGS, rate_new_games, update_current_ratings
-from courtcast.sources.namespace import Namespace
+from courtcast.sources.namespace import BY_SEASON, Namespace
 from courtcast.streaming.runtime import each_batch, keep_aggregate
 
 RECORDS = "season_records"
@@ -43,7 +43,7 @@ def maintain_form(
         results = team_results(batch)
         if namespace.exists(FORM):
             playing = results.select(*TEAM_SEASON).distinct()
-            stored = namespace.read(FORM).join(playing, TEAM_SEASON, "semi")
+            stored = namespace.read_near(FORM, batch).join(playing, TEAM_SEASON, "semi")
             results = results.unionByName(stored.selectExpr(*TEAM_SEASON, "inline(recent)"))
         summary = {
             "recent_games": "count(*)",
@@ -52,7 +52,7 @@ def maintain_form(
             "recent": "collect_list(struct(day_num, game_id, won))",
         }
         form = latest_results(results, span).groupBy(*TEAM_SEASON).agg(*named(**summary))
-        namespace.merge(FORM, form, TEAM_SEASON, batch_id=batch_id)
+        namespace.merge(FORM, form, TEAM_SEASON, batch_id=batch_id, partition_by=BY_SEASON)
 
     return each_batch(games, namespace, FORM, update)
 

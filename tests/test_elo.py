@@ -39,10 +39,15 @@ def test_partitions_and_batch_size_do_not_matter(table, configure):
     assert_rows(elo_game_odds(games, settings), odds)
 
 
-def test_a_hot_league_is_rated_exactly_in_slices(table, hot_above, monkeypatch):
-    passes = []
-    play = elo_slices.season_ends
-    monkeypatch.setattr(elo_slices, "season_ends", lambda *args: passes.append(1) or play(*args))
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of settings in each pass over the slices of hot leagues."""
+    sizes, play = [], elo_slices.play_slices
+    monkeypatch.setattr(elo_slices, "play_slices", lambda *a: sizes.append(len(a[1])) or play(*a))
+    return sizes
+
+
+def test_a_hot_league_is_rated_in_slices(table, hot_above, passes):
     hot_above(150, SCANNED_ROW_WEIGHT)
     games = GAMES + [game(1, 0, 1, season=2020, day=6)] * 90
     assert_rows(elo_game_odds(table("season_games", games)), play_elo(games)[1])
@@ -60,13 +65,12 @@ def test_a_hot_league_continues_from_opening_ratings(spark, table, hot_above):
     assert_rows(ratings, [row for row in endings if row[1] == 2024])
 
 
-@pytest.mark.parametrize(
-    ("grid", "task_rows"), [((), 10**9), (((16, 48), (100,), (75,)), 300)], ids=["plain", "hot"]
-)
-def test_tuning_grades_each_setting_as_if_played_alone(table, hot_above, grid, task_rows):
+@pytest.mark.parametrize("task_rows", [10**9, 300], ids=["plain", "hot"])
+def test_tuning_grades_each_setting_as_if_played_alone(table, hot_above, passes, task_rows):
     hot_above(task_rows, SCANNED_ROW_WEIGHT)
-    rows = compare_elo_settings(table("season_games", GAMES), *grid).collect()
-    assert len({row[:3] for row in rows}) == len(rows) == (2 if grid else 18)
+    rows = compare_elo_settings(table("season_games", GAMES)).collect()
+    assert len({row[:3] for row in rows}) == len(rows) == 18
+    assert passes == [18] * len(passes) and (task_rows == 300) <= len(passes) <= 6
     for row in rows:
         _, odds = play_elo(GAMES, row.k_factor, row.home_bonus, row.carry_pct / 100)
         chances = np.array([played[-2] for played in odds])
@@ -78,9 +82,10 @@ def test_tuning_grades_each_setting_as_if_played_alone(table, hot_above, grid, t
 def test_late_games_replay_only_their_own_and_later_seasons(spark, table, namespace):
     late = [game(1, 3, 77, season=2024, day=0), game(2, 1, 2, season=2021, league=2)]
     rate_new_games(namespace, table("season_games", GAMES), batch_id=1)
+    first_files = set(namespace.read(SEASON_RATINGS).inputFiles())
     rate_new_games(namespace, table("season_games", late), batch_id=2)
     assert_rows(namespace.read(SEASON_RATINGS), play_elo(GAMES + late)[0])
-    written = spark.read.parquet(namespace.path(SEASON_RATINGS, "v000002"))
+    written = spark.read.parquet(*set(namespace.read(SEASON_RATINGS).inputFiles()) - first_files)
     assert_rows(written.select("league_id", "season").distinct(), [(1, 2024), (2, 2021), (2, 2024)])
 
 

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 import pytest
 
 from courtcast.session import in_parallel, shared_folder
-from courtcast.sources import namespace as namespace_module
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.tables import small_table
 from tests.compare import assert_rows
@@ -59,20 +58,20 @@ def test_build_notices_that_its_input_has_changed(namespace, rows):
     assert_rows(namespace.read("copy"), [("new", 1)])
 
 
-def test_merges_replace_and_clear_whole_keys(spark, namespace, rows, monkeypatch):
-    monkeypatch.setattr(namespace_module, "MAX_PATCHES", 2)
-    namespace.merge("t", rows(("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 4)), ["key"])
+@pytest.mark.parametrize("partition_by", [None, "key DIV 2"])
+def test_merges_replace_and_clear_whole_keys(namespace, rows, partition_by):
+    first = rows(("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 4))
+    namespace.merge("t", first, ["key"], partition_by=partition_by)
     namespace.merge("t", rows(("f", 1), ("g", 5)), ["key"], cleared=rows(("", 1), ("", 2), ("", 3)))
+    assert_rows(namespace.read("t"), [("f", 1), ("e", 4), ("g", 5)])
     namespace.merge("t", rows(("h", 2), ("h", 2)), ["key"], cleared=rows(("", 5)))
     assert_rows(namespace.read("t"), [("f", 1), ("h", 2), ("h", 2), ("e", 4)])
     namespace.merge("t", rows((None, 1)), ["key"], batch_id=7)
-    expected = [(None, 1), ("h", 2), ("h", 2), ("e", 4)]
-    assert len(namespace.last_commit("t").patches) == 1
-    assert_rows(namespace.read("t"), expected)
-    assert [Path(folder).name for folder in namespace.superseded("t")] == ["v000002", "v000003"]
-    namespace.compact("t")
-    assert_rows(spark.read.parquet(namespace.path("t", "v000005")), expected)
+    assert_rows(namespace.read("t"), [(None, 1), ("h", 2), ("h", 2), ("e", 4)])
     assert namespace.has_batch("t", 7) and not namespace.has_batch("t", 8)
+    in_use = {Path(uri.removeprefix("file://")).parent for uri in namespace.read("t").inputFiles()}
+    stored = {file.parent for file in Path(namespace.path("t")).rglob("*.parquet")}
+    assert set(map(Path, namespace.superseded("t"))) == stored - in_use
 
 
 def test_changes_must_fit_the_table(namespace, rows):
@@ -81,11 +80,27 @@ def test_changes_must_fit_the_table(namespace, rows):
     assert_rows(namespace.read("t"), [("a", 1)] * 2)
     with pytest.raises(ValueError, match="has columns"):
         namespace.append("t", rows().drop("value"))
-    namespace.merge("t", rows(), ["key"])
-    with pytest.raises(ValueError, match="is updated by"):
-        namespace.merge("t", rows(), ["value"])
-    with pytest.raises(ValueError, match="is updated by"):
-        namespace.append("t", rows())
+    with pytest.raises(ValueError, match="has columns"):
+        namespace.merge("t", rows().drop("value"), ["key"])
+
+
+def test_files_to_read_do_not_grow_with_the_batches(namespace, rows):
+    for batch_id in range(30):
+        namespace.append("log", rows(("row", batch_id % 2)), batch_id, partition_by="key")
+        assert len(namespace.read("log").inputFiles()) <= 2
+    assert namespace.last_commit("log").version == 30
+    assert_rows(namespace.read_near("log", rows(("", 1))), [("row", 1)] * 15)
+    assert namespace.read_near("log", rows(("", 5))).isEmpty()
+
+
+def test_registering_again_replaces_the_catalog_table_and_keeps_the_files(spark, namespace, rows):
+    first = namespace.store("t", rows(("a", 1)))
+    namespace.register_table("t", "registered")
+    assert_rows(spark.newSession().table("registered.t"), [("a", 1)])
+    namespace.replace("t", rows(("b", 1), ("c", 2)).drop("value"), partition_by="key")
+    namespace.register_table("t", "registered")
+    assert_rows(spark.newSession().table("registered.t"), [(1,), (2,)])
+    assert_rows(first, [("a", 1)])
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
