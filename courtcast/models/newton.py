@@ -89,16 +89,21 @@ class Newton:
         self._best_point, self._best_objective = point, objective
         pull = hessian @ point - gradient
         if is_l2:
-            self.point = np.linalg.solve(hessian + np.diag(self._penalised), pull)
+            self.point, settled = np.linalg.solve(hessian + np.diag(self._penalised), pull), True
         else:
-            self.point = self._sparse_minimum(hessian, pull, gradient)
-        move = self.point - point
-        self.done |= move @ hessian @ move <= TOLERANCE * self.settings.c_value * self.rows
+            self.point, settled = self._sparse_minimum(hessian, pull, gradient)
+        if self.done and not settled:
+            raise ArithmeticError(f"the L1 fit did not settle in {self._steps} iterations")
+        move, least = self.point - point, TOLERANCE * self.settings.c_value * self.rows
+        self.done |= settled and move @ hessian @ move <= least
 
     def _sparse_minimum(
         self, hessian: np.ndarray, pull: np.ndarray, gradient: np.ndarray
-    ) -> np.ndarray:
-        """Minimise the quadratic plus the L1 penalty by ADMM (Boyd et al., 2011)."""
+    ) -> tuple[np.ndarray, bool]:
+        """Minimise the quadratic plus the L1 penalty by ADMM (Boyd et al., 2011).
+
+        Also says whether that settled. If not, the next step goes on from where it got to.
+        """
         coupling = np.sqrt(1 + hessian.diagonal().mean())
         inverse = np.linalg.inv(hessian + coupling * np.diag(self._penalised))
         threshold = self._penalised / coupling
@@ -111,4 +116,4 @@ class Newton:
             sparse = shifted - slack
             if settled:
                 break
-        return sparse
+        return sparse, settled

@@ -30,6 +30,9 @@ def score(
     Inputs are matched to the signature by name, so their order and further columns do not matter.
     """
     scored = model.with_chance(align(rows, model.signature, keep))
+    # As a generated column, the chance is computed once, and no filter on it is pushed into the
+    # model's long formula, from which the optimizer would derive constraints without end.
+    scored = scored.selectExpr(*keep, "explode(array(chance)) AS chance")
     return scored.selectExpr(*keep, f"{clipped('chance', margin)} AS {name}")
 
 

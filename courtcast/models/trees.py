@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtcast.models import LABEL, RANDOM_SEED, OneSidedLabelsError, training_tasks
 from courtcast.models.signature import Signature, align, input_array, signature_of
+from courtcast.operators.skew import hash_sample
 from courtcast.session import checkpointed
 
 # The deepest tree that MLlib can grow.
@@ -23,6 +24,13 @@ MAX_DEPTH = 30
 # A row adds p(1 - p) to the weight of a boosted tree's child, and so at most a quarter.
 ROWS_PER_CHILD_WEIGHT = 4
 
+# MLlib moves the log odds by 8 times its step size times a leaf's mean error. A Newton step at even
+# odds moves them by 4 times the rate times that error.
+STEP_SIZE_PER_RATE = 0.5
+
+# Trees learn from at most this many games, which also bounds the size of a forest.
+MAX_TRAINING_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -65,7 +73,7 @@ class BoostingSettings:
         return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
-            stepSize=self.rate,
+            stepSize=STEP_SIZE_PER_RATE * self.rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
             minInstancesPerNode=max(1, ROWS_PER_CHILD_WEIGHT * self.min_child_weight),
@@ -100,11 +108,13 @@ class TreeModel:
 class TreeTrainer:
     """Training rows prepared once for any number of fits.
 
+    At most ``max_training_rows`` are used, drawn from all leagues and seasons by a hash of the id.
     MLlib samples rows by their position. They are therefore laid out by ``game_id`` and stored, so
     that a seed gives the same trees whatever order they came in and whichever tasks are retried.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS):
+        rows = hash_sample(rows, max_training_rows, ["game_id"])
         games, wins = rows.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
         if not 0 < wins < games:
             raise OneSidedLabelsError

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.models import OneSidedLabelsError, logistic
+from courtcast.models import OneSidedLabelsError, logistic, newton
 from courtcast.models.backtest import walk_forward_backtest
 from courtcast.models.leagues import TRAINING_ROW_WEIGHT, compare_league_models, fit_league_models
 from courtcast.models.logistic import fit_logistic, fit_logistic_models
@@ -14,6 +14,7 @@ from courtcast.models.trees import BoostingSettings, ForestSettings, TreeTrainer
 from courtcast.models.trials import GRID, LOGISTIC_GRID, feature_importance, run_trials
 from courtcast.operators.baselines import with_seed_baseline
 from courtcast.operators.features import input_columns
+from courtcast.operators.skew import hash_sample
 from courtcast.seasons import SEASONS
 from courtcast.session import in_parallel
 from courtcast.sources.tables import read_table
@@ -106,6 +107,25 @@ def test_separable_rows_with_constant_and_repeated_inputs_converge(penalty):
     np.testing.assert_allclose(-1e4 * gradient, [*penalty_slope, 0, 0], atol=1e-4)
 
 
+def test_an_unsettled_l1_solve_is_never_reported_as_finished(monkeypatch):
+    monkeypatch.setattr(newton, "_SPLIT_TOLERANCE", 0)
+    monkeypatch.setattr(newton, "_SPLIT_STEPS", 50)
+    inputs, labels = np.arange(6.0)[:, None], np.array([0.0, 0, 1, 0, 1, 1])
+    fit = Newton(LogisticSettings(1, "l1", max_iterations=40), moments(inputs, labels))
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        while not fit.done:
+            fit.step(fit.derivatives(inputs, labels))
+
+
+def test_trees_learn_from_one_sample_in_any_layout_and_score_every_row(model_rows, training):
+    least = training.orderBy(F.xxhash64("game_id")).limit(300)
+    assert_same_frame(hash_sample(training.repartition(7), 300, ["game_id"]), least)
+    settings = ForestSettings(5, 3)
+    sampled = score(TreeTrainer(training.repartition(7), 300).fit(settings), model_rows)
+    assert_same_frame(sampled, score(TreeTrainer(least).fit(settings), model_rows))
+    assert sampled.count() == model_rows.count()
+
+
 @pytest.mark.parametrize("rows", ["team1_won = 1", "false"])
 @pytest.mark.parametrize("fit", [fit_logistic, TreeTrainer])
 def test_one_label_is_an_error(training, fit, rows):
@@ -152,13 +172,16 @@ def test_the_standard_grid_is_valid(spark):
 
 def test_walk_forward_fits_only_on_earlier_seasons(model_rows, games, field):
     first = int(games.season.min())
+    seed_chances = with_seed_baseline(model_rows, field).toPandas().set_index("game_id").seed_prob
     expected = []
     for season in (2022, 2025):
         train, test = games[games.season < season], games[games.season == season]
-        loss = log_loss(plain_chances(train, test), test.team1_won)
-        expected.append((season, len(train), len(test), loss))
+        chances, won = plain_chances(train, test), test.team1_won.to_numpy()
+        losses = [log_loss(p, won) for p in (chances, seed_chances[test.game_id].to_numpy())]
+        expected.append((season, len(train), len(test), *losses, np.mean((chances - won) ** 2)))
     result = walk_forward_backtest(model_rows, field, [first, 2020, 2022, 2025])
-    assert_rows(result.select("season", "train_games", "games", "log_loss"), expected)
+    metrics = ["log_loss", "seed_log_loss", "brier_score"]
+    assert_rows(result.select("season", "train_games", "games", *metrics), expected)
 
 
 @pytest.mark.parametrize("task_rows", [10**9, 80], ids=["plain", "hot"])
