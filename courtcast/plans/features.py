@@ -1,7 +1,5 @@
 """Building, storing and auditing the three feature tables."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 
 from courtcast.operators import audits
@@ -12,7 +10,7 @@ from courtcast.operators.features import (
     training_features,
 )
 from courtcast.seasons import SEASONS, Seasons
-from courtcast.session import checkpointed, in_parallel
+from courtcast.session import in_parallel
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.tables import Tables
 
@@ -21,6 +19,9 @@ TRAINING_FEATURES = "training_features"
 SCORING_FEATURES = "scoring_features"
 FEATURE_TABLES = (TEAM_FEATURES, TRAINING_FEATURES, SCORING_FEATURES)
 
+# The team features before their nulls become zeros, which is what the audits look at.
+UNFILLED_FEATURES = "unfilled_team_features"
+
 
 def team_features_from(source: Tables, fill: bool = True) -> DataFrame:
     """``team_season_features`` of the base tables, without rankings if that table is absent."""
@@ -45,7 +46,10 @@ def build_features(
     Base tables come from ``source``, or else from the namespace. Audits go to ``report_`` tables.
     """
     source = source or namespace
-    unfilled = cache(lambda: checkpointed(team_features_from(source, fill=False)))
+
+    def unfilled() -> DataFrame:
+        return namespace.store(UNFILLED_FEATURES, team_features_from(source, fill=False))
+
     built = {TEAM_FEATURES: namespace.build(TEAM_FEATURES, lambda: fill_missing(unfilled()), force)}
     teams = namespace.read(TEAM_FEATURES)
     pair_tables = {
@@ -54,12 +58,14 @@ def build_features(
     }
     for name, make in pair_tables.items():
         built[name] = namespace.build(name, make, force, made_from=TEAM_FEATURES)
-    _store_audits(namespace, source, seasons, unfilled() if built[TEAM_FEATURES] else teams)
+    stored = namespace.exists(UNFILLED_FEATURES)
+    audited = namespace.read(UNFILLED_FEATURES) if stored else unfilled()
+    _store_audits(namespace, source, seasons, audited)
     return {name: "built" if is_new else "reused" for name, is_new in built.items()}
 
 
 def _store_audits(namespace: Namespace, source: Tables, seasons: Seasons, teams: DataFrame) -> None:
-    """Bring the reports up to date. Nulls show only if ``teams`` is from before the zero fill."""
+    """Bring the reports up to date, with ``teams`` from before the zero fill."""
     training = namespace.read(TRAINING_FEATURES)
     logs = {name: source.read(name) for name in ("season_games", "tourney_games")}
     reports = {

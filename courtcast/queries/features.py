@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.functions import named, text
 from courtcast.models.signature import Signature, align
 from courtcast.operators import TEAM_SEASON, audits, features, games
-from courtcast.plans.features import FEATURE_TABLES, build_features, team_features_from
+from courtcast.plans.features import (
+    FEATURE_TABLES,
+    TEAM_FEATURES,
+    TRAINING_FEATURES,
+    build_features,
+    team_features_from,
+)
 from courtcast.seasons import CURRENT_STAGE
 from courtcast.session import checkpointed
 from courtcast.sources.namespace import Namespace
@@ -79,6 +85,17 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, FEATURE_TABLES))
 
 
+def rows_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the team feature table and of the training table in each season."""
+    teams = checkpointed(team_season_features(spark, data_dir).select(*TEAM_SEASON))
+    training = features.training_features(read_table(spark, data_dir, "tourney_games"), teams)
+    counts = (
+        audits.rows_per_season(table).selectExpr(f"{text(name)} AS table_name", "*")
+        for name, table in {TEAM_FEATURES: teams, TRAINING_FEATURES: training}.items()
+    )
+    return reduce(DataFrame.unionByName, counts).orderBy("table_name", "season")
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and label balance of the training, validation and holdout games."""
     return audits.class_balance(canonical_matchups(spark, data_dir))

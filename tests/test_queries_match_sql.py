@@ -28,6 +28,7 @@ SORT_ORDERS = {
     "seeded_teams": "league_id, seed NULLS LAST, team_id",
     "first_round_table": "league_id, team_a_seed[1], seed_a, team_a, team_b",
     "season_coverage": "table_name, season",
+    "rows_per_season": "table_name, season",
     "null_audit_by_season": "season, null_count DESC, column_name",
 }
 
