@@ -7,7 +7,7 @@ pairs of entrants, so whatever is gathered per bracket has a fixed bound, howeve
 The rounds then need no further join or shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,8 @@ from courtcast.functions.seeds import REGIONS, SEEDS_PER_REGION, region_name
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.predictions import with_name
+from courtcast.operators.skew import spread
+from courtcast.session import written
 
 # A region's seeds from the top of the bracket down; neighbours meet in round 1.
 SEED_ORDER = (1, 16, 8, 9, 5, 12, 4, 13, 6, 11, 3, 14, 7, 10, 2, 15)
@@ -28,6 +30,12 @@ ROUND_NAMES = (
 
 LINES = 2 ** len(ROUND_NAMES)
 
+# An entry is someone's own copy of a bracket. A bracket is sent out once for each block of them.
+ENTRY = ["entry_id", *LEAGUE_SEASON]
+ENTRIES_PER_BLOCK = 2_000
+
+_GAME_COLUMNS = ["round_no", "game_no", "team1_id", "team2_id", "team1_win_prob", "winner_id"]
+
 _BRACKET = ", ".join(LEAGUE_SEASON)
 _EVEN = double(EVEN_CHANCE)
 
@@ -53,39 +61,57 @@ def entrants_without_play_ins(field: DataFrame, teams: DataFrame) -> DataFrame:
     return paired.selectExpr(*TEAM_SEASON, "seed", f"{line} AS line")
 
 
+def possible_games(lines: DataFrame) -> DataFrame:
+    """The ordered pairs of entrants of each bracket, which has at most ``LINES`` of them."""
+    a, b = (lines.selectExpr(*LEAGUE_SEASON, f"team_id AS team_{side}") for side in "ab")
+    return a.join(b, LEAGUE_SEASON).where("team_a < team_b")
+
+
 def play_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every game of every bracket when the more likely team always wins.
 
     ``lines`` are the entrants. A pair without a probability is an even game, which ``team1``, the
     upper team, wins. Probabilities are rounded for display only after the winner is picked.
     """
-    # Every line starts as a game without an opponent, so that all rounds are alike.
-    line_up = f"""transform(teams, (team, line) -> struct(
-        -1 AS round_no, line AS game_no, team AS team1, if(false, team, NULL) AS team2,
-        {_EVEN} AS chance))"""
-    pairings = f"""transform(sequence(1, shiftright({LINES}, round_no + 1)), game_no -> struct(
-        game_no AS game_no,
-        {_winner("rounds[round_no][2 * game_no - 2].")} AS team1,
-        {_winner("rounds[round_no][2 * game_no - 1].")} AS team2))"""
-    games = f"""transform({pairings}, pair -> struct(
-        round_no AS round_no, pair.game_no AS game_no, pair.team1 AS team1, pair.team2 AS team2,
-        {_chance("pair.team1", "pair.team2")} AS chance))"""
-    return (
-        _brackets(lines, forecasts)
-        .selectExpr(*LEAGUE_SEASON, f"inline(flatten({_round_by_round(line_up, games)}))")
-        .where("team1 IS NOT NULL AND team2 IS NOT NULL")
-        .selectExpr(
-            *LEAGUE_SEASON,
-            "round_no",
-            "game_no",
-            "team1.team_id AS team1_id",
-            "team2.team_id AS team2_id",
-            # The first rounding undoes the binary error of 1 - pred, which could hide a half.
-            "round(round(chance, 12), 4) AS team1_win_prob",
-            f"{_winner()}.team_id AS winner_id",
-            "team1.seed AS team1_seed",
-            "team2.seed AS team2_seed",
-        )
+    games = _play(_brackets(lines, forecasts), _winner)
+    seeds = named(team1_seed="team1.seed", team2_seed="team2.seed")
+    return games.select(*LEAGUE_SEASON, *_GAME_COLUMNS, *seeds)
+
+
+def play_entries(lines: DataFrame, forecasts: DataFrame, picks: DataFrame) -> DataFrame:
+    """The games of ``play_brackets`` for each entry, around the winners that its picks have fixed.
+
+    A pick backs its ``winner_id`` up to its ``round_no``. A team wins if it alone is backed in a
+    game, and else the forecast decides; ``decided_by`` is ``pick``, ``conflict`` or ``forecast``.
+    A pick with a null, an impossible round or a team outside the bracket backs nobody.
+    """
+
+    def is_backed(game: str, team: str) -> str:
+        return f"coalesce(backed[{game}{team}.team_id] >= {game}round_no, false)"
+
+    def winner(game: str = "") -> str:
+        one, two = is_backed(game, "team1"), is_backed(game, "team2")
+        return f"if({one} = {two}, {_winner(game)}, if({one}, {game}team1, {game}team2))"
+
+    lines = written(lines)
+    backing = (
+        picks.where(f"round_no BETWEEN 0 AND {len(ROUND_NAMES) - 1}")
+        .groupBy(*ENTRY, *named(team_id="winner_id"))
+        .agg(*named(round_no="max(round_no)"))
+        .join(lines, TEAM_SEASON, "semi")
+        .groupBy(*ENTRY)
+        .agg(*named(backed="map_from_entries(collect_list((team_id, round_no)))"))
+    )
+    entries = written(picks.select(*ENTRY).distinct().join(backing, ENTRY, "left"))
+    sizes = named(blocks=f"ceil(count(*) / {ENTRIES_PER_BLOCK})")
+    blocks = written(entries.groupBy(*LEAGUE_SEASON).agg(*sizes))
+    copies = _brackets(lines, forecasts).join(blocks, LEAGUE_SEASON)
+    copies = copies.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    dealt = spread(entries).join(blocks, LEAGUE_SEASON)
+    dealt = dealt.selectExpr(*entries.columns, "pmod(xxhash64(entry_id), blocks) AS block")
+    backers = f"int({is_backed('', 'team1')}) + int({is_backed('', 'team2')})"
+    return _play(dealt.join(copies, [*LEAGUE_SEASON, "block"]), winner).selectExpr(
+        *ENTRY, *_GAME_COLUMNS, f"array('forecast', 'pick', 'conflict')[{backers}] AS decided_by"
     )
 
 
@@ -185,6 +211,75 @@ def bracket_backtest(predicted: DataFrame, tourney_games: DataFrame) -> DataFram
     )
 
 
+def entry_standings(
+    entered: DataFrame, predicted: DataFrame, tourney_games: DataFrame
+) -> DataFrame:
+    """Grade and rank the entries of ``play_entries`` as ``bracket_backtest`` grades ``predicted``.
+
+    ``gain`` is what an entry's picks added to the forecasts alone. Ties share a ``place``, which
+    comes from the number of entries with each score, so a popular bracket is never sorted.
+    """
+    won = tourney_games.groupBy(*LEAGUE_SEASON, *named(winner_id="w_team_id")).count()
+    graded = (
+        entered.groupBy(*ENTRY, "winner_id")
+        .agg(*named(picks="count(*)", round_no="max(round_no)"))
+        .join(written(won), [*LEAGUE_SEASON, "winner_id"], "left")
+        .groupBy(*ENTRY)
+        .agg(
+            *named(
+                correct_picks="sum(least(picks, coalesce(count, 0)))",
+                champion_id="max_by(winner_id, round_no)",
+            )
+        )
+    )
+    graded, score = written(graded), [*LEAGUE_SEASON, "correct_picks"]
+    unaided = bracket_backtest(predicted, tourney_games).selectExpr(
+        *LEAGUE_SEASON, "correct_picks AS unaided", "actual_champion"
+    )
+    bracket = f"PARTITION BY {_BRACKET}"
+    places = graded.groupBy(*score).count().join(unaided, LEAGUE_SEASON).selectExpr(
+        "*",
+        f"sum(count) OVER ({bracket}) AS entries",
+        f"1 + sum(count) OVER ({bracket} ORDER BY correct_picks DESC) - count AS place",
+    )
+    return graded.join(written(places), score).selectExpr(
+        *ENTRY,
+        "correct_picks",
+        "correct_picks - unaided AS gain",
+        "champion_id",
+        "champion_id = actual_champion AS champion_correct",
+        "entries",
+        "place",
+    )
+
+
+def _play(brackets: DataFrame, winner: Callable[..., str]) -> DataFrame:
+    """A row for each game of each row of ``_brackets``, in which ``winner(game)`` moves on."""
+    # Every line starts as a game without an opponent, so that all rounds are alike.
+    line_up = f"""transform(teams, (team, line) -> struct(
+        -1 AS round_no, line AS game_no, team AS team1, if(false, team, NULL) AS team2,
+        {_EVEN} AS chance))"""
+    pairings = f"""transform(sequence(1, shiftright({LINES}, round_no + 1)), game_no -> struct(
+        game_no AS game_no,
+        {winner("rounds[round_no][2 * game_no - 2].")} AS team1,
+        {winner("rounds[round_no][2 * game_no - 1].")} AS team2))"""
+    games = f"""transform({pairings}, pair -> struct(
+        round_no AS round_no, pair.game_no AS game_no, pair.team1 AS team1, pair.team2 AS team2,
+        {_chance("pair.team1", "pair.team2")} AS chance))"""
+    return (
+        brackets.selectExpr("*", f"inline(flatten({_round_by_round(line_up, games)}))")
+        .where("team1 IS NOT NULL AND team2 IS NOT NULL")
+        .selectExpr(
+            "*",
+            "team1.team_id AS team1_id",
+            "team2.team_id AS team2_id",
+            # The first rounding undoes the binary error of 1 - pred, which could hide a half.
+            "round(round(chance, 12), 4) AS team1_win_prob",
+            f"{winner()}.team_id AS winner_id",
+        )
+    )
+
+
 def _claims(seeds: DataFrame, per_slot: int) -> DataFrame:
     """The first ``per_slot`` teams that claim each ``slot`` (0 to 63), by berth and then id."""
     region = f"instr({text(''.join(REGIONS))}, seed_region) - 1"

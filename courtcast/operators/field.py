@@ -16,9 +16,6 @@ from courtcast.functions.seeds import (
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.skew import numbered
 
-# Any number of teams can claim a region, so an overlong list continues in a further record.
-MAX_TEAMS_PER_RECORD = 100_000
-
 _REGION = ["league_id", "region"]
 
 
@@ -67,14 +64,10 @@ def teams_by_region(
     )
 
 
-def region_lists(placed: DataFrame, max_teams: int = MAX_TEAMS_PER_RECORD) -> DataFrame:
-    """Nest ``teams_by_region`` into a record per league and region with its ordered ``teams``."""
+def region_lists(placed: DataFrame) -> DataFrame:
+    """Nest ``teams_by_region`` into one record per league and region with its ordered ``teams``."""
     team = "struct(list_position, team_id, team_name, seed, seed_num)"
-    return (
-        placed.groupBy(*_REGION, *named(page=f"(list_position - 1) DIV {max_teams}"))
-        .agg(*named(teams=f"sort_array(collect_list({team}))"))
-        .drop("page")
-    )
+    return placed.groupBy(*_REGION).agg(*named(teams=f"sort_array(collect_list({team}))"))
 
 
 def _named_field(field: DataFrame, teams: DataFrame) -> DataFrame:

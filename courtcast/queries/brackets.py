@@ -59,6 +59,19 @@ def bracket_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return brackets.bracket_backtest(_predicted_games(spark, data_dir), played)
 
 
+def bracket_with_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry's bracket, filled in around the winners that its picks have fixed."""
+    drawn, *tables = read_tables(spark, data_dir, "tourney_field", "forecasts", "bracket_picks")
+    return brackets.play_entries(brackets.entrants(drawn), *tables)
+
+
+def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of each played tournament, ranked by the winners that they got right."""
+    entered, predicted = bracket_with_picks(spark, data_dir), _predicted_games(spark, data_dir)
+    played = read_table(spark, data_dir, "tourney_games")
+    return brackets.entry_standings(entered, predicted, played)
+
+
 def _predicted_games(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn, forecasts = read_tables(spark, data_dir, "tourney_field", "forecasts")
     return brackets.play_brackets(brackets.entrants(drawn), forecasts)

@@ -107,6 +107,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "berth_baseline": "DOUBLE",
         "random_baseline": "DOUBLE",
     },
+    "bracket_picks": {
+        "entry_id": "BIGINT",
+        "league_id": "BIGINT",
+        "season": "INT",
+        "round_no": "INT",
+        "winner_id": "BIGINT",
+    },
 }
 
 

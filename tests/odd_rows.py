@@ -122,6 +122,14 @@ ODD_ROWS = {
         (900_001, "odd", "new", 2025, date(2025, 1, 2), "AUC_ROC", 0.9, 0.6, 0.5),
         (900_003, "Odd", "m", 2025, date(2025, 1, 2), "log_loss", 0.5, 0.6, 0.0),
     ],
+    "bracket_picks": [
+        (-1, 90, 2026, 0, BIG_TEAM),
+        (-1, 90, 2026, 6, 0),
+        (-1, 90, 2026, MAX_INT, 8),
+        (-1, 90, 2003, 6, 7),
+        (-1, 91, 2026, 1, 7),
+        (0, 90, 2026),
+    ],
 }
 
 

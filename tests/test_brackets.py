@@ -109,9 +109,12 @@ def test_exported_regions_hold_the_same_teams_in_the_same_order(spark, data_dir,
     assert_rows(rows.drop("region_size", "seed", "seed_num"), exported)
 
 
-def test_an_overlong_region_continues_in_further_records(drawn, teams):
-    lists = field.region_lists(field.teams_by_region(drawn(["TBD"] * 7), teams), max_teams=3)
-    assert_rows(lists.select("teams.team_id"), [([0, 1, 2],), ([3, 4, 5],), ([6],)])
+def test_a_region_of_any_size_is_one_record(spark):
+    crowd = spark.range(120_000).selectExpr(
+        "1L AS league_id", "2026 AS season", "'TBD' AS berth", "id AS team_id", "'' AS team_name"
+    )
+    lists = field.region_lists(field.teams_by_region(crowd, crowd))
+    assert lists.select("teams.team_id").collect() == [(list(range(120_000)),)]
 
 
 def test_lookups_flip_the_names_with_the_chance(table, teams):
