@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.models.trials import GRID
+from courtcast.models.trees import MAX_TRAINING_ROWS
+from courtcast.models.trials import CONCURRENT_TRIALS, GRID
 from courtcast.plans.end_to_end import STAGES, files_to_submission
 from courtcast.plans.evaluation import evaluate_best_run
 from courtcast.plans.features import build_features
@@ -17,6 +18,7 @@ from courtcast.plans.prediction import (
     publish_past_submission,
     publish_predictions,
 )
+from courtcast.plans.serving import publish, serve
 from courtcast.plans.training import train_models
 from courtcast.seasons import Seasons
 from courtcast.session import build_session
@@ -32,7 +34,9 @@ COMMANDS = {
     "evaluate": "grade the best run on the held-out season and make it champion",
     "predict": "score the current season's pairs and export the submission",
     "predict-past": "export and grade the submission for past seasons",
-    "brackets": "fill in the current brackets from the stored predictions",
+    "brackets": "fill in the current brackets with the champion model",
+    "serve": "list the stored predictions and answer a table of matchup requests from them",
+    "publish": "enter the tables in Spark's catalog and write the submission as one file",
     "sql": "run a Spark SQL query over the stored tables",
 }
 FAMILIES = sorted({settings.family for settings in GRID})
@@ -73,15 +77,28 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> object:
         case "features":
             return build_features(namespace, options.force, source, seasons)
         case "train":
-            return train_models(namespace, seasons, grid).orderBy("place")
+            return train_models(
+                namespace,
+                seasons,
+                grid,
+                max_training_rows=options.max_training_rows,
+                concurrent_trials=options.concurrent_trials,
+            ).orderBy("place")
         case "evaluate":
             return evaluate_best_run(namespace, source, seasons)
         case "predict":
             return publish_predictions(namespace, source, seasons, single_file=options.single_file)
         case "predict-past":
-            return publish_past_submission(namespace, source, single_file=options.single_file)
+            return publish_past_submission(
+                namespace, source, single_file=options.single_file, seasons=seasons
+            )
         case "brackets":
             return publish_brackets(namespace, source, seasons)
+        case "serve":
+            served = serve(namespace, spark.read.parquet(options.requests), source, seasons)
+            return namespace.store("served", served)
+        case "publish":
+            return publish(namespace, options.database, options.submission_folder, seasons)
         case "sql":
             namespace.register_views()
             return spark.sql(options.query)
@@ -125,6 +142,11 @@ def _parser() -> argparse.ArgumentParser:
     option("run", "--last-stage", choices=STAGES, default=STAGES[-1])
     option("ingest", "--infer-types", action="store_true", help="ignore the declared schemas")
     option("predict predict-past", "--single-file", action="store_true", help="export one file")
+    option("train", "--max-training-rows", type=int, default=MAX_TRAINING_ROWS, help="for trees")
+    option("train", "--concurrent-trials", type=int, default=CONCURRENT_TRIALS)
+    option("serve", "--requests", required=True, help="Parquet table of matchup requests")
+    option("publish", "--database", required=True, help="database in Spark's catalog")
+    option("publish", "--submission-folder", required=True)
     option("sql", "query")
     return parser
 

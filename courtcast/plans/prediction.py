@@ -6,19 +6,29 @@ from courtcast.functions import named
 from courtcast.models.registry import CHAMPION, Registry
 from courtcast.models.scoring import score
 from courtcast.operators import PAIR, brackets
+from courtcast.operators.features import scoring_features, with_pair_features
 from courtcast.operators.metrics import forecast_metrics, scored_games
 from courtcast.operators.pairs import distinct_teams
-from courtcast.operators.predictions import enrich_predictions, first_round_table, prediction_stats
+from courtcast.operators.predictions import (
+    enrich_predictions,
+    first_round_pairs,
+    first_round_table,
+    ordered_pairs,
+    prediction_stats,
+)
+from courtcast.operators.skew import narrowed
 from courtcast.plans import store_all
-from courtcast.plans.features import SCORING_FEATURES
+from courtcast.plans.features import SCORING_FEATURES, TEAM_FEATURES
+from courtcast.plans.results import GAMES, leagues_changed_since, refresh_team_features
 from courtcast.seasons import CURRENT_STAGE, PAST_STAGE, SEASONS, Seasons
 from courtcast.sources.namespace import Namespace
-from courtcast.sources.submission import write_submission
+from courtcast.sources.submission import write_submission, write_submission_file
 from courtcast.sources.tables import Tables
 
 PREDICTIONS = "predictions"
 PAST_PREDICTIONS = "past_predictions"
 FIRST_ROUND = "first_round"
+BRACKET_FORECASTS = "bracket_forecasts"
 BRACKETS = "brackets"
 ADVANCE_ODDS = "advance_odds"
 
@@ -28,6 +38,11 @@ def submission_folder(namespace: Namespace, stage: int = CURRENT_STAGE) -> str:
     return namespace.path("exports", f"submission_stage{stage}")
 
 
+def submission_file_name(stage: int, seasons: Seasons = SEASONS) -> str:
+    """The name of a stage's submission as a single file."""
+    return f"submission_stage{stage}_{seasons.current}.csv"
+
+
 def publish_predictions(
     namespace: Namespace,
     source: Tables | None = None,
@@ -41,33 +56,58 @@ def publish_predictions(
     with it and the model runs once.
     """
     source = source or namespace
-    scored = _score_stage(namespace, CURRENT_STAGE, alias)
-    enriched = enrich_predictions(scored, source.read("teams"), source.read("tourney_field"))
-    predictions = namespace.store(PREDICTIONS, enriched)
-    write_submission(predictions, submission_folder(namespace), single_file)
-    store_all(
-        namespace,
-        {
-            FIRST_ROUND: lambda: first_round_table(predictions.where(seasons.in_current)),
-            "report_predictions": lambda: _prediction_report(predictions),
-        },
+    predictions = namespace.store(
+        PREDICTIONS, _predict(namespace, namespace.read(SCORING_FEATURES), source, alias)
     )
+    _publish_from(namespace, predictions, seasons, single_file)
     return predictions
 
 
+def refresh_predictions(
+    namespace: Namespace,
+    source: Tables | None = None,
+    seasons: Seasons = SEASONS,
+    alias: str = CHAMPION,
+    single_file: bool = False,
+) -> DataFrame:
+    """Carry merged results through to the published predictions; return the leagues scored again.
+
+    The stored model is used as it is, and other leagues keep their rows. The predictions remember
+    the last merge that they have seen, so a second call only completes a first that was stopped.
+    """
+    source = source or namespace
+    refresh_team_features(namespace, source)
+    merge_no = namespace.last_commit(GAMES).batch_id
+    leagues = leagues_changed_since(namespace, namespace.last_commit(PREDICTIONS).batch_id or 0)
+    if not leagues.isEmpty():
+        league, by_league = ["league_id"], namespace.by_league()
+        asked = narrowed(source.read("pair_list"), leagues, league)
+        pairs = scoring_features(asked, namespace.read_near(TEAM_FEATURES, leagues))
+        namespace.merge(SCORING_FEATURES, pairs, league, partition_by=by_league)
+        pairs = narrowed(namespace.read_near(SCORING_FEATURES, leagues), leagues, league)
+        predictions = _predict(namespace, pairs, source, alias)
+        namespace.merge(PREDICTIONS, predictions, league, None, merge_no, by_league)
+    _publish_from(namespace, namespace.read(PREDICTIONS), seasons, single_file)
+    return leagues
+
+
 def publish_past_submission(
     namespace: Namespace,
     source: Tables | None = None,
     alias: str = CHAMPION,
     single_file: bool = False,
+    seasons: Seasons = SEASONS,
 ) -> DataFrame:
     """Export the submission for past seasons and grade it, per season, on the games played.
 
     Seasons that the model was trained on are graded too, and will look better than they should.
     """
-    scored = namespace.store(PAST_PREDICTIONS, _score_stage(namespace, PAST_STAGE, alias))
-    write_submission(scored, submission_folder(namespace, PAST_STAGE), single_file)
-    games = scored_games((source or namespace).read("tourney_games"), as_forecasts(scored))
+    pairs = namespace.read(SCORING_FEATURES)
+    scored = namespace.store(PAST_PREDICTIONS, _score_stage(namespace, pairs, PAST_STAGE, alias))
+    _export(namespace, scored, PAST_STAGE, seasons, single_file)
+    # Only an id in order answers for a game, and it may be listed again with leading zeros.
+    answered = scored.where("team_a < team_b").groupBy(*PAIR).agg(*named(pred="max(pred)"))
+    games = scored_games((source or namespace).read("tourney_games"), answered)
     return (
         prediction_stats(scored, ["season"])
         .join(forecast_metrics(games, ["season"]), "season", "left")
@@ -78,15 +118,22 @@ def publish_past_submission(
 
 
 def publish_brackets(
-    namespace: Namespace, source: Tables | None = None, seasons: Seasons = SEASONS
+    namespace: Namespace,
+    source: Tables | None = None,
+    seasons: Seasons = SEASONS,
+    alias: str = CHAMPION,
 ) -> DataFrame:
-    """Fill in the current brackets from the stored predictions, and return their summary.
+    """Fill in the current brackets from a model's own probabilities, and return their summary.
 
-    Stores each bracket as a nested record, and each team's chance of getting through every round.
+    Every pair that can meet is scored, requested or not. Stores those probabilities, each bracket
+    as a nested record, and each team's chance of getting through every round.
     """
     source = source or namespace
     lines = brackets.entrants(source.read("tourney_field").where(seasons.in_current))
-    forecasts = as_forecasts(namespace.read(PREDICTIONS))
+    teams = namespace.read(TEAM_FEATURES).where(seasons.in_current)
+    pairs = with_pair_features(brackets.possible_games(lines), teams)
+    scored = score(Registry(namespace).load(alias), pairs, PAIR, "pred")
+    forecasts = namespace.store(BRACKET_FORECASTS, scored)
     games = brackets.play_brackets(lines, forecasts)
     store_all(
         namespace,
@@ -98,17 +145,38 @@ def publish_brackets(
     return brackets.bracket_summary(namespace.read(BRACKETS))
 
 
-def as_forecasts(predictions: DataFrame) -> DataFrame:
-    """Predictions as one row per ordered pair, which brackets, lookups and metrics expect.
+def _score_stage(namespace: Namespace, pairs: DataFrame, stage: int, alias: str) -> DataFrame:
+    model = Registry(namespace).load(alias)
+    return score(model, pairs.where(f"stage = {stage}"), ["pair_id", *PAIR], "pred")
 
-    A pair list can name a pair more than once, in reverse or with leading zeros.
-    """
-    return predictions.where("team_a < team_b").groupBy(*PAIR).agg(*named(pred="max(pred)"))
+
+def _predict(namespace: Namespace, pairs: DataFrame, source: Tables, alias: str) -> DataFrame:
+    scored = _score_stage(namespace, pairs, CURRENT_STAGE, alias)
+    return enrich_predictions(scored, source.read("teams"), source.read("tourney_field"))
+
+
+def _publish_from(
+    namespace: Namespace, predictions: DataFrame, seasons: Seasons, single_file: bool
+) -> None:
+    _export(namespace, predictions, CURRENT_STAGE, seasons, single_file)
+    openers = ordered_pairs(first_round_pairs(predictions.where(seasons.in_current)))
+    store_all(
+        namespace,
+        {
+            FIRST_ROUND: lambda: first_round_table(openers),
+            "report_predictions": lambda: _prediction_report(predictions),
+        },
+    )
 
 
-def _score_stage(namespace: Namespace, stage: int, alias: str) -> DataFrame:
-    pairs = namespace.read(SCORING_FEATURES).where(f"stage = {stage}")
-    return score(Registry(namespace).load(alias), pairs, ["pair_id", *PAIR], "pred")
+def _export(
+    namespace: Namespace, scored: DataFrame, stage: int, seasons: Seasons, single_file: bool
+) -> None:
+    if single_file:
+        name = submission_file_name(stage, seasons)
+        write_submission_file(scored, namespace.path("exports", name))
+    else:
+        write_submission(scored, submission_folder(namespace, stage))
 
 
 def _prediction_report(predictions: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Fitting, comparing and applying models. Each query first builds the features that it needs."""
 
 import dataclasses
+import uuid
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.functions import text
 from courtcast.functions.probability import TRIAL_MARGIN
 from courtcast.models import backtest, leagues, trials
 from courtcast.models.logistic import fit_logistic
@@ -11,27 +15,33 @@ from courtcast.models.newton import LogisticSettings
 from courtcast.models.registry import Registry
 from courtcast.models.scoring import Model, score
 from courtcast.models.trees import BoostingSettings, ForestSettings, TreeTrainer
-from courtcast.operators import features
-from courtcast.plans import store_all
+from courtcast.operators import PAIR, features
+from courtcast.plans import results, serving, store_all
 from courtcast.plans.evaluation import evaluate_best_run, store_holdout_predictions
 from courtcast.plans.features import (
     SCORING_FEATURES,
     TEAM_FEATURES,
     TRAINING_FEATURES,
+    build_features,
     team_features_from,
 )
 from courtcast.plans.prediction import (
+    PREDICTIONS,
     publish_brackets,
     publish_past_submission,
     publish_predictions,
+    refresh_predictions,
 )
 from courtcast.plans.training import train_models
 from courtcast.seasons import CURRENT_STAGE, PAST_STAGE, SEASONS
+from courtcast.sources.csv_files import read_csv
+from courtcast.sources.manifest import BASE_TABLES
 from courtcast.sources.namespace import Namespace
 from courtcast.sources.tables import ParquetFolder, read_table, small_table
 
 LEAGUE_MODELS = "league_models"
 
+_TREE_GRID = (*trials.BOOSTING_GRID, *trials.FOREST_GRID)
 _TRIAL_METRICS = ["val_log_loss", "val_accuracy", "val_brier", "train_log_loss"]
 
 
@@ -41,17 +51,21 @@ def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validation_scores(namespace, fit_logistic(_training_rows(namespace)))
 
 
-def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_model(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """The validation games scored by a random forest, which is stored."""
     namespace = _with_features(spark, data_dir)
-    model = TreeTrainer(_training_rows(namespace)).fit(ForestSettings())
+    model = TreeTrainer(_training_rows(namespace)).fit(settings)
     return _validation_scores(namespace, model)
 
 
-def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The validation games scored by boosted trees, which are stored."""
     namespace = _with_features(spark, data_dir)
-    model = TreeTrainer(_training_rows(namespace)).fit(BoostingSettings())
+    model = TreeTrainer(_training_rows(namespace)).fit(settings)
     return _validation_scores(namespace, model)
 
 
@@ -66,11 +80,12 @@ def logistic_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, columns | dict.fromkeys(_TRIAL_METRICS, "DOUBLE"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, grid: Sequence[trials.Settings] = _TREE_GRID
+) -> DataFrame:
     """The 20 most important inputs of the best of the nine tree trials."""
     rows = _with_features(spark, data_dir).read(TRAINING_FEATURES)
-    tree_trials = trials.run_trials(rows, (*trials.BOOSTING_GRID, *trials.FOREST_GRID))
-    return trials.feature_importance(spark, tree_trials)
+    return trials.feature_importance(spark, trials.run_trials(rows, grid))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +112,11 @@ def league_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.compare_league_models(holdout, own, fit_logistic(training))
 
 
-def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_job(
+    spark: SparkSession, data_dir: str, grid: Sequence[trials.Settings] = trials.GRID
+) -> DataFrame:
     """Train and store all 15 standard trials, and list them with their metrics and places."""
-    return train_models(_with_features(spark, data_dir)).select(
+    return train_models(_with_features(spark, data_dir), grid=grid).select(
         "trial_no", "model_type", "run_id", "params", *_TRIAL_METRICS, "place"
     )
 
@@ -125,31 +142,97 @@ def stage_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary of this season's brackets, filled in from the logistic champion's predictions."""
+    """The summary of this season's brackets, filled in by the logistic champion."""
+    return publish_brackets(_with_champion(spark, data_dir), ParquetFolder(spark, data_dir))
+
+
+def serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic champion's stored predictions as a listing, and as answers to all requests."""
     source = ParquetFolder(spark, data_dir)
     namespace = _with_champion(spark, data_dir, CURRENT_STAGE)
     publish_predictions(namespace, source)
-    return publish_brackets(namespace, source)
+    return serving.serve(namespace, source.read("matchup_requests"), source)
+
+
+def prediction_refresh(
+    spark: SparkSession, data_dir: str, into: Namespace | None = None
+) -> DataFrame:
+    """The published predictions before and after the feed, marking the leagues scored again."""
+    namespace, source = into or Namespace.scratch(spark), ParquetFolder(spark, data_dir)
+    results.store_games(namespace, source.read("season_games"))
+    results.refresh_team_features(namespace, source)
+    _store_pair_features(namespace, source, CURRENT_STAGE)
+    _promote_logistic(namespace)
+    earlier = publish_predictions(namespace, source).selectExpr("pair_id", "pred AS earlier_pred")
+    results.merge_feed(namespace, source.read("result_feed"))
+    leagues = refresh_predictions(namespace, source).selectExpr("*", "true AS refreshed")
+    return (
+        namespace.read(PREDICTIONS)
+        .join(earlier, "pair_id")
+        .join(leagues, "league_id", "left")
+        .select("pair_id", *PAIR, "earlier_pred", "pred", "refreshed")
+        .fillna({"refreshed": False})
+    )
+
+
+def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables and the submission twice, and list what another session finds of them."""
+    namespace, source = Namespace.scratch(spark), ParquetFolder(spark, data_dir)
+    store_all(namespace, {name: partial(source.read, name) for name in BASE_TABLES})
+    build_features(namespace)
+    train_models(namespace, grid=[LogisticSettings()])
+    evaluate_best_run(namespace)
+    publish_predictions(namespace)
+    database = f"courtcast_{uuid.uuid4().hex}"
+    for _ in range(2):
+        path = serving.publish(namespace, database, namespace.path("exports"))
+
+    reader = spark.newSession()
+    outputs = [
+        _describe(name, "table", reader.table(f"{database}.{name}"))
+        for name in serving.PUBLISHED_TABLES
+    ]
+    outputs.append(_describe(path.rpartition("/")[2], "file", read_csv(reader, path)))
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def _describe(name: str, kind: str, rows: DataFrame) -> DataFrame:
+    chance = next((c for c in rows.columns if c.lower() in ("pred", "predicted_prob")), "NULL")
+    return rows.selectExpr(
+        f"{text(name)} AS output_name",
+        f"{text(kind)} AS kind",
+        "count(*) AS row_count",
+        f"{len(rows.columns)} AS column_count",
+        f"avg(double({chance})) AS mean_pred",
+    )
 
 
 def _with_features(spark: SparkSession, data_dir: str, stage: int | None = None) -> Namespace:
     """A new namespace with the training features and, if asked, one stage's scoring features."""
     namespace, source = Namespace.scratch(spark), ParquetFolder(spark, data_dir)
-    teams = namespace.store(TEAM_FEATURES, team_features_from(source))
-    games = source.read("tourney_games")
+    namespace.replace(TEAM_FEATURES, team_features_from(source))
+    _store_pair_features(namespace, source, stage)
+    return namespace
+
+
+def _store_pair_features(namespace: Namespace, source: ParquetFolder, stage: int | None) -> None:
+    teams, games = namespace.read(TEAM_FEATURES), source.read("tourney_games")
     tables = {TRAINING_FEATURES: lambda: features.training_features(games, teams)}
     if stage is not None:
         pairs = source.read("pair_list").where(f"stage = {stage}")
         tables[SCORING_FEATURES] = lambda: features.scoring_features(pairs, teams)
     store_all(namespace, tables)
-    return namespace
 
 
-def _with_champion(spark: SparkSession, data_dir: str, stage: int) -> Namespace:
+def _with_champion(spark: SparkSession, data_dir: str, stage: int | None = None) -> Namespace:
     namespace = _with_features(spark, data_dir, stage)
+    _promote_logistic(namespace)
+    return namespace
+
+
+def _promote_logistic(namespace: Namespace) -> None:
     model = fit_logistic(_training_rows(namespace))
     Registry(namespace).promote(_save(namespace, model), model.family, metrics={})
-    return namespace
 
 
 def _training_rows(namespace: Namespace) -> DataFrame:

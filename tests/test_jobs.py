@@ -1,17 +1,21 @@
 """The five stages together, from CSV files to a submission."""
 
 import json
+from threading import Thread
 
 import numpy as np
 import pytest
 
 from courtcast import cli
+from courtcast.models.logistic import fit_logistic
 from courtcast.models.newton import LogisticSettings
 from courtcast.models.registry import Registry
 from courtcast.models.scoring import score
 from courtcast.models.trees import BoostingSettings, ForestSettings
 from courtcast.models.trials import split_metrics
+from courtcast.operators import PAIR, brackets
 from courtcast.operators.experiments import latest_metrics
+from courtcast.operators.features import with_pair_features
 from courtcast.plans import evaluation, prediction, training
 from courtcast.plans.end_to_end import STAGES, IngestError, files_to_submission
 from courtcast.plans.features import (
@@ -21,6 +25,7 @@ from courtcast.plans.features import (
     TRAINING_FEATURES,
     build_features,
 )
+from courtcast.plans.serving import serve
 from courtcast.queries import expected_sql
 from courtcast.sources.csv_files import write_csv
 from courtcast.sources.manifest import BASE_MANIFEST
@@ -118,19 +123,76 @@ def test_the_past_submission_counts_each_game_once(spark, data_dir, finished):
     assert_same_table(grades.toArrow(), expected.to_arrow_table())
 
 
-def test_brackets_follow_the_stored_predictions(finished):
+def test_every_bracket_game_has_the_champions_probability(spark, finished):
     summary = prediction.publish_brackets(finished)
     assert not summary.isEmpty() and summary.where("season != 2026").isEmpty()
-    games = finished.read(prediction.BRACKETS).selectExpr("inline(flatten(rounds.games))")
-    stored = {(r.team_a, r.team_b): r.pred for r in finished.read(prediction.PREDICTIONS).collect()}
-    in_id_order = [g for g in games.collect() if 1000 < g.team1.team_id < g.team2.team_id]
-    assert [g.team1_win_prob for g in in_id_order] == pytest.approx(
-        [stored.get((g.team1.team_id, g.team2.team_id), 0.5) for g in in_id_order], abs=5e-5
+    games = finished.read(prediction.BRACKETS).selectExpr("*", "inline(flatten(rounds.games))")
+    games = games.selectExpr(
+        "league_id",
+        "season",
+        "least(team1.team_id, team2.team_id) AS team_a",
+        "greatest(team1.team_id, team2.team_id) AS team_b",
+        "if(team_a = team1.team_id, team1_win_prob, 1 - team1_win_prob) AS shown",
     )
+    pairs = with_pair_features(games, finished.read(TEAM_FEATURES))
+    scored = score(Registry(finished).load(), pairs, ["shown"], "pred").toPandas()
+    np.testing.assert_allclose(scored.shown, scored.pred, atol=5e-5)
     titles = finished.read(prediction.ADVANCE_ODDS).where("round_no = 6").groupBy("league_id")
     assert all(row[1] == pytest.approx(1) for row in titles.sum("advance_prob").collect())
 
 
+def test_brackets_from_unstored_scores_are_planned_in_seconds(finished):
+    lines = brackets.entrants(finished.read("tourney_field"))
+    pairs = with_pair_features(brackets.possible_games(lines), finished.read(TEAM_FEATURES))
+    model = fit_logistic(finished.read(TRAINING_FEATURES))
+    games = brackets.play_brackets(lines, score(model, pairs, PAIR, "pred"))
+    planning = Thread(target=games._jdf.queryExecution().executedPlan, daemon=True)
+    planning.start()
+    planning.join(20)
+    assert not planning.is_alive()
+
+
+def test_reports_agree_with_the_tables_that_they_describe(data_dir, finished):
+    database = connect(data_dir)
+    counts = database.sql(expected_sql("rows_per_season")).fetchall()
+    for report, name in [("team", TEAM_FEATURES), ("training", TRAINING_FEATURES)]:
+        expected = [row[1:] for row in counts if row[0] == name]
+        assert_rows(finished.read(f"report_{report}_rows"), expected)
+    balance = database.sql(expected_sql("class_balance")).fetchall()
+    assert_rows(finished.read("report_class_balance"), balance)
+
+    pairs = finished.read(prediction.PREDICTIONS).where("season = 2026").toPandas()
+    report = finished.read("report_predictions").where("season = 2026").first()
+    teams = pairs.melt("league_id", ["team_a", "team_b"])[["league_id", "value"]].drop_duplicates()
+    expected = len(pairs), len(teams), pairs.pred.mean()
+    assert (report.pairs, report.teams, report.mean_pred) == pytest.approx(expected)
+
+    _, model, *baselines = finished.read(evaluation.METRICS).where("metric = 'log_loss'").first()
+    gains = finished.read("report_log_loss_improvement").toPandas().filter(like="pct")
+    expected = [100 * (1 - model / baseline) for baseline in baselines]
+    assert sorted(gains.to_numpy().ravel()) == pytest.approx(sorted(expected))
+
+
+def test_the_listing_and_the_answers_come_from_the_stored_predictions(
+    spark, data_dir, finished, table
+):
+    listed = {row.team_id for row in finished.read("teams").collect()}
+    stored = finished.read(prediction.PREDICTIONS).where("season = 2026").collect()
+    listing = [row for row in stored if {row.team_a, row.team_b} <= listed]
+    expected, answers = [], {}
+    for league, pair_id, _, a, b, *labels, pred in sorted(listing, key=lambda r: r[3] < r[4]):
+        expected.append(("listing", pair_id, league, a, b, "ok", pred, *labels))
+        if a != b:
+            answers[league, a, b] = ("ok", pred, *labels)
+            answers[league, b, a] = ("ok", 1 - pred, *(labels[no ^ 1] for no in range(4)))
+    each_pair = table("matchup_requests", [(-9 - no, None, *key) for no, key in enumerate(answers)])
+    requests = read_table(spark, data_dir, "matchup_requests").union(each_pair)
+    for request_id, _, *key in set(requests.collect()):
+        unanswered = ("invalid" if None in key else "not_found", *[None] * 5)
+        expected.append(("lookup", str(request_id), *key, *answers.get(tuple(key), unanswered)))
+    assert_rows(serve(finished, requests), expected)
+
+
 def test_no_stage_runs_after_a_failed_load(namespace, tmp_path):
     with pytest.raises(IngestError, match="season_games") as failure:
         files_to_submission(str(tmp_path), namespace, GRID)
@@ -154,11 +216,17 @@ def test_a_feature_build_reuses_finished_tables_until_forced(namespace, table):
     def widths():
         return [len(namespace.read(name).columns) for name in FEATURE_TABLES]
 
+    unbroken = Namespace.scratch(namespace.spark)
+    build_features(unbroken, source=namespace)
     with stop_before_commit(TRAINING_FEATURES):
         build_features(namespace)
     namespace.replace("team_rankings", table("team_rankings", [(1, 2024, 1, "A", 1, 5)]))
     assert list(build_features(namespace).values()) == ["reused", "built", "built"]
     assert widths() == [28, 75, 75] and namespace.last_commit(TEAM_FEATURES).version == 1
+    reports = [name for name in unbroken.tables() if name.startswith("report_")]
+    assert len(reports) == 6
+    for name in reports:
+        assert_same_frame(namespace.read(name), unbroken.read(name))
     assert list(build_features(namespace, force=True).values()) == ["built"] * 3
     assert widths() == [31, 84, 84]
     nulls = dict(namespace.read("report_team_nulls").select("column_name", "null_count").collect())

@@ -1,19 +1,36 @@
-"""The logistic queries, end to end, against features from SQL and a model fitted in NumPy."""
+"""The model queries, end to end, against features from SQL and a model fitted in NumPy."""
+
+from functools import partial
 
 import numpy as np
 import pytest
 
-from courtcast.operators.features import input_columns
-from courtcast.queries import expected_sql, models
+from courtcast.models.newton import LogisticSettings
+from courtcast.models.registry import Registry
+from courtcast.models.scoring import score
+from courtcast.models.trees import BoostingSettings, ForestSettings
+from courtcast.operators.features import input_columns, scoring_features, team_season_features
+from courtcast.plans import prediction
+from courtcast.plans.results import current_games
+from courtcast.queries import expected_sql, models, ratings
+from courtcast.sources.submission import read_submission
+from courtcast.sources.tables import ParquetFolder
 from tests.brute_force import area_under_curve, log_loss, logistic_chances
-from tests.compare import assert_rows, connect, run_queries
+from tests.compare import assert_rows, assert_same_frame, connect, run_queries
 
 GAME_COLUMNS = ["game_id", "league_id", "season", "team_a", "team_b", "team1_won"]
+SMALL_GRID = [BoostingSettings(3, 2), ForestSettings(5, 3), LogisticSettings()]
 
 
 @pytest.fixture(scope="module")
 def result_of(spark, data_dir):
     queries = [
+        models.publish_job,
+        models.serving_job,
+        models.stage_one_job,
+        models.league_models,
+        models.walk_forward_backtest,
+        ratings.elo_tuning,
         models.champion_brackets,
         models.evaluation_job,
         models.prediction_job,
@@ -21,7 +38,14 @@ def result_of(spark, data_dir):
         models.logistic_model,
         models.holdout_predictions,
     ]
-    results = run_queries(spark, data_dir, {query.__name__: query for query in queries})
+    with_small_trees = {
+        "boosted_model": partial(models.boosted_model, settings=SMALL_GRID[0]),
+        "forest_model": partial(models.forest_model, settings=SMALL_GRID[1]),
+        "feature_importance": partial(models.feature_importance, grid=SMALL_GRID[:2]),
+        "training_job": partial(models.training_job, grid=SMALL_GRID),
+    }
+    by_name = {query.__name__: query for query in queries}
+    results = run_queries(spark, data_dir, by_name | with_small_trees)
     return lambda query: spark.createDataFrame(results[query.__name__].result())
 
 
@@ -100,3 +124,70 @@ def test_the_champions_brackets_have_every_game(result_of, expected):
     games = expected("knockout_bracket").query("season == 2026").groupby(shape).size().reset_index()
     summary = result_of(models.champion_brackets)
     assert_rows(summary.groupBy(*shape).sum("games"), games.itertuples(index=False, name=None))
+
+
+def test_the_training_job_records_the_models_that_the_single_queries_fit(result_of, expected):
+    trials = result_of(models.training_job).orderBy("trial_no").collect()
+    games = expected("canonical_matchups").query("season in (2023, 2024)")[GAME_COLUMNS]
+    singles = [models.boosted_model, models.forest_model, models.logistic_model]
+    for trial, query in zip(trials, singles, strict=True):
+        assert_rows(result_of(query).select(GAME_COLUMNS), games.itertuples(False, None))
+        scored = result_of(query).toPandas()
+        loss = log_loss(scored.predicted_prob, scored.team1_won, 1e-6)
+        assert trial.val_log_loss == pytest.approx(loss)
+    inputs = result_of(models.feature_importance).orderBy("place").toPandas()
+    assert set(inputs.trial_no) == {min(trials[:2], key=lambda trial: trial.place).trial_no}
+    assert len(inputs) == 20 and inputs.importance.is_monotonic_decreasing
+
+
+def test_the_past_submission_and_the_backtests_cover_their_games(result_of, expected):
+    pairs = expected("scoring_features").query("stage == 1")
+    means = pairs.chance.clip(0.001, 0.999).groupby(pairs.season).agg(["size", "mean"])
+    graded = result_of(models.stage_one_job).select("season", "pairs", "mean_pred")
+    assert_rows(graded, means.itertuples(name=None))
+
+    games = expected("training_features")
+    seasons = range(2022, 2026)
+    sizes = [(year, sum(games.season < year), sum(games.season == year)) for year in seasons]
+    backtest = result_of(models.walk_forward_backtest)
+    assert_rows(backtest.select("season", "train_games", "games"), sizes)
+
+    leagues = result_of(models.league_models).collect()
+    assert leagues
+    for league, *_, shared_loss in leagues:
+        test = games[(games.league_id == league) & (games.season == 2025)]
+        assert shared_loss == pytest.approx(log_loss(test.chance, test.team1_won))
+
+
+def test_tuning_grades_the_standard_setting_by_the_odds_of_its_games(result_of, expected):
+    chances = expected("elo_game_odds").expected
+    standard = "k_factor = 32 AND home_bonus = 100 AND carry_pct = 75"
+    graded = result_of(ratings.elo_tuning).where(standard).select("games", "log_loss")
+    assert_rows(graded, [(len(chances), float(-np.log(chances).mean()))])
+
+
+def test_serving_and_publishing_hand_on_the_same_predictions(result_of, data_dir):
+    predictions = result_of(models.prediction_job).toPandas().set_index("pair_id").pred
+    listing = result_of(models.serving_job).where("route = 'listing'").toPandas()
+    assert len(listing) and np.allclose(listing.pred, predictions[listing.item_id])
+    outputs = {row.output_name: row[1:] for row in result_of(models.publish_job).collect()}
+    size, mean = len(predictions), pytest.approx(predictions.mean())
+    assert len(outputs) == 15 and outputs["predictions"] == ("table", size, 10, mean)
+    assert outputs["submission_stage2_2026.csv"] == ("file", size, 2, mean)
+    games = connect(data_dir).sql("SELECT game_id FROM season_games").fetchall()
+    assert outputs["season_games"] == ("table", len(games), 11, None)
+
+
+def test_refreshed_predictions_equal_scores_from_the_merged_games(spark, data_dir, namespace):
+    source = ParquetFolder(spark, data_dir)
+    result = models.prediction_refresh(spark, data_dir, namespace)
+    others = map(source.read, ["box_scores", "tourney_field", "team_rankings"])
+    teams = namespace.store("afresh", team_season_features(current_games(namespace), *others))
+    pairs = scoring_features(source.read("pair_list").where("stage = 2"), teams)
+    afresh = score(Registry(namespace).load(), pairs, ["pair_id"], "pred").collect()
+    assert_rows(result.select("pair_id", "pred"), map(tuple, afresh))
+    assert_rows(read_submission(spark, prediction.submission_folder(namespace)), map(tuple, afresh))
+    assert_rows(result.where("pred != earlier_pred").select("refreshed").distinct(), [(True,)])
+    stored = namespace.last_commit(prediction.PREDICTIONS)
+    assert prediction.refresh_predictions(namespace, source).isEmpty()
+    assert namespace.last_commit(prediction.PREDICTIONS) == stored
