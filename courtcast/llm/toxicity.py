@@ -6,6 +6,7 @@ to broadcast and scoring needs no shuffle.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from courtcast.functions import named
 from courtcast.llm.arrays import STEP, HashIndex, distinct_pairs, mix, run_starts
 from courtcast.llm.text import Words, slices, text_function
+from courtcast.operators.skew import hash_sample
 from courtcast.session import written
 
 THRESHOLD = 0.5
@@ -37,7 +39,7 @@ class Ftrl:
     """How to learn.
 
     A coordinate's rate is ``alpha / (beta + root of the sum of its squared gradients)``. At most
-    ``max_training_rows`` labelled documents are used, drawn by a hash of their ids. They are dealt
+    ``max_training_rows`` labelled documents are used, drawn by a hash. They are dealt
     into shards of about ``shard_bytes`` of text, which learn side by side and are averaged, and the
     ``max_weights`` largest weights make the model.
     """
@@ -88,12 +90,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     The result does not depend on the order or partitioning of the rows. Without any labelled text,
     every score is 0.5.
     """
-    sample = (
-        labels.selectExpr("doc_id", "int(toxic) AS toxic")
-        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(ftrl.max_training_rows)
-    )
+    marks = labels.selectExpr("doc_id", "int(toxic) AS toxic")
+    marks = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    sample = hash_sample(marks, ftrl.max_training_rows, marks.columns)
     labelled = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(
         F.broadcast(sample), "doc_id"
     )
@@ -101,10 +100,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     size = examples.selectExpr("coalesce(sum(octet_length(text) + 1), 1)").first()[0]
     shards = math.ceil(size / ftrl.shard_bytes)
     weights = (
-        examples.selectExpr("*", "xxhash64(text) AS turn", f"pmod(turn, {shards}) AS shard")
-        .repartition(8 * shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _learn(shard, ftrl), "input BIGINT, weight DOUBLE")
+        examples.selectExpr("*", "xxhash64(text) AS turn")
+        .repartitionById(shards, F.expr(f"int(pmod(turn, {shards}))"))
+        .sortWithinPartitions("turn")
+        .mapInArrow(lambda shard: _learn(shard, ftrl), "input BIGINT, weight DOUBLE")
         .groupBy("input")
         .agg(*named(weight=f"sum(weight) / {shards}"))
     )
@@ -126,11 +125,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold) if len(model.inputs) else docs
 
 
-def _learn(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    """Go through the texts one at a time, and return the weights that do not end at 0."""
-    shard = shard.sort_by("turn")
-    labels = shard["toxic"].to_numpy()
-    inputs, examples = _examples(shard["text"].combine_chunks())
+def _learn(shard: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+    """Go through the texts one at a time, and yield the weights that do not end at 0."""
+    inputs, examples, labels = _examples(shard)
     values = _input_values(examples, labels, len(inputs))
     z, root = np.zeros(len(inputs)), np.zeros(len(inputs))
     for _ in range(ftrl.epochs):
@@ -142,24 +139,30 @@ def _learn(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
             z[active] += gradient - (new_root - old_root) / ftrl.alpha * weight
     weights = ftrl.weights(z, root) * values
     used = np.flatnonzero(weights)
-    return pa.table({"input": inputs[used].astype(np.int64), "weight": weights[used]})
-
-
-def _examples(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The inputs that several of the texts have, and for each text the indices of its own."""
-    parts = []
-    for rows in slices(texts):
-        row, hashes = distinct_pairs(*map(np.concatenate, zip(*_inputs(texts[rows]))))
-        parts.append((run_starts(row), hashes.astype(np.uint32)))
-    ordered = np.concatenate([hashes for _, hashes in parts])
-    ordered.sort()
-    repeats = np.insert(ordered[1:][ordered[1:] == ordered[:-1]], 0, _INTERCEPT)
-    inputs = repeats[run_starts(repeats)]
+    yield pa.record_batch({"input": inputs[used].astype(np.int64), "weight": weights[used]})
+
+
+def _examples(shard: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The inputs that several texts have, for each text the indices of its own, and the labels."""
+    parts, labels = deque(), []
+    for batch in shard:
+        labels += batch["toxic"].to_pylist()
+        for rows in slices(batch["text"]):
+            row, hashes = distinct_pairs(*map(np.concatenate, zip(*_inputs(batch["text"][rows]))))
+            parts.append((run_starts(row), hashes.astype(np.uint32)))
+    repeated = [np.array([_INTERCEPT], np.uint32)]
+    for leading in range(16 if parts else 0):  # A sixteenth at a time, to spare a sorted copy.
+        some = np.sort(np.concatenate([hashes[hashes >> 28 == leading] for _, hashes in parts]))
+        again = some[1:][some[1:] == some[:-1]]
+        repeated.append(again[run_starts(again)])
+    inputs = np.concatenate(repeated)
+    inputs = inputs[run_starts(inputs)]
     index, examples = HashIndex(inputs), []
-    for starts, hashes in parts:
+    while parts:
+        starts, hashes = parts.popleft()
         at, known = index.find(hashes)
         examples += np.split(known.astype(np.int32), np.searchsorted(at, starts[1:]))
-    return inputs, examples
+    return inputs, examples, np.array(labels)
 
 
 def _input_values(examples: list[np.ndarray], labels: np.ndarray, inputs: int) -> np.ndarray:
