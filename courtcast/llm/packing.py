@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtcast.functions import named
-from courtcast.llm.text import slices
+from courtcast.llm.text import slices, use_small_batches
 from courtcast.llm.tokens import Encoder
 
 ID_BYTES = 4
@@ -67,6 +67,7 @@ def pack_documents(
     whole sequences first, and the rest of it is packed. A null or empty text is just the end id.
     Every row is packed, whatever its id and however often it is repeated.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     schema = StructType.fromDDL(_PIECES)
     arrow_schema = to_arrow_schema(schema)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,11 +22,23 @@ from courtcast.llm.arrays import STEP, byte_strings, flat_bytes, mix, offsets, r
 SLICE_BYTES = 2**19
 SLICE_ROWS = 2**10
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 # Maps the bytes of words to their lower case and all others to 0.
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0 for b in range(256)).lower()
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send text to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default suits narrow rows. Several copies of each batch are held outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts, of up to ``SLICE_BYTES`` plus one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().clip(min=SLICE_BYTES // SLICE_ROWS)
@@ -36,6 +48,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that runs ``kernel`` on ``slices`` of a text column and those after it."""
+    use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

@@ -1,6 +1,7 @@
 """Token ids of many texts, from a ``tokenizers`` definition."""
 
 import json
+import os
 import re
 from itertools import batched, chain
 
@@ -30,6 +31,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

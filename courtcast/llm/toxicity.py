@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions import named
 from courtcast.llm.arrays import STEP, HashIndex, distinct_pairs, mix, run_starts
-from courtcast.llm.text import Words, slices, text_function
+from courtcast.llm.text import Words, slices, text_function, use_small_batches
 from courtcast.operators.skew import hash_sample
 from courtcast.session import written
 
@@ -90,6 +90,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     The result does not depend on the order or partitioning of the rows. Without any labelled text,
     every score is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     marks = labels.selectExpr("doc_id", "int(toxic) AS toxic")
     marks = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sample = hash_sample(marks, ftrl.max_training_rows, marks.columns)
