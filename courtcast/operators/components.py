@@ -22,9 +22,10 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
     The steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     but a small-star step contracts all the links that a task holds, which saves most of them.
     """
-    links = links.select(*keys, "high", "low")
+    # Contracting before the first shuffle leaves a hub with one link from each task.
+    links = _contracted(links.select(*keys, "high", "low"), keys)
     while True:
-        links = written(_small_star(links, keys))
+        links = written(_contracted(links.repartition(*keys, "high"), keys))
         if _are_stars(links, keys):
             return links.distinct()
         links = _large_star(links, keys)
@@ -53,7 +54,9 @@ def label_nodes(
     return first % len(high), ids[ranks[first]], lowest
 
 
-def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _contracted(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each task's links as stars."""
+
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         overlap: list[pa.RecordBatch] = []
         for chunk in batched(filter(len, batches), CONTRACTED_BATCHES):
@@ -66,8 +69,7 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             graph = [batch[key].take(link[leaf]) for key in keys]
             yield pa.record_batch([*graph, node[leaf], node[lowest[leaf]]], schema=batch.schema)
 
-    ordered = links.repartition(*keys, "high").sortWithinPartitions(*keys, "high", "low")
-    return ordered.mapInArrow(contract, links.schema)
+    return links.sortWithinPartitions(*keys, "high", "low").mapInArrow(contract, links.schema)
 
 
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
