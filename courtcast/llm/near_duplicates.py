@@ -79,7 +79,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     # A text that has met its whole bucket without finding a partner needs no second look.
     unsettled = picks.where("blocks > 1 OR closeness > 0").select(*members.columns)
     pairs = _pairs_across_classes(_with_class(unsettled, "doc_id", stars), texts, similarity)
-    missed = written(_checked_links(pairs, texts, similarity))
+    missed = _checked_links(pairs, texts, similarity)
     if not missed.isEmpty():
         stars = written(connected_components(stars.unionByName(missed)))
 
@@ -232,7 +232,7 @@ def _checked_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -
         return pa.array(Shingles(a, size).similarity(Shingles(b, size)) >= similarity.threshold)
 
     links = pairs.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)"))
-    return (
+    return written(
         links.distinct()
         .join(texts.selectExpr("doc_id AS low", "text AS low_text"), "low")
         .join(texts.selectExpr("doc_id AS high", "text AS high_text"), "high")
