@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.arrays import HashIndex, distinct_pairs, lists, records, run_starts
 from courtcast.llm.licence_texts import ENDINGS, FAMILIES, GRANTS, LOOK_ALIKES, Family
 from courtcast.llm.text import Words, text_function
+from courtcast.operators.skew import hash_sample
 
 UNKNOWN = "unknown"
 MIN_PROBABILITY = 0.5
@@ -140,7 +141,8 @@ def find_licences(
 
 def _background(docs: DataFrame, count: int) -> list[str]:
     """Paragraphs of the corpus that surely hold no notice."""
-    lines = docs.selectExpr(r"explode(split(make_valid_utf8(text), '\n')) AS line")
+    drawn = hash_sample(docs.select("doc_id", "text"), count, ["doc_id", "text"])
+    lines = drawn.selectExpr(r"explode(split(make_valid_utf8(text), '\n')) AS line")
     lines = lines.where(f"octet_length(line) BETWEEN 1 AND {BACKGROUND_PARAGRAPH_BYTES}")
     sample = lines.orderBy(F.xxhash64("line"), "line").limit(count)
     plain = sample.where("line NOT RLIKE '(?i)licen[cs]|rights|permi|domain|unauthori| under '")
