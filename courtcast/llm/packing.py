@@ -68,14 +68,18 @@ def pack_documents(
     Every row is packed, whatever its id and however often it is repeated.
     """
     use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = StructType.fromDDL(_PIECES)
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(filter(len, batches), None)) is None:
             return
-        documents = _documents(chain([first], batches), Encoder(shared.value), packing.end_id)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        documents = _documents(chain([first], batches), shared.value["encoder"], packing.end_id)
         sequences = enumerate(pack_online(documents, packing), first["task"][0].as_py() << 32)
         for some in batched(sequences, _SEQUENCES_PER_BATCH):
             rows = [

@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from courtcast.llm.arrays import byte_strings, flat_bytes, mix, offsets, ranges
 from courtcast.llm.text import hash_pieces
 
-# A task remembers up to this many words, and forgets them all once it holds this many ids.
-MEMO_WORDS = 2**20
-MEMO_IDS = 2**22
+# An encoder remembers up to this many words, and forgets them all once it holds this many ids.
+MEMO_WORDS = 2**21
+MEMO_IDS = 2**23
 
 _WORDS_PER_CALL = 256
 
