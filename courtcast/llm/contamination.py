@@ -4,11 +4,11 @@ Both sides keep the least k-gram hash of every window of words as a fingerprint.
 the same one, so joining the fingerprints reaches every shared window. Each hit is then extended to
 the windows around it that the benchmark has too, and these merge into spans.
 
-The documents are never shuffled: the benchmark's fingerprints are broadcast, in shards of a checked
-size, and joined inside the tasks that scan the documents.
+A benchmark of a checked size is broadcast and joined inside the tasks that scan the documents,
+which are then never shuffled. A larger one meets them in the shuffled join of ``fingerprints``,
+with the same result.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,23 +16,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions import named
 from courtcast.llm.arrays import HashIndex, lists, merge_spans, ranges, records, run_starts
-from courtcast.llm.text import Minimisers, Words, text_function
-from courtcast.session import written
+from courtcast.llm.fingerprints import fingerprints, item_fingerprints, joined_overlap
+from courtcast.llm.text import Words, text_function
 
 WINDOW_WORDS = 13
 MAX_HIT_SHARE = 0.05
 
-# The benchmark text that is indexed and broadcast at once. More takes one pass for each such shard.
-SHARD_BYTES = 16 * 2**20
+# The most benchmark text that is indexed in one place and broadcast.
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _OVERLAP = """STRUCT<
     n_words: BIGINT, spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, item_ids: ARRAY<BIGINT>>"""
 
 
 class _Index(NamedTuple):
-    """Sorted hashes of a shard. The items with window ``w`` start at ``first_item[w]``."""
+    """Sorted hashes of a benchmark. The items with window ``w`` start at ``first_item[w]``."""
 
     window_sizes: list[int]
     fingerprints: np.ndarray
@@ -46,7 +45,7 @@ def benchmark_overlap(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     max_hit_share: float = MAX_HIT_SHARE,
-    shard_bytes: int = SHARD_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """What each row of ``docs`` shares with the items (``item_id``, ``text``) of a benchmark.
 
@@ -59,7 +58,7 @@ def benchmark_overlap(
     alone, whatever its id. A repeated item counts once, and one without an id hits words but is
     not listed.
     """
-    rows = _with_overlap(docs.select("doc_id", "text"), benchmark, window, shard_bytes)
+    rows = _with_overlap(docs.select("doc_id", "text"), benchmark, window, max_broadcast_bytes)
     return _judged(rows, max_hit_share).select(
         "doc.doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated"
     )
@@ -70,10 +69,10 @@ def drop_contaminated(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     max_hit_share: float = MAX_HIT_SHARE,
-    shard_bytes: int = SHARD_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not find contaminated."""
-    rows = _judged(_with_overlap(docs, benchmark, window, shard_bytes), max_hit_share)
+    rows = _judged(_with_overlap(docs, benchmark, window, max_broadcast_bytes), max_hit_share)
     return rows.where("NOT contaminated").select("doc.*")
 
 
@@ -86,37 +85,16 @@ def _judged(rows: DataFrame, max_hit_share: float) -> DataFrame:
 
 
 def _with_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
+    docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int
 ) -> DataFrame:
     """Each row as the record ``doc``, with its ``n_words``, ``spans`` and ``item_ids``."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''")
     items = items.distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
-    count = math.ceil(size / shard_bytes)
-    first, *others = (
-        items.where(f"pmod(xxhash64(item_id, text), {count}) = {shard}") for shard in range(count)
-    )
-    rows = docs.select(F.struct("*").alias("doc"), _overlap(first, window))
-    rows = rows.select("doc", "overlap.*")
-    digest = "unhex(md5(text))"
-    for shard in others:
-        hits = docs.select(*named(digest=digest), _overlap(shard, window))
-        hits = written(hits.where("size(overlap.spans) > 0").dropDuplicates(["digest"]))
-        rows = rows.join(hits, F.expr("unhex(md5(doc.text)) = digest"), "left").selectExpr(
-            "doc",
-            "n_words",
-            "concat(spans, coalesce(overlap.spans, array())) AS spans",
-            "array_union(item_ids, coalesce(overlap.item_ids, array())) AS item_ids",
-        )
-    if not others:
-        return rows
-    merged = """aggregate(sort_array(spans), slice(spans, 1, 0), (done, span) ->
-        if(try_element_at(done, -1).end >= span.start,
-           array_append(slice(done, 1, size(done) - 1), named_struct(
-               'start', element_at(done, -1).start,
-               'end', greatest(element_at(done, -1).end, span.end))),
-           array_append(done, span)))"""
-    return rows.select("doc", "n_words", *named(spans=merged, item_ids="sort_array(item_ids)"))
+    if size > max_broadcast_bytes:
+        return joined_overlap(docs, items, window)
+    rows = docs.select(F.struct("*").alias("doc"), _overlap(items, window))
+    return rows.select("doc", "overlap.*")
 
 
 def _overlap(items: DataFrame, window: int) -> Column:
@@ -126,29 +104,20 @@ def _overlap(items: DataFrame, window: int) -> Column:
     return find.asNondeterministic()("text").alias("overlap")
 
 
-def _fingerprints(words: Words, window: int) -> Minimisers:
-    """With k just over half the window, about one k-gram in four is kept for 13 words."""
-    return words.minimisers(window // 2 + 1, window)
-
-
 def _index(items: pa.Table, window: int) -> _Index:
     words = Words(items["text"].combine_chunks())
-    size_of = np.minimum(words.count, window)
-    sizes = np.unique(size_of[size_of > 0]).tolist() or [window]
-    fingerprints, windows, owners = [], [], []
-    for size in sizes:
-        kept = _fingerprints(words, size)
-        kept = kept.take(size_of[words.row[kept.position]] == size)
+    by_size = item_fingerprints(words, window)
+    windows, owners = [], []
+    for size, kept in by_size.items():
         starts = ranges(kept.first_window, kept.windows)
-        fingerprints.append(kept.hash)
         windows.append(words.grams_at(starts, size))
         owners.append(words.row[starts])
     distinct, number = np.unique(np.concatenate(windows), return_inverse=True)
     listed = pa.table({"window": number, "item_id": items["item_id"].take(np.concatenate(owners))})
     listed = listed.drop_null().sort_by("window")
     return _Index(
-        window_sizes=sizes,
-        fingerprints=np.unique(np.concatenate(fingerprints)),
+        window_sizes=list(by_size),
+        fingerprints=np.unique(np.concatenate([kept.hash for kept in by_size.values()])),
         windows=distinct,
         first_item=np.searchsorted(listed["window"].to_numpy(), np.arange(len(distinct) + 1)),
         item_ids=listed["item_id"].to_numpy(),
@@ -156,11 +125,11 @@ def _index(items: pa.Table, window: int) -> _Index:
 
 
 def _find(words: Words, index: _Index) -> pa.Array:
-    fingerprints, windows = HashIndex(index.fingerprints), HashIndex(index.windows)
+    wanted, windows = HashIndex(index.fingerprints), HashIndex(index.windows)
     matches = []
     for size in index.window_sizes:
-        kept = _fingerprints(words, size)
-        hits = kept.take(fingerprints.find(kept.hash)[0])
+        kept = fingerprints(words, size)
+        hits = kept.take(wanted.find(kept.hash)[0])
         around = ranges(hits.first_window, hits.windows)
         shared, number = windows.find(words.grams_at(around, size))
         matches.append([around[shared], around[shared] + size, number])

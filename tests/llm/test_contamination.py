@@ -3,7 +3,7 @@
 import pytest
 
 from courtcast.llm import queries
-from courtcast.llm.contamination import SHARD_BYTES, benchmark_overlap, drop_contaminated
+from courtcast.llm.contamination import MAX_BROADCAST_BYTES, benchmark_overlap, drop_contaminated
 from tests.compare import assert_rows, assert_same_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -16,6 +16,8 @@ from tests.llm.corpus import (
     words_of,
 )
 
+both_routes = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "join"])
+
 
 def benchmark(spark, rows):
     return frame(spark, rows, item_id="BIGINT", text="STRING")
@@ -42,16 +44,16 @@ def test_sample_documents_match_sql(spark, data_root):
     assert_same_table(found, stated_result("benchmark_contamination", data_root / "sf0.01"))
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 1500], ids=["one shard", "several"])
-def test_dense_overlaps_short_items_and_odd_rows(spark, many_tasks, shard_bytes):
+@both_routes
+def test_dense_overlaps_short_items_and_odd_rows(spark, many_tasks, limit):
     lengths = [7, 9, 12, 13, 14, 20, 40, 200, 300]
     items = [(no * 7, " ".join(prose(length, no, 2))) for no, length in enumerate(lengths)]
     items += [items[3], (99, items[3][1]), (None, "ONE"), (5, "ünï 😀"), (6, None), (8, "...")]
     texts = [" ".join(prose(no * 3, f"doc{no}", 2)) for no in range(60)] + ODD_TEXTS
     texts.append(f"{sentence(100_000, 'long')} {items[5][1].replace(' ', ',\n')}")
-    rows = [*enumerate(texts), (50, texts[50]), (None, texts[51])]
+    rows = [*enumerate(texts), (50, texts[50]), (None, texts[51]), (None, None), (52, texts[53])]
     docs = documents(spark, rows)
-    found = benchmark_overlap(docs, benchmark(spark, items), shard_bytes=shard_bytes)
+    found = benchmark_overlap(docs, benchmark(spark, items), max_broadcast_bytes=limit)
     found = [(*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in found.collect()]
     assert sorted(found, key=repr) == sorted((brute_force(*row, items) for row in rows), key=repr)
 
@@ -66,6 +68,24 @@ def test_a_twentieth_of_the_words_contaminates_and_nothing_is_shuffled(spark):
     assert "hashpartitioning" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_an_empty_benchmark_hits_nothing(spark):
-    found = benchmark_overlap(documents(spark, [(1, sentence(20, 0))]), benchmark(spark, []))
+def test_a_joined_benchmark_with_a_common_prompt_drops_those_who_quote_it(spark):
+    prompt = sentence(40, "prompt")
+    items = benchmark(spark, [(no, f"{prompt} {sentence(20, -no)}") for no in range(1, 300)])
+    rows = [(no, f"{sentence(50, no)} {prompt if no % 3 else ''}") for no in range(300)]
+    docs = documents(spark, [*rows, rows[0], (None, None)])
+    kept = drop_contaminated(docs, items, max_broadcast_bytes=1000)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id"), [(no,) for no in [*range(0, 300, 3), 0, None]])
+
+
+@both_routes
+def test_an_empty_benchmark_hits_nothing(spark, limit):
+    docs = documents(spark, [(1, sentence(20, 0))])
+    found = benchmark_overlap(docs, benchmark(spark, []), max_broadcast_bytes=limit)
     assert_rows(found, [(1, 20, 0, [], [], False)])
+
+
+@both_routes
+def test_no_documents_give_no_rows(spark, limit):
+    items = benchmark(spark, [(1, sentence(20, 0))])
+    assert benchmark_overlap(documents(spark, []), items, max_broadcast_bytes=limit).isEmpty()
