@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages of ``courtcast.llm``.
 
 ``sf_dir`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each
-stage works on everything that the one before it kept.
+stage works on everything that the one before it kept, and reads every text whole, however long.
+An empty table gives an empty one. Up to packing, other columns pass through as they are, whatever
+their names and with their nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,42 @@ from courtcast.session import written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that the model rejects."""
+    """Learn from the labelled documents, and drop those that the model rejects.
+
+    Each row is judged by its text alone, and a null text as an empty one. Without labels all stay.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null and empty texts are one group. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Null and empty stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder, and count the characters again."""
+    """Replace each secret by a placeholder, and count the characters again.
+
+    No row is dropped. A null text stays null, with a null count.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 ids."""
+    """Tokenize the documents and place their pieces in sequences of 2048 ids.
+
+    Every row is packed, repeated or not. A null or empty text is just the id that ends a document.
+    """
     return pack_documents(docs, tokenizer_file())
 
 

@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from courtcast.llm.queries import tokenizer_file
 from courtcast.session import written
+from tests.compare import assert_rows
 from tests.llm.corpus import edited, frame, prose, sentence
 
 COLUMNS = dict(doc_id="BIGINT", text="STRING", lang="STRING", source="STRING", n_chars="BIGINT")
@@ -47,5 +48,18 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert found == clean | {150: "", 500: "my [REDACTED] leaked"}
 
 
+def test_each_stage_takes_odd_rows(spark, tmp_path):
+    odd = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id")]
+    odd.append((4, sentence(100_000, "long")))
+    folder = write_tables(spark, tmp_path, odd, [(None, 1), (1, None)], [(None, None), (1, "")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        if name == "packing":
+            result = result.where("start = 0")
+        expected = [1, 3, None, 4] if name == "near_duplicates" else [no for no, _ in odd]
+        assert_rows(result.select("doc_id"), [(no,) for no in expected])
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()
