@@ -83,8 +83,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     if not missed.isEmpty():
         stars = written(connected_components(stars.unionByName(missed)))
 
-    copies = signed.select("doc_id", "digest").join(originals, "digest")
-    return _with_class(copies, "original", stars).select("doc_id", "class_id")
+    # Exact copies enter only this join. Both sides are stored, so Spark can split a large group.
+    classes = written(_with_class(originals, "original", stars).select("digest", "class_id"))
+    return signed.join(classes, "digest").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
