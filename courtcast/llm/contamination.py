@@ -58,7 +58,7 @@ def benchmark_overlap(
     alone, whatever its id. A repeated item counts once, and one without an id hits words but is
     not listed.
     """
-    rows = _with_overlap(docs.select("doc_id", "text"), benchmark, window, max_broadcast_bytes)
+    rows = _with_overlap(docs, "doc_id", benchmark, window, max_broadcast_bytes)
     return _judged(rows, max_hit_share).select(
         "doc.doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated"
     )
@@ -72,8 +72,8 @@ def drop_contaminated(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not find contaminated."""
-    rows = _judged(_with_overlap(docs, benchmark, window, max_broadcast_bytes), max_hit_share)
-    return rows.where("NOT contaminated").select("doc.*")
+    rows = _with_overlap(docs, "*", benchmark, window, max_broadcast_bytes)
+    return _judged(rows, max_hit_share).where("NOT contaminated").select("doc.*")
 
 
 def _judged(rows: DataFrame, max_hit_share: float) -> DataFrame:
@@ -85,15 +85,15 @@ def _judged(rows: DataFrame, max_hit_share: float) -> DataFrame:
 
 
 def _with_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int
+    docs: DataFrame, carried: str, benchmark: DataFrame, window: int, max_broadcast_bytes: int
 ) -> DataFrame:
-    """Each row as the record ``doc``, with its ``n_words``, ``spans`` and ``item_ids``."""
+    """Each row's ``carried`` columns as ``doc``, with ``n_words``, ``spans`` and ``item_ids``."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''")
     items = items.distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
     if size > max_broadcast_bytes:
-        return joined_overlap(docs, items, window)
-    rows = docs.select(F.struct("*").alias("doc"), _overlap(items, window))
+        return joined_overlap(docs, carried, items, window)
+    rows = docs.select(F.struct(carried).alias("doc"), _overlap(items, window))
     return rows.select("doc", "overlap.*")
 
 

@@ -45,8 +45,8 @@ def item_fingerprints(items: Words, window: int) -> dict[int, Minimisers]:
     return by_size
 
 
-def joined_overlap(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Each row as the record ``doc``, with its ``n_words``, ``spans`` and ``item_ids``."""
+def joined_overlap(docs: DataFrame, carried: str, items: DataFrame, window: int) -> DataFrame:
+    """Each row's ``carried`` columns as ``doc``, with ``n_words``, ``spans`` and ``item_ids``."""
     known = written(items.select("item_id", F.inline(_of_items(window))))
     sizes = known.selectExpr("collect_set(size)").first()[0] or [window]
     wanted = written(known.select("fingerprint").distinct())
@@ -69,7 +69,7 @@ def joined_overlap(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         .agg(*named(item_ids="sort_array(collect_set(item_id))"))
     )
     return (
-        docs.select(F.struct("*").alias("doc"), *named(doc_key=_DOC_KEY))
+        docs.select(F.struct(carried).alias("doc"), *named(doc_key=_DOC_KEY))
         .join(scanned.groupBy("doc_key").agg(*named(n_words="max(n_words)")), "doc_key")
         .join(_merged_spans(shared), "doc_key", "left")
         .join(item_ids, "doc_key", "left")
