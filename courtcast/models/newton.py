@@ -63,6 +63,16 @@ class Newton:
         self._steps = 0
         self._best_point, self._best_objective = self.point, np.inf
 
+    def progress(self) -> list[float]:
+        """How far the fit has come, as plain numbers that a table can hold."""
+        counters = [self._steps, self._best_objective]
+        return np.concatenate([counters, self.point, self._best_point]).tolist()
+
+    def resume(self, progress: list[float]) -> None:
+        """Go on from the ``progress`` of a fit with the same settings and rows."""
+        self._steps, self._best_objective = int(progress[0]), progress[1]
+        self.point, self._best_point = np.split(np.array(progress[2:]), 2)
+
     def derivatives(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The log loss of these rows at the current point, its gradient and its Hessian."""
         design = np.ones((len(labels), len(self.point)))

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.models import OneSidedLabelsError, logistic, newton
+from courtcast.models import OneSidedLabelsError, large_leagues, logistic, newton
 from courtcast.models.backtest import walk_forward_backtest
+from courtcast.models.large_leagues import ROWS_PER_BLOCK, fit_large_leagues, stored_fit
 from courtcast.models.leagues import TRAINING_ROW_WEIGHT, compare_league_models, fit_league_models
 from courtcast.models.logistic import fit_logistic, fit_logistic_models
 from courtcast.models.newton import LogisticSettings, Newton, moments
@@ -16,8 +17,8 @@ from courtcast.operators.baselines import with_seed_baseline
 from courtcast.operators.features import input_columns
 from courtcast.operators.skew import hash_sample
 from courtcast.seasons import SEASONS
-from courtcast.session import in_parallel
-from courtcast.sources.tables import read_table
+from courtcast.session import in_parallel, written
+from courtcast.sources.tables import read_table, small_table
 from tests.brute_force import area_under_curve, log_loss, logistic_chances, standardise
 from tests.compare import assert_rows, assert_same_frame
 
@@ -201,6 +202,27 @@ def test_each_league_gets_its_own_model(model_rows, games, shared_model, hot_abo
     assert_rows(result, expected, tolerance=1e-8)
 
 
+def test_any_number_of_large_leagues_share_their_passes(spark, monkeypatch):
+    chance, settings = np.random.default_rng(0), LogisticSettings()
+    sizes = [5 * ROWS_PER_BLOCK, *[30] * 60]
+    tables = [chance.normal(size=(size, 4)) for size in sizes]
+    for table in tables:
+        table[:, -1] = table[:, -1] < table[:, 0]
+    rows = [{"league_id": no, "numbers": row} for no, own in enumerate(tables) for row in own]
+    games = small_table(spark, rows, {"league_id": "BIGINT", "numbers": "ARRAY<DOUBLE>"})
+    stored = []
+    monkeypatch.setattr(large_leagues, "written", lambda rows: stored.append(1) or written(rows))
+    result = fit_large_leagues(games.repartition(5), settings).collect()
+    fits = {league: stored_fit(settings, *state) for league, *state in result}
+    assert len(result) == len(sizes) and len(stored) < 10
+    for no, table in enumerate(tables):
+        expected = Newton(settings, moments(table[:, :-1], table[:, -1]))
+        while not expected.done:
+            expected.step(expected.derivatives(table[:, :-1], table[:, -1]))
+        assert np.allclose(fits[no].point, expected.point, atol=1e-9)
+    assert fit_large_leagues(games.limit(0), settings).isEmpty()
+
+
 def test_promotions_keep_earlier_versions(namespace, shared_model, training):
     registry = Registry(namespace)
     other = fit_logistic(training, LogisticSettings(0.001))
