@@ -8,7 +8,8 @@
    the suffixes that match that far are then extended to the left, word by word.
 
 The suffixes of a very common head are sorted in several parts. The first copies of a window in each
-part are then compared once more, so the result is the same as without parts.
+part are then compared in salted groups, and the first copies of those groups once more, so the
+result is the same as without parts.
 """
 
 from collections.abc import Iterator
@@ -96,7 +97,7 @@ def deduplicate_passages(docs: DataFrame, passages: Passages = Passages()) -> Da
         StructType.fromDDL(_MATCHES),
     )
     own_spans = F.expr("filter(spans, span -> span.text_hash = text_hash)")
-    marked = texts.join(_spans_by_owner(matches), "owner", "left").selectExpr(
+    marked = texts.join(_spans_by_owner(matches, passages), "owner", "left").selectExpr(
         "*", "explode(array(hash(text))) AS text_hash"  # A generator runs once, not once per span.
     )
     cut = text_function(_cut, _RESULT)("text", own_spans)
@@ -219,18 +220,29 @@ def _matches(suffixes: pa.RecordBatch, part: np.ndarray, passages: Passages) ->
     yield rows(at, extent_before[found], extent_after[found], True, is_copy > 0)
 
 
-def _spans_by_owner(matches: DataFrame) -> DataFrame:
+def _spans_by_owner(matches: DataFrame, passages: Passages) -> DataFrame:
     """Settle the windows that several parts may hold, and list each owner's ``spans`` of words."""
-    same = "OVER (PARTITION BY coalesce(passage, xxhash64(owner)))"
-    settled = matches.select("*", *named(lowest=f"min(owner) {same}", highest=f"max(owner) {same}"))
-    spans = settled.where("repeated OR lowest < highest").selectExpr(
+    settled = _settled(_settled(matches, passages.part_size), 1)
+    spans = settled.where("repeated").selectExpr(
         "owner",
         """transform(positions, position -> struct(text_hash, position - before AS start,
-            position + after AS end, is_copy OR owner > lowest AS is_copy)) AS spans""",
+            position + after AS end, is_copy)) AS spans""",
     )
     return spans.groupBy("owner").agg(*named(spans="flatten(collect_list(spans))"))
 
 
+def _settled(matches: DataFrame, groups: int) -> DataFrame:
+    """Compare the owners of each ``passage`` in so many groups. Each group's lowest stays open."""
+    same = f"OVER (PARTITION BY coalesce(passage, xxhash64(owner)), pmod(hash(owner), {groups}))"
+    owners = matches.select("*", *named(lowest=f"min(owner) {same}", highest=f"max(owner) {same}"))
+    verdicts = {
+        "repeated": F.expr("repeated OR lowest < highest"),
+        "is_copy": F.expr("is_copy OR owner > lowest"),
+        "passage": F.expr("if(owner = lowest, passage, NULL)"),
+    }
+    return owners.withColumns(verdicts).drop("lowest", "highest")
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words, flat = Words(texts), spans.flatten()
     row = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
