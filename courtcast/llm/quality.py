@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions import double, named
+from courtcast.operators.skew import max_task_rows
 from courtcast.session import written
 
 MIN_WORDS = 10
@@ -29,7 +30,6 @@ _PRIOR_RIGHT_IF_BAD = 0.4
 _PRIOR_TEXTS = 20
 
 _TOLERANCE = 1e-4
-_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -153,9 +153,12 @@ def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
     """Estimate a ``LabelModel`` from the ``votes`` of all rows.
 
     The corpus is read once, to count each pattern of votes. There are at most ``3 ** rules`` of
-    them, so the steps that follow cost the same at any scale.
+    them, so the steps that follow cost the same at any scale. Each step raises the posterior
+    density of the estimate, and they go on until it has settled.
     """
-    patterns = written(voted.groupBy("votes").count().repartition(1)).coalesce(1)
+    patterns = written(voted.groupBy("votes").count())
+    if 3**rules <= max_task_rows(voted):
+        patterns = patterns.coalesce(1)  # Spares each step a shuffle.
 
     def rate(weight: str, event: str, among: str, prior: float) -> str:
         def total(condition: str) -> str:
@@ -177,9 +180,8 @@ def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
     model = LabelModel(
         _PRIOR_GOOD_SHARE, [_PRIOR_RIGHT_IF_GOOD] * rules, [_PRIOR_RIGHT_IF_BAD] * rules
     )
-    for _ in range(_MAX_STEPS):
+    while True:
         expected = patterns.withColumn("good", model.probability("votes"))
         previous, model = model, LabelModel(*expected.agg(*estimates).first())
         if model.distance(previous) < _TOLERANCE:
-            break
-    return model
+            return model
