@@ -156,9 +156,10 @@ def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
     them, so the steps that follow cost the same at any scale. Each step raises the posterior
     density of the estimate, and they go on until it has settled.
     """
-    patterns = written(voted.groupBy("votes").count())
-    if 3**rules <= max_task_rows(voted):
-        patterns = patterns.coalesce(1)  # Spares each step a shuffle.
+    counts = voted.groupBy("votes").count()
+    # Few patterns go into one file and one task, which spares each step a shuffle.
+    few = 3**rules <= max_task_rows(voted)
+    patterns = written(counts.repartition(1)).coalesce(1) if few else written(counts)
 
     def rate(weight: str, event: str, among: str, prior: float) -> str:
         def total(condition: str) -> str:
