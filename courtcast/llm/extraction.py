@@ -1,7 +1,8 @@
 """The main text of web pages, by differencing each page with the nearest one on its host.
 
 Pages with neighbouring paths are built from the same template. The text lines of two such pages are
-aligned by their longest common subsequence, and the lines that they share are deleted.
+aligned by their longest common subsequence, and the lines that they share are deleted. A copy shows
+no template, so all pages of a run of copies are differenced with the nearest page outside the run.
 
 The markup settles the two cases that a difference cannot. Furniture that changes from page to page,
 such as adverts and reader comments, goes where it is declared as such. Paragraphs of a declared
@@ -11,7 +12,7 @@ Only line hashes are sorted and paired. The text meets the verdicts in one join
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -53,17 +54,8 @@ def extract_main_text(
         ),
         text_function(_outlines, _OUTLINE)("html").alias("outline"),
     )
-    paired = _with_neighbours(written(outlines.where("host IS NOT NULL")))
-
-    @F.arrow_udf("ARRAY<BOOLEAN>")
-    def template(own: pa.Array, neighbours: pa.Array) -> pa.Array:
-        lines = [
-            _template_lines(page.as_py(), others.as_py(), max_shared_content)
-            for page, others in zip(own, neighbours)
-        ]
-        return pa.array(lines, pa.list_(pa.bool_()))
-
-    verdicts = written(paired.select("page", template("own", "neighbours").alias("template")))
+    runs = _with_run_ends(_sliced(written(outlines.where("host IS NOT NULL"))), max_shared_content)
+    verdicts = _differenced(runs)
     content = text_function(_content, "ARRAY<STRING>")("html").alias("content")
     kept = "filter(content, (line, number) -> get(template, number) IS NOT TRUE)"
     return (
@@ -97,42 +89,89 @@ def _content(pages: pa.Array) -> pa.Array:
     return pa.array([[None if b.furniture else b.text for b in blocks] for blocks in lines])
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Each distinct page as ``own``, with the ``neighbours`` before and after it on its host.
-
-    A host may span many tasks. Each task's slice of it therefore borrows the last page of the slice
-    before and the first page of the slice after.
-    """
-    pages = written(
-        outlines.repartitionByRange("host", "path", "page")
+def _sliced(outlines: DataFrame) -> DataFrame:
+    """Each distinct page with any text as ``own``, in a ``slice`` that rises along the paths."""
+    return written(
+        outlines.where("size(outline.lines) > 0")
+        .repartitionByRange("host", "path", "page")
         .withColumn("slice", F.spark_partition_id())
         .dropDuplicates(["host", "path", "page"])
         .selectExpr("host", "slice", "struct(path, page, outline.*) AS own")
     )
-    slices = "OVER (PARTITION BY host ORDER BY slice)"
+
+
+def _with_neighbours(pages: DataFrame, before: str = "true", after: str = "true") -> DataFrame:
+    """Add the nearest pages ``before`` and ``after`` each on its host that meet these conditions.
+
+    A host may span many tasks. Each task's slice of it therefore borrows the last such page of all
+    slices before and the first of all slices after.
+    """
+    earlier, later = f"if({before}, own, NULL)", f"if({after}, own, NULL)"
+    slices = "IGNORE NULLS OVER (PARTITION BY host ORDER BY slice)"
     borrowed = (
         pages.groupBy("host", "slice")
-        .agg(*named(first="min(own)", last="max(own)"))
+        .agg(*named(first=f"min({later})", last=f"max({earlier})"))
         .selectExpr("host", "slice", f"array(lag(last) {slices}, lead(first) {slices}) AS ends")
         .selectExpr("host", "slice", "explode(array_compact(ends)) AS own", "true AS borrowed")
     )
-    order = "OVER (PARTITION BY host, slice ORDER BY own.path, own.page)"
-    other = "struct(own.path, own.lines)"
+    order = "IGNORE NULLS OVER (PARTITION BY host, slice ORDER BY own.path, own.page)"
     return (
         pages.unionByName(borrowed, allowMissingColumns=True)
-        .selectExpr("*", f"array(lag({other}) {order}, lead({other}) {order}) AS neighbours")
+        .select("*", *named(before=f"lag({earlier}) {order}", after=f"lead({later}) {order}"))
         .where("borrowed IS NULL")
-        .selectExpr("own.page", "own", "array_compact(neighbours) AS neighbours")
     )
 
 
-def _template_lines(own: dict, neighbours: list[dict], max_shared_content: float) -> list[bool]:
-    """Which lines a page shares with its nearest neighbour that is not a copy of it."""
-    for other in sorted(neighbours, key=lambda n: -len(commonprefix([n["path"], own["path"]]))):
-        shared = set(common_subsequence(own["lines"], other["lines"]))
-        if sum(own["content"][n] for n in shared) <= max_shared_content * sum(own["content"]):
-            return [n in shared and not stays for n, stays in enumerate(own["stays"])]
-    return []
+def _with_run_ends(pages: DataFrame, max_shared_content: float) -> DataFrame:
+    """Mark the page that ``opens`` and the one that ``closes`` each run of adjacent copies.
+
+    A mark is the length of the path that the page has in common with the one beyond the run.
+    """
+
+    def mark(first: dict | None, second: dict | None) -> int | None:
+        if first is None or second is None:
+            return 0
+        if _are_copies(first, second, max_shared_content):
+            return None
+        return len(commonprefix([first["path"], second["path"]]))
+
+    @F.arrow_udf("ARRAY<INT>")
+    def marks(before: pa.Array, own: pa.Array, after: pa.Array) -> pa.Array:
+        found = [[mark(a, b), mark(b, c)] for a, b, c in _rows(before, own, after)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    marked = _with_neighbours(pages).withColumn("marks", marks("before", "own", "after"))
+    own = F.col("own").withField("opens", marked.marks[0]).withField("closes", marked.marks[1])
+    return written(marked.select("host", "slice", own.alias("own")))
+
+
+def _are_copies(a: dict, b: dict, max_shared_content: float) -> bool:
+    return a["lines"] == b["lines"] or all(
+        sum(own["content"][n] for n in common_subsequence(own["lines"], other["lines"]))
+        > max_shared_content * sum(own["content"])
+        for own, other in ((a, b), (b, a))
+    )
+
+
+def _differenced(runs: DataFrame) -> DataFrame:
+    """Flag as ``template`` the lines that a page shares with the page nearest to its run."""
+
+    def template_lines(own: dict, other: list[int]) -> list[bool]:
+        shared = set(common_subsequence(own["lines"], other))
+        return [n in shared and not stays for n, stays in enumerate(own["stays"])]
+
+    @F.arrow_udf("ARRAY<BOOLEAN>")
+    def template(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array([template_lines(*row) for row in _rows(own, other)], pa.list_(pa.bool_()))
+
+    paired = _with_neighbours(runs, "own.closes IS NOT NULL", "own.opens IS NOT NULL")
+    nearest = F.expr("if(before IS NULL OR after.opens > before.closes, after.lines, before.lines)")
+    paired = paired.where(nearest.isNotNull())
+    return written(paired.select("own.page", template("own", nearest).alias("template")))
+
+
+def _rows(*columns: pa.Array) -> Iterator[list]:
+    return ([value.as_py() for value in row] for row in zip(*columns))
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> list[int]:

@@ -104,3 +104,17 @@ def test_copies_and_odd_rows(spark):
     cases += cases[:1] * 2
     assert_rows(texts(spark, [case[:3] for case in cases]), [case[::3] for case in cases])
     assert texts(spark, []).isEmpty()
+
+
+def test_every_copy_in_a_run_loses_the_template(spark, many_tasks, configure):
+    """The runs span several tasks, and lie at the start, in the middle and at the end of a host."""
+    configure("spark.sql.shuffle.partitions", 17)
+    paths = [(f"news/{story}?ref={no}", story) for story in (1, 3) for no in range(40)]
+    paths += [("news/2", 2)] + [("news/4", 4)] * 40
+    cases = [(path, "news", sentence(60, story)) for path, story in paths]
+    cases += [(f"sport/{story}", "sport", sentence(60, story)) for story in (5, 6)] * 5
+    rows = [
+        (no, f"http://a.example/{path}", undeclared(section, [story]))
+        for no, (path, section, story) in enumerate(cases)
+    ]
+    assert_rows(texts(spark, rows), [(no, case[2]) for no, case in enumerate(cases)])
