@@ -3,16 +3,20 @@
 Pages with neighbouring paths are built from the same template. The text lines of two such pages are
 aligned by their longest common subsequence, and the lines that they share are deleted. A copy shows
 no template, so all pages of a run of copies are differenced with the nearest page outside the run.
+Copies are known by what they do not share, so the size of the template has no say. Where a page
+shares most of its text with its partner, further pages tell template from copied article.
 
 The markup settles the two cases that a difference cannot. Furniture that changes from page to page,
 such as adverts and reader comments, goes where it is declared as such. Paragraphs of a declared
 article stay even if the neighbour quotes them too.
 
-Only line hashes are sorted and paired. The text meets the verdicts in one join at the end.
+Only hashes are sorted and paired. The text meets the verdicts in one join at the end.
 """
 
+import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import compress, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -25,16 +29,23 @@ from courtcast.llm.markup import Block, text_blocks
 from courtcast.llm.text import text_function
 from courtcast.session import written
 
-# A neighbour that has more than this share of a page's content is a copy, and shows no template.
-MAX_SHARED_CONTENT = 0.9
+# The least hashes of a line's word pairs. A changed word displaces at most two of them.
+SKETCH_SIZE = 8
+
+# A page, its partner and a further one.
+_WITH_FURTHER_PAGE = 3
+
+# In scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_OUTLINE = "STRUCT<lines: ARRAY<INT>, content: ARRAY<INT>, stays: ARRAY<BOOLEAN>>"
+_OUTLINE = """STRUCT<lines: ARRAY<INT>, content: ARRAY<INT>, stays: ARRAY<BOOLEAN>,
+    undeclared: ARRAY<INT>, sketches: ARRAY<ARRAY<INT>>>"""
+_DIFFERENCE = "STRUCT<template: ARRAY<BOOLEAN>, own_content: BIGINT, doubtful: BOOLEAN>"
 
 
-def extract_main_text(
-    pages: DataFrame, max_shared_content: float = MAX_SHARED_CONTENT
-) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each row, with a blank line between blocks.
 
     ``n_template_lines`` counts the lines that the difference deleted. A null page is an empty one
@@ -54,8 +65,8 @@ def extract_main_text(
         ),
         text_function(_outlines, _OUTLINE)("html").alias("outline"),
     )
-    runs = _with_run_ends(_sliced(written(outlines.where("host IS NOT NULL"))), max_shared_content)
-    verdicts = _differenced(runs)
+    runs = _with_run_ends(_sliced(written(outlines.where("host IS NOT NULL"))))
+    verdicts = _sparing_copied_articles(_differenced(runs), runs)
     content = text_function(_content, "ARRAY<STRING>")("html").alias("content")
     kept = "filter(content, (line, number) -> get(template, number) IS NOT TRUE)"
     return (
@@ -71,18 +82,33 @@ def extract_main_text(
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
-    """For each line its hash, its characters of content, and whether it stays even if shared."""
+    """For each line its hash, its characters of content, and whether it stays even if shared.
+
+    Only ``undeclared`` lines can be lost by a difference, so a page without any needs no sketches.
+    """
 
     def outline(blocks: list[Block]) -> dict:
+        lines = [zlib.crc32(block.text.encode()) - 2**31 for block in blocks]
+        content = ["" if b.furniture or b.linked else b.text for b in blocks]
+        stays = [b.article_prose and not b.furniture and not b.linked for b in blocks]
+        undeclared = [lines[n] for n, b in enumerate(blocks) if not b.furniture and not stays[n]]
         return {
-            "lines": [zlib.crc32(block.text.encode()) - 2**31 for block in blocks],
-            "content": [0 if b.furniture or b.linked else len(b.text) for b in blocks],
-            "stays": [b.article_prose and not b.furniture and not b.linked for b in blocks],
+            "lines": lines,
+            "content": list(map(len, content)),
+            "stays": stays,
+            "undeclared": undeclared,
+            "sketches": list(map(_sketch, content)) if undeclared else [],
         }
 
     return pa.array([outline(text_blocks(page)) for page in pages.to_pylist()])
 
 
+def _sketch(line: str) -> list[int]:
+    words = ["", *(_WORD.findall(line) or [line]), ""] if line else []
+    pairs = {zlib.crc32(" ".join(pair).encode()) for pair in pairwise(words)}
+    return [pair - 2**31 for pair in sorted(pairs)[:SKETCH_SIZE]]
+
+
 def _content(pages: pa.Array) -> pa.Array:
     """The text of each line, or null for declared furniture."""
     lines = map(text_blocks, pages.to_pylist())
@@ -122,7 +148,7 @@ def _with_neighbours(pages: DataFrame, before: str = "true", after: str = "true"
     )
 
 
-def _with_run_ends(pages: DataFrame, max_shared_content: float) -> DataFrame:
+def _with_run_ends(pages: DataFrame) -> DataFrame:
     """Mark the page that ``opens`` and the one that ``closes`` each run of adjacent copies.
 
     A mark is the length of the path that the page has in common with the one beyond the run.
@@ -131,7 +157,7 @@ def _with_run_ends(pages: DataFrame, max_shared_content: float) -> DataFrame:
     def mark(first: dict | None, second: dict | None) -> int | None:
         if first is None or second is None:
             return 0
-        if _are_copies(first, second, max_shared_content):
+        if _are_copies(first, second):
             return None
         return len(commonprefix([first["path"], second["path"]]))
 
@@ -145,29 +171,94 @@ def _with_run_ends(pages: DataFrame, max_shared_content: float) -> DataFrame:
     return written(marked.select("host", "slice", own.alias("own")))
 
 
-def _are_copies(a: dict, b: dict, max_shared_content: float) -> bool:
-    return a["lines"] == b["lines"] or all(
-        sum(own["content"][n] for n in common_subsequence(own["lines"], other["lines"]))
-        > max_shared_content * sum(own["content"])
-        for own, other in ((a, b), (b, a))
-    )
+def _are_copies(a: dict, b: dict) -> bool:
+    """Whether the content that only one of the pages has, if any, is mostly the other's, edited."""
+    if not any(a["content"] + b["content"]):
+        return a["lines"] == b["lines"]
+    only_a, only_b = _content_beyond(a, b), _content_beyond(b, a)
+    edited = 0
+    for own, other in (only_a, only_b), (only_b, only_a):
+        known = {pair for _, sketch in other for pair in sketch}
+        edited += sum(size for size, sketch in own if 2 * len(sketch & known) >= len(sketch) > 0)
+    return 2 * edited >= sum(size for size, _ in only_a + only_b)
+
+
+def _content_beyond(own: dict, other: dict) -> list[tuple[int, set[int]]]:
+    """The size and sketch of each line of content that the other page lacks."""
+    known = set(other["lines"])
+    return [
+        (size, set(own["sketches"] and own["sketches"][n]))
+        for n, size in enumerate(own["content"])
+        if size and own["lines"][n] not in known
+    ]
 
 
 def _differenced(runs: DataFrame) -> DataFrame:
-    """Flag as ``template`` the lines that a page shares with the page nearest to its run."""
+    """Flag as ``template`` the lines that a page shares with the page nearest to its run.
+
+    ``own_content`` counts the characters that are not shared. A page is ``doubtful`` if it would
+    lose more than these.
+    """
 
-    def template_lines(own: dict, other: list[int]) -> list[bool]:
+    def difference(own: dict, other: list[int]) -> dict:
         shared = set(common_subsequence(own["lines"], other))
-        return [n in shared and not stays for n, stays in enumerate(own["stays"])]
+        template = [n in shared and not stays for n, stays in enumerate(own["stays"])]
+        own_content = sum(size for n, size in enumerate(own["content"]) if n not in shared)
+        doubtful = sum(compress(own["content"], template)) > own_content
+        return {"template": template, "own_content": own_content, "doubtful": doubtful}
 
-    @F.arrow_udf("ARRAY<BOOLEAN>")
-    def template(own: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array([template_lines(*row) for row in _rows(own, other)], pa.list_(pa.bool_()))
+    @F.arrow_udf(_DIFFERENCE)
+    def differences(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array([difference(*row) for row in _rows(own, other)])
 
+    runs = runs.withColumn("own", F.col("own").dropFields("undeclared", "sketches"))
     paired = _with_neighbours(runs, "own.closes IS NOT NULL", "own.opens IS NOT NULL")
     nearest = F.expr("if(before IS NULL OR after.opens > before.closes, after.lines, before.lines)")
-    paired = paired.where(nearest.isNotNull())
-    return written(paired.select("own.page", template("own", nearest).alias("template")))
+    lines = "if(found.doubtful, arrays_zip(own.lines, own.content, found.template), NULL)"
+    return written(
+        paired.where(nearest.isNotNull())
+        .withColumn("found", differences("own", nearest))
+        .select("host", "own.page", "found.*", *named(lines=lines))
+    )
+
+
+def _sparing_copied_articles(differenced: DataFrame, runs: DataFrame) -> DataFrame:
+    """The final ``template`` flags of each ``page`` that loses any line.
+
+    A shared line that a further, different page of the host has too is template. The other shared
+    lines are a copied article if they outweigh the page's own content, and else the template of a
+    section of two pages. On a host without a further page the difference stands.
+    """
+    pages = runs.where("own.opens IS NOT NULL").select(
+        "host",
+        "own.undeclared",
+        *named(text="xxhash64(filter(own.lines, (line, n) -> own.content[n] > 0))"),
+    )
+
+    def on_further_page(rows: DataFrame, *keys: str) -> DataFrame:
+        further = named(further=f"count(DISTINCT text) >= {_WITH_FURTHER_PAGE}")
+        return written(rows.groupBy(*keys).agg(*further).where("further"))
+
+    hosts = on_further_page(pages, "host").withColumnRenamed("further", "has_further")
+    common = on_further_page(pages.withColumn("line", F.explode("undeclared")), "host", "line")
+    template = "transform(flags, line -> line.template AND coalesce(line.further, NOT copied))"
+    settled = (
+        differenced.selectExpr("host", "page", "own_content", "posexplode(lines) AS (number, at)")
+        .withColumn("line", F.col("at.lines"))
+        .join(common, ["host", "line"], "left")
+        .groupBy("host", "page", "own_content")
+        .agg(
+            *named(
+                flags="sort_array(collect_list(struct(number, at.template, further)))",
+                rare="sum(if(at.template AND further IS NULL, at.content, 0))",
+            )
+        )
+        .join(hosts, "host", "left")
+        .selectExpr("page", "flags", "has_further IS TRUE AND rare > own_content AS copied")
+        .selectExpr("page", template)
+    )
+    verdicts = differenced.where("NOT doubtful").select("page", "template").union(settled)
+    return written(verdicts.where("array_contains(template, true)"))
 
 
 def _rows(*columns: pa.Array) -> Iterator[list]:

@@ -118,3 +118,45 @@ def test_every_copy_in_a_run_loses_the_template(spark, many_tasks, configure):
         for no, (path, section, story) in enumerate(cases)
     ]
     assert_rows(texts(spark, rows), [(no, case[2]) for no, case in enumerate(cases)])
+
+
+def under_long_template(article: list[str]) -> str:
+    """An article amid over 2,000 characters of template, of which the markup declares nothing."""
+    top, bottom = (f"<div>{sentence(100, part)}</div>" for part in ("top", "bottom"))
+    return f"{top}<main>{''.join(f'<p>{line}</p>' for line in article)}</main>{bottom}"
+
+
+def assert_articles(spark, **hosts: list[list[str]]):
+    pages = list(enumerate((host, article) for host in hosts for article in hosts[host]))
+    rows = [(no, f"{host}.example/{no:03}", under_long_template(own)) for no, (host, own) in pages]
+    assert_rows(texts(spark, rows), [(no, "\n\n".join(own)) for no, (_, own) in pages])
+
+
+def test_short_and_missing_articles_lose_a_long_template(spark):
+    items = [[sentence(12, no)] for no in range(5)]
+    assert_articles(
+        spark,
+        short=items,
+        pair=items[:2],
+        gaps=[[], items[0], [], [], [], items[1], [sentence(300, "long")], []],
+        stub=[[], items[0]],
+    )
+
+
+def test_near_copies_keep_their_article_and_lose_the_template(spark, many_tasks):
+    story, other, third = ([sentence(60, (name, no)) for no in range(3)] for name in "abc")
+    edits = [[story[0], f"{story[1]} word{no}", story[2]] for no in range(7)]
+    assert_articles(
+        spark,
+        pair=[*edits[:2], other],
+        many=[other, *edits, third],
+        short=[[f"{sentence(12, 'item')} word{no}"] for no in range(4)] + [other],
+        extended=[story, [*story, sentence(30, "update")], other],
+        rewritten=[story, [*story[:2], sentence(60, "ending")], other],
+    )
+
+
+def test_near_copies_alone_on_their_host_lose_nothing(spark):
+    edits = [[sentence(60, "a"), f"{sentence(60, 'b')} word{no}"] for no in range(3)]
+    rows = [(no, f"a.example/{no}", "<p>".join(edit)) for no, edit in enumerate(edits)]
+    assert_rows(texts(spark, rows), [(no, "\n\n".join(edit)) for no, edit in enumerate(edits)])
