@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,32 @@ class Storage:
         """The path with its file system, and from the root."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def copy_in(self, source: str, path: str) -> None:
-        """Give the file ``path`` the content of ``source``, which may lie on any file system."""
-        origin = self._path(source)
-        reading = origin.getFileSystem(self._files.getConf()).open(origin)
-        with closing(reading), closing(self._files.create(self._path(path), True)) as writing:
-            reading.transferTo(writing)
+    @contextmanager
+    def staging_beside(self, path: str) -> Iterator[str]:
+        """A new hidden folder next to ``path``, which lasts as long as the block."""
+        folder = self._hidden_beside(path, "staging")
+        self._files.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._files.delete(folder, True)
+
+    def rename_file(self, source: str, path: str) -> None:
+        """Make ``source`` the file ``path``, in the place of any earlier one.
+
+        Where the file system cannot rename onto a file, the earlier one stays under a hidden name.
+        """
+        origin, target = self._path(source), self._path(path)
+        if self._files.isDirectory(target):
+            raise IsADirectoryError(path)
+        if self._files.rename(origin, target):
+            return
+        earlier = self._hidden_beside(path, "earlier")
+        if self.exists(path) and self._files.rename(target, earlier):
+            if self._files.rename(origin, target):
+                return
+            self._files.rename(earlier, target)
+        raise OSError(f"cannot rename {source} to {path}")
 
     def read_json(self, path: str) -> dict:
         stream = self._files.open(self._path(path))
@@ -53,3 +74,7 @@ class Storage:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    def _hidden_beside(self, path: str, kind: str):
+        target = self._files.makeQualified(self._path(path))
+        return self._path(target.getParent(), f".{kind}-{uuid.uuid4().hex}")
