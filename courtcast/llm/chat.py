@@ -27,6 +27,7 @@ MESSAGES_PER_RECORD = 512
 MESSAGE_ROW_WEIGHT = 20
 
 _CALL = ["conversation", "call_id"]
+_CONVERSATION = "struct(conv_id) AS conversation"
 _LAST_TURN = 2**63 - 1
 
 
@@ -43,7 +44,7 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     without a number come last, ties and repeated rows are ordered by content, and the turns
     without a ``conv_id`` are one conversation.
     """
-    return _numbered_messages(turns, tools).select(
+    return _numbered_messages(_messages(turns, tools), turns.selectExpr(_CONVERSATION)).select(
         "conversation.conv_id", "position", "message", "problems"
     )
 
@@ -54,27 +55,45 @@ def format_conversations(
     """The ``link_messages`` of each conversation as the JSON record ``{"messages":[...]}``.
 
     A conversation of more than ``messages_per_record`` goes on in further records, numbered by
-    ``part`` from 0. Each has its ``n_messages``, distinct ``problems`` and whether it is ``valid``.
+    ``part`` from 0. A record runs over that size rather than part a call from its results. Each
+    has its own ``n_messages`` and distinct ``problems``, and is ``valid`` only if no record of its
+    conversation has a problem.
     """
-    parts = _numbered_messages(turns, tools).groupBy(
-        "conversation", *named(part=f"(position - 1) DIV {messages_per_record}")
+    messages, sizes = _messages(turns, tools), turns.selectExpr(_CONVERSATION)
+    faulty = written(messages.where("size(problems) > 0").groupBy("conversation").count())
+    # A call and its results are adjacent, and go to the record in which the first of them falls.
+    exchange = "conversation, call_id, if(answered, NULL, position)"
+    start = f"min(position) OVER (PARTITION BY {exchange})"
+    records = (
+        _numbered_messages(messages, sizes)
+        .select("*", *named(stretch=f"({start} - 1) DIV {messages_per_record}"))
+        .groupBy("conversation", "stretch")
+        .agg(*named(messages="sort_array(collect_list(struct(position, message, problems)))"))
     )
-    gathered = "sort_array(collect_list(struct(position, message, problems)))"
-    return parts.agg(*named(messages=gathered)).select(
+    # A reused id can make an exchange that covers whole stretches, so the records are counted anew.
+    weight = MESSAGE_ROW_WEIGHT * messages_per_record
+    one_per_record = sizes.sample(1 / messages_per_record, seed=1)
+    records = numbered(records, ["conversation"], ["stretch"], weight, sized_by=one_per_record)
+    return records.join(faulty, "conversation", "left").select(
         "conversation.conv_id",
-        "part",
         *named(
+            part="position - 1",
             n_messages="bigint(size(messages))",
             problems="sort_array(array_distinct(flatten(messages.problems)))",
-            valid="size(flatten(messages.problems)) = 0",
+            valid="count IS NULL",
             json="""concat('{"messages":[', array_join(messages.message, ','), ']}')""",
         ),
     )
 
 
-def _numbered_messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def _numbered_messages(messages: DataFrame, sizes: DataFrame) -> DataFrame:
+    order = ["place", "call_id", "is_result", "turn", "message"]
+    return numbered(messages, ["conversation"], order, MESSAGE_ROW_WEIGHT, sized_by=sizes)
+
+
+def _messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     rows = turns.selectExpr(
-        "struct(conv_id) AS conversation",
+        _CONVERSATION,
         f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
         "role",
         "text",
@@ -90,9 +109,7 @@ def _numbered_messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         ),
     )
     linked = _linked(written(_parsed(rows.where(is_tool), tools)))
-    messages = plain.unionByName(linked, allowMissingColumns=True)
-    order = ["place", "call_id", "is_result", "turn", "message"]
-    return numbered(messages, ["conversation"], order, MESSAGE_ROW_WEIGHT, sized_by=rows)
+    return plain.unionByName(linked, allowMissingColumns=True)
 
 
 def _place(turn: str, anchor: str, depth: str = "0") -> str:
@@ -197,6 +214,7 @@ def _linked(rows: DataFrame) -> DataFrame:
         "is_result",
         "message",
         *named(
+            answered="calls > 0 AND results > 0",
             place=f"coalesce(place, own_place, {_place('turn', 'call_id')})",
             problems=f"sort_array(concat(problems, {problems}))",
         ),
