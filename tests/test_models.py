@@ -237,3 +237,10 @@ def test_promotions_keep_earlier_versions(namespace, shared_model, training):
     assert registry.load() == shared_model
     with pytest.raises(LookupError):
         registry.load("challenger")
+
+
+def test_tree_fits_get_tasks_by_their_rows_and_not_by_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    for games, tasks in [(20_000, 2), (160_000, 4)]:
+        rows = spark.range(games).selectExpr("id game_id", "int(id % 2) team1_won", "id diff_wins")
+        assert TreeTrainer(rows, games)._examples.rdd.getNumPartitions() == tasks
