@@ -1,5 +1,8 @@
 """What the jobs shuffle and store on the way to their tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from courtcast.operators import features
@@ -58,3 +61,10 @@ def test_rows_of_known_leagues_are_merged_without_a_copy(spark, namespace, monke
         cleared, by_league = rows.where(f"league_id IN ({version}, 3)"), namespace.by_league()
         namespace.merge("rows", new, ["league_id"], cleared, None, by_league, within_cleared=True)
     assert_rows(namespace.read("rows"), [(0, 0), (1, 1), (2, 2)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_stored_tables_are_compressed_with_zstd(spark, namespace, partition_by):
+    namespace.replace("rows", spark.range(4, numPartitions=1), partition_by=partition_by)
+    files = map(pq.read_metadata, Path(namespace.root).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
