@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtcast.operators import features
-from courtcast.session import written
+from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
 from tests.compare import assert_rows
 
@@ -68,3 +68,13 @@ def test_stored_tables_are_compressed_with_zstd(spark, namespace, partition_by):
     namespace.replace("rows", spark.range(4, numPartitions=1), partition_by=partition_by)
     files = map(pq.read_metadata, Path(namespace.root).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_jobs_keep_generated_code_compilable_unless_the_session_says_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT_SETTING)
+    namespaces.Namespace(session, str(tmp_path))
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "8000"
+    session.conf.set(METHOD_LIMIT_SETTING, "20000")
+    namespaces.Namespace(session, str(tmp_path))
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "20000"
