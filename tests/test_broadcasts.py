@@ -9,6 +9,8 @@ from tests.brute_force import game
 
 CASES = [
     ("evaluation.log_loss_improvement", "tourney_field"),
+    ("evaluation.baseline_comparison", "tourney_field"),
+    ("evaluation.baseline_comparison", "tourney_games"),
 ]
 
 
