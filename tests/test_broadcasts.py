@@ -11,6 +11,7 @@ CASES = [
     ("evaluation.log_loss_improvement", "tourney_field"),
     ("evaluation.baseline_comparison", "tourney_field"),
     ("evaluation.baseline_comparison", "tourney_games"),
+    ("predictions.enrich_predictions", "tourney_field"),
 ]
 
 
