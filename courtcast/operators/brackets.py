@@ -17,7 +17,7 @@ from courtcast.functions.seeds import REGIONS, SEEDS_PER_REGION, region_name
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.predictions import with_name
-from courtcast.operators.skew import spread
+from courtcast.operators.skew import shuffled_if_large, spread
 from courtcast.session import written
 
 # A region's seeds from the top of the bracket down; neighbours meet in round 1.
@@ -296,7 +296,7 @@ def _claims(seeds: DataFrame, per_slot: int) -> DataFrame:
 
 def _brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per bracket: its ``teams`` by line, and their ``preds`` by lower and higher id."""
-    known = forecasts.where("pred IS NOT NULL")
+    lines, known = shuffled_if_large(lines), forecasts.where("pred IS NOT NULL")
     for team in ("team_b", "team_a"):
         drawn = lines.selectExpr(*LEAGUE_SEASON, f"team_id AS {team}")
         known = known.join(drawn, [*LEAGUE_SEASON, team], "semi")

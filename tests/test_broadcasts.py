@@ -12,6 +12,7 @@ CASES = [
     ("evaluation.baseline_comparison", "tourney_field"),
     ("evaluation.baseline_comparison", "tourney_games"),
     ("predictions.enrich_predictions", "tourney_field"),
+    ("brackets.bracket_backtest", "tourney_field"),
 ]
 
 
