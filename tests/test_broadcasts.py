@@ -13,6 +13,7 @@ CASES = [
     ("evaluation.baseline_comparison", "tourney_games"),
     ("predictions.enrich_predictions", "tourney_field"),
     ("brackets.bracket_backtest", "tourney_field"),
+    ("brackets.bracket_summary", "tourney_field"),
 ]
 
 
