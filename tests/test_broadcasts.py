@@ -14,6 +14,7 @@ CASES = [
     ("predictions.enrich_predictions", "tourney_field"),
     ("brackets.bracket_backtest", "tourney_field"),
     ("brackets.bracket_summary", "tourney_field"),
+    ("brackets.round_advance_odds", "tourney_field"),
 ]
 
 
