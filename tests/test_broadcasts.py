@@ -15,6 +15,7 @@ CASES = [
     ("brackets.bracket_backtest", "tourney_field"),
     ("brackets.bracket_summary", "tourney_field"),
     ("brackets.round_advance_odds", "tourney_field"),
+    ("brackets.knockout_bracket", "tourney_field"),
 ]
 
 
