@@ -16,6 +16,8 @@ CASES = [
     ("brackets.bracket_summary", "tourney_field"),
     ("brackets.round_advance_odds", "tourney_field"),
     ("brackets.knockout_bracket", "tourney_field"),
+    ("intake.source_checks", "tourney_field"),
+    ("intake.source_checks", "teams"),
 ]
 
 
