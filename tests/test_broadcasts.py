@@ -18,6 +18,7 @@ CASES = [
     ("brackets.knockout_bracket", "tourney_field"),
     ("intake.source_checks", "tourney_field"),
     ("intake.source_checks", "teams"),
+    ("ratings.elo_backtest", "tourney_field"),
 ]
 
 
