@@ -19,6 +19,7 @@ CASES = [
     ("intake.source_checks", "tourney_field"),
     ("intake.source_checks", "teams"),
     ("ratings.elo_backtest", "tourney_field"),
+    ("evaluation.seed_baseline", "tourney_field"),
 ]
 
 
