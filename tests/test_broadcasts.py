@@ -20,6 +20,7 @@ CASES = [
     ("intake.source_checks", "teams"),
     ("ratings.elo_backtest", "tourney_field"),
     ("evaluation.seed_baseline", "tourney_field"),
+    ("evaluation.seed_matchup_history", "tourney_field"),
 ]
 
 
