@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courtcast.operators import features
+from courtcast.plans import results
 from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
+from tests.brute_force import game
 from tests.compare import assert_rows
 
 
@@ -78,3 +81,17 @@ def test_jobs_keep_generated_code_compilable_unless_the_session_says_otherwise(s
     session.conf.set(METHOD_LIMIT_SETTING, "20000")
     namespaces.Namespace(session, str(tmp_path))
     assert session.conf.get(METHOD_LIMIT_SETTING) == "20000"
+
+
+def test_games_are_stored_without_their_copies_in_one_shuffle(namespace, table, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def note_plan_and_save(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *args, **options)
+
+    games = written(table("season_games", [game(1, 1, 2), game(1, 1, 2), game(70_000, 2, 1)]))
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan_and_save)
+    results.store_games(namespace, games)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert_rows(results.current_games(namespace).select("game_id"), [(1,), (70_000,)])
