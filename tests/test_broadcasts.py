@@ -51,6 +51,7 @@ def broadcast_parts(plan) -> str:
 @pytest.mark.parametrize(("query", "name"), CASES)
 def test_a_table_over_the_row_limit_is_shuffled(spark, folder, configure, monkeypatch, query, name):
     configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.exchange.reuse", False)
     configure("spark.sql.maxMetadataStringLength", 2000)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr("courtcast.queries.brackets.checkpointed", lambda rows: rows)
