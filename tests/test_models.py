@@ -1,3 +1,5 @@
+from threading import Event
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -244,3 +246,23 @@ def test_tree_fits_get_tasks_by_their_rows_and_not_by_the_cores(spark, monkeypat
     for games, tasks in [(20_000, 2), (160_000, 4)]:
         rows = spark.range(games).selectExpr("id game_id", "int(id % 2) team1_won", "id diff_wins")
         assert TreeTrainer(rows, games)._examples.rdd.getNumPartitions() == tasks
+
+
+def test_tree_fits_do_not_wait_for_the_shared_logistic_fit(spark, monkeypatch):
+    trees_started, logistic_fits, fit_trees = Event(), [], TreeTrainer.fit
+
+    def note_start_and_fit(trainer, settings):
+        trees_started.set()
+        return fit_trees(trainer, settings)
+
+    def wait_for_trees_and_fit(rows, problems):
+        logistic_fits.append((trees_started.wait(10), len(problems)))
+        return fit_logistic_models(rows, problems)
+
+    monkeypatch.setattr(TreeTrainer, "fit", note_start_and_fit)
+    monkeypatch.setattr("courtcast.models.trials.fit_logistic_models", wait_for_trees_and_fit)
+    columns = ["id game_id", "2022 season", "int(id % 2) team1_won", "id diff_wins"]
+    grid = [LogisticSettings(0.1), LogisticSettings(1), BoostingSettings(1, 1)]
+    trials = run_trials(spark.range(40, numPartitions=1).selectExpr(*columns), grid)
+    assert [trial.model.family for trial in trials] == [settings.family for settings in grid]
+    assert logistic_fits == [(True, 2)]
