@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtcast.operators import features
+from courtcast.operators import features, records
 from courtcast.plans import results
 from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
@@ -95,3 +95,13 @@ def test_games_are_stored_without_their_copies_in_one_shuffle(namespace, table,
     results.store_games(namespace, games)
     assert [plan.count("Exchange ") for plan in plans] == [1]
     assert_rows(results.current_games(namespace).select("game_id"), [(1,), (70_000,)])
+
+
+def test_games_are_shuffled_as_one_row_and_box_scores_once(table, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    games = written(table("season_games", [game(1, 1, 2), game(2, 2, 1)]))
+    plan = records.records_and_form(games)._jdf.queryExecution().executedPlan()
+    assert shuffled_columns(plan) <= set(games.columns)
+    box_scores = written(table("box_scores", [(1, 1, 2024, 1, 1, 2)]))
+    plan = records.box_score_averages(box_scores)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange ") == 1
