@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtcast.operators import features, records
+from courtcast.operators import features, predictions, records, skew
 from courtcast.plans import results
 from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
@@ -105,3 +105,39 @@ def test_games_are_shuffled_as_one_row_and_box_scores_once(table, configure):
     box_scores = written(table("box_scores", [(1, 1, 2024, 1, 1, 2)]))
     plan = records.box_score_averages(box_scores)._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange ") == 1
+
+
+def test_forecasts_get_names_and_seeds_in_one_shuffle(table, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_DEALT_ROWS", 1)
+    tables = (
+        table("forecasts", [(1, 2026, 1, 2, 0.5), (1, 2026, 1, 3, 0.5)]),
+        table("teams", [(1, 1, "One"), (2, 1, "Two")]),
+        table("tourney_field", [(1, 2026, "W01", 1), (1, 2026, "W16", 3)]),
+    )
+    enriched = predictions.enrich_predictions(*map(written, tables))
+    plan = enriched._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
+    assert not [name for name in shuffled_columns(plan) if name.endswith(("_name", "_seed"))]
+
+
+@pytest.mark.parametrize("most_teams", [9, 0])
+def test_forecasts_with_odd_keys_keep_their_names_and_seeds(table, monkeypatch, most_teams):
+    monkeypatch.setattr(features, "MAX_SEARCHED_TEAMS", most_teams)
+    teams = table("teams", [(1, 1, "One"), (2, 7, "Two"), (2, 7, None)])
+    field = table("tourney_field", [(1, 2026, "W01", 1), (1, 2026, "W16", 3), (1, None, "W02", 1)])
+    listed = [
+        (1, 2026, 1, 2, "One", "Two", "W01", None),
+        (1, 2026, 1, 2, "One", None, "W01", None),
+        (1, None, 1, 1, "One", "One", None, None),
+    ]
+    unlisted = [
+        (1, 2026, 1, 3, "One", None, "W01", "W16"),
+        (1, 2026, None, 1, None, "One", None, "W01"),
+        (None, 2026, 3, 1, None, "One", None, None),
+    ]
+    forecasts = table("forecasts", {row[:4] for row in listed + unlisted})
+    for listed_only, expected in [(False, listed + unlisted), (True, listed)]:
+        enriched = predictions.enrich_predictions(forecasts, teams, field, listed_only)
+        assert_rows(enriched.drop("pair_id", "pred"), expected)
