@@ -140,6 +140,7 @@ def nested_brackets(
     games: DataFrame, teams: DataFrame, regions: Mapping[str, str] = REGIONS
 ) -> DataFrame:
     """One record per bracket of ``play_brackets``: its champion, then its rounds of games."""
+    teams = shuffled_if_large(teams)
     for team in ("team1", "team2"):
         games = with_name(games, teams, f"{team}_id", f"{team}_name").selectExpr(
             "*",

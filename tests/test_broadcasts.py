@@ -14,6 +14,7 @@ CASES = [
     ("predictions.enrich_predictions", "tourney_field"),
     ("brackets.bracket_backtest", "tourney_field"),
     ("brackets.bracket_summary", "tourney_field"),
+    ("brackets.bracket_summary", "teams"),
     ("brackets.round_advance_odds", "tourney_field"),
     ("brackets.knockout_bracket", "tourney_field"),
     ("intake.source_checks", "tourney_field"),
