@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtcast.operators import features, predictions, records, skew
+from courtcast.operators import audits, features, predictions, records, skew
+from courtcast.plans import features as feature_plan
 from courtcast.plans import results
 from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
 from tests.brute_force import game
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_frame
 
 
 def shuffled_columns(plan) -> set[str]:
@@ -141,3 +142,28 @@ def test_forecasts_with_odd_keys_keep_their_names_and_seeds(table, monkeypatch,
     for listed_only, expected in [(False, listed + unlisted), (True, listed)]:
         enriched = predictions.enrich_predictions(forecasts, teams, field, listed_only)
         assert_rows(enriched.drop("pair_id", "pred"), expected)
+
+
+def test_nulls_of_training_rows_are_counted_without_their_values(namespace, table, monkeypatch):
+    tables = {
+        "season_games": [game(1, 1, 2), game(2, 1, 2)],
+        "tourney_games": [game(3, 1, 2), game(4, 1, 3)],
+        "box_scores": [],
+        "tourney_field": [],
+        "pair_list": [],
+    }
+    for name, rows in tables.items():
+        namespace.replace(name, table(name, rows))
+    audited, null_audit = [], audits.null_audit
+
+    def note_and_audit(rows, *keys):
+        audited.append(rows)
+        return null_audit(rows, *keys)
+
+    monkeypatch.setattr(audits, "null_audit", note_and_audit)
+    feature_plan.build_features(namespace)
+    (pairs,) = (rows for rows in audited if "a_wins" in rows.columns)
+    assert_rows(pairs.select("a_wins", "b_losses"), [(0, 0), (0, None)])
+    sources = map(namespace.read, ["tourney_games", feature_plan.UNFILLED_FEATURES])
+    whole = features.training_features(*sources, fill=False)
+    assert_same_frame(namespace.read("report_training_nulls"), null_audit(whole, ["season"]))
