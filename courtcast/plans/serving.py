@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions import named
 from courtcast.operators import PAIR
-from courtcast.operators.predictions import ordered_pairs, with_ordered_pair
+from courtcast.operators.predictions import (
+    asked_for,
+    between_listed_teams,
+    ordered_pairs,
+    with_ordered_pair,
+)
 from courtcast.plans.evaluation import HOLDOUT_PREDICTIONS, METRICS
 from courtcast.plans.features import FEATURE_TABLES
 from courtcast.plans.prediction import FIRST_ROUND, PREDICTIONS, submission_file_name
@@ -50,18 +55,16 @@ def serve(
 
     The ``route`` of a row is ``listing`` or ``lookup``. Nothing is scored again.
     """
-    listed = namespace.read(PREDICTIONS).where(seasons.in_current)
     teams = (source or namespace).read("teams")
-    for team in ("team_a", "team_b"):
-        listed = listed.join(teams.selectExpr(f"team_id AS {team}"), team, "semi")
+    listed = between_listed_teams(namespace.read(PREDICTIONS).where(seasons.in_current), teams)
     listing = listed.selectExpr(
         "*", "'listing' AS route", "pair_id AS item_id", "team_a AS team1_id", "team_b AS team2_id"
     )
+    asked = with_ordered_pair(requests.distinct(), seasons.current)
     # Stored, because Spark splits the join on a popular pair only if it shuffles both sides itself.
-    answers = (
-        with_ordered_pair(requests.distinct(), seasons.current)
-        .join(written(ordered_pairs(listed)), PAIR, "left")
-        .selectExpr("*", "'lookup' AS route", "string(request_id) AS item_id")
+    known = written(ordered_pairs(asked_for(listed, asked)))
+    answers = asked.join(known, PAIR, "left").selectExpr(
+        "*", "'lookup' AS route", "string(request_id) AS item_id"
     )
     labels = {
         f"team{no}_{label}": f"if(team1_id = team_a, team_{own}_{label}, team_{other}_{label})"

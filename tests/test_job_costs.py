@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from courtcast.operators import audits, features, predictions, records, skew
 from courtcast.plans import features as feature_plan
-from courtcast.plans import results
+from courtcast.plans import results, serving
 from courtcast.session import METHOD_LIMIT_SETTING, written
 from courtcast.sources import namespace as namespaces
 from tests.brute_force import game
@@ -167,3 +167,24 @@ def test_nulls_of_training_rows_are_counted_without_their_values(namespace, tabl
     sources = map(namespace.read, ["tourney_games", feature_plan.UNFILLED_FEATURES])
     whole = features.training_features(*sources, fill=False)
     assert_same_frame(namespace.read("report_training_nulls"), null_audit(whole, ["season"]))
+
+
+def test_serving_stores_only_the_requested_pairs(spark, namespace, table, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    pairs = [(1, 2, 0.75), (2, 1, 0.5), (3, 1, 0.125), (2, 3, 0.5), (1, 9, 0.5), (None, 1, 0.5)]
+    labels = (f"'' AS {column}" for column in ["pair_id", *predictions.NAMES_AND_SEEDS])
+    forecasts = table("forecasts", [(1, 2026, *pair) for pair in pairs])
+    namespace.replace("predictions", forecasts.selectExpr("*", *labels))
+    namespace.replace("teams", table("teams", [(1, 1), (2, 1), (3, 1), (3, 1)]))
+    asked = [(1, None, 1, 2, 1), (2, None, 1, 1, 3), (3, None, 1, 1, 9), (4, None, 1, None, 1)]
+    stored = []
+    monkeypatch.setattr(serving, "written", lambda rows: stored.append(rows) or written(rows))
+    served = serving.serve(namespace, table("matchup_requests", asked))
+    answers = [("1", "ok", 0.25), ("2", "ok", 0.875)]
+    answers += [("3", "not_found", None), ("4", "invalid", None)]
+    assert_rows(served.where("route = 'lookup'").select("item_id", "status", "pred"), answers)
+    assert_rows(stored[0].select("team_a", "team_b"), [(1, 2), (1, 3)])
+    listing = served.where("route = 'listing'")
+    assert_rows(listing.select("team1_id", "team2_id", "pred"), pairs[:4])
+    assert not shuffled_columns(listing._jdf.queryExecution().executedPlan())
