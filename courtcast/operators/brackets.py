@@ -10,6 +10,7 @@ The rounds then need no further join or shuffle.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.functions import double, named, text
 from courtcast.functions.probability import EVEN_CHANCE
@@ -17,7 +18,7 @@ from courtcast.functions.seeds import REGIONS, SEEDS_PER_REGION, region_name
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.predictions import with_name
-from courtcast.operators.skew import shuffled_if_large, spread
+from courtcast.operators.skew import shuffled_if_large, spread, tasks_for
 from courtcast.session import written
 
 # A region's seeds from the top of the bracket down; neighbours meet in round 1.
@@ -30,6 +31,9 @@ ROUND_NAMES = (
 
 LINES = 2 ** len(ROUND_NAMES)
 
+# An entrant with the ids of its rivals takes about as much memory as this many forecasts.
+ENTRANT_ROW_WEIGHT = 8
+
 # An entry is someone's own copy of a bracket. A bracket is sent out once for each block of them.
 ENTRY = ["entry_id", *LEAGUE_SEASON]
 ENTRIES_PER_BLOCK = 2_000
@@ -296,33 +300,47 @@ def _claims(seeds: DataFrame, per_slot: int) -> DataFrame:
 
 
 def _brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per bracket: its ``teams`` by line, and their ``preds`` by lower and higher id."""
-    lines, known = shuffled_if_large(lines), forecasts.where("pred IS NOT NULL")
-    for team in ("team_b", "team_a"):
-        drawn = lines.selectExpr(*LEAGUE_SEASON, f"team_id AS {team}")
-        known = known.join(drawn, [*LEAGUE_SEASON, team], "semi")
-    per_team = known.groupBy(*LEAGUE_SEASON, *named(team_id="team_a")).agg(
-        *named(preds="map_from_entries(collect_list((team_b, pred)))")
+    """One row per bracket: its ``teams`` by line, and their ``preds`` by line and higher id.
+
+    Each entrant carries the ids of its rivals, so the forecasts are shuffled only once, by team.
+    Tasks are sized by rows, since these compress too well for their bytes to be a guide.
+    """
+    tasks = tasks_for(forecasts, forecasts.count() + ENTRANT_ROW_WEIGHT * lines.count())
+    drawn = lines.selectExpr("*", f"collect_list(team_id) OVER (PARTITION BY {_BRACKET}) AS rivals")
+    known = (
+        forecasts.where("pred IS NOT NULL")
+        .repartition(tasks, *LEAGUE_SEASON, "team_a")
+        .selectExpr(*(f"{key} AS own_{key}" for key in LEAGUE_SEASON), "team_a", "team_b", "pred")
+    )
+    is_own = """league_id = own_league_id AND season = own_season AND team_id = team_a
+                AND array_contains(rivals, team_b)"""
+    drawn = drawn.repartition(tasks, *TEAM_SEASON)
+    matched = drawn.join(known.hint("merge"), F.expr(is_own), "left")
+    per_team = matched.groupBy(*TEAM_SEASON, "line", "seed").agg(
+        *named(preds="map_from_entries(collect_list(if(pred IS NULL, NULL, (team_b, pred))))")
     )
-    # Named inside the lambda, the map would be inlined there and built anew for every line.
-    by_line = f"transform(array_repeat(teams, {LINES}), (entrants, line) -> entrants[line])"
+    # Named inside the lambda, a map would be inlined there and built anew for every line.
+    by_line = {
+        name: f"transform(array_repeat({name}, {LINES}), (entrants, line) -> entrants[line])"
+        for name in ("preds", "teams")
+    }
     return (
-        lines.join(per_team, TEAM_SEASON, "left")
+        per_team.repartition(tasks, *LEAGUE_SEASON)
         .groupBy(*LEAGUE_SEASON)
         .agg(
             *named(
                 teams="map_from_entries(collect_list((line, struct(line, team_id, seed))))",
-                preds="map_from_entries(collect_list((team_id, preds)))",
+                preds="map_from_entries(collect_list((line, preds)))",
             )
         )
-        .select(*LEAGUE_SEASON, "preds", *named(teams=by_line))
+        .select(*LEAGUE_SEASON, *named(**by_line))
     )
 
 
 def _chance(team: str, rival: str) -> str:
     """The chance that one element of a bracket's ``teams`` beats another."""
-    team, rival = f"{team}.team_id", f"{rival}.team_id"
-    known = f"if({team} < {rival}, preds[{team}][{rival}], 1 - preds[{rival}][{team}])"
+    known = f"""if({team}.team_id < {rival}.team_id,
+        preds[{team}.line][{rival}.team_id], 1 - preds[{rival}.line][{team}.team_id])"""
     return f"coalesce({known}, {_EVEN})"
 
 
