@@ -19,7 +19,7 @@ from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.predictions import with_name
 from courtcast.operators.skew import shuffled_if_large, spread, tasks_for
-from courtcast.session import written
+from courtcast.session import checkpointed, written
 
 # A region's seeds from the top of the bracket down; neighbours meet in round 1.
 SEED_ORDER = (1, 16, 8, 9, 5, 12, 4, 13, 6, 11, 3, 14, 7, 10, 2, 15)
@@ -67,17 +67,25 @@ def entrants_without_play_ins(field: DataFrame, teams: DataFrame) -> DataFrame:
 
 def possible_games(lines: DataFrame) -> DataFrame:
     """The ordered pairs of entrants of each bracket, which has at most ``LINES`` of them."""
+    lines = shuffled_if_large(lines)
     a, b = (lines.selectExpr(*LEAGUE_SEASON, f"team_id AS team_{side}") for side in "ab")
     return a.join(b, LEAGUE_SEASON).where("team_a < team_b")
 
 
-def play_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+def gather_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Store the work that ``play_brackets`` and ``advance_odds`` share, to pass as ``gathered``."""
+    return checkpointed(_brackets(lines, forecasts))
+
+
+def play_brackets(
+    lines: DataFrame, forecasts: DataFrame, gathered: DataFrame | None = None
+) -> DataFrame:
     """Every game of every bracket when the more likely team always wins.
 
     ``lines`` are the entrants. A pair without a probability is an even game, which ``team1``, the
     upper team, wins. Probabilities are rounded for display only after the winner is picked.
     """
-    games = _play(_brackets(lines, forecasts), _winner)
+    games = _play(gathered or _brackets(lines, forecasts), _winner)
     seeds = named(team1_seed="team1.seed", team2_seed="team2.seed")
     return games.select(*LEAGUE_SEASON, *_GAME_COLUMNS, *seeds)
 
@@ -119,7 +127,9 @@ def play_entries(lines: DataFrame, forecasts: DataFrame, picks: DataFrame) -> Da
     )
 
 
-def advance_odds(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+def advance_odds(
+    lines: DataFrame, forecasts: DataFrame, gathered: DataFrame | None = None
+) -> DataFrame:
     """Each entrant's exact chance of still being in after every round, games being independent.
 
     A team's risk in a round is the sum, over the neighbouring group of lines, of each rival's
@@ -133,7 +143,7 @@ def advance_odds(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
         if(reached = 0, 0D, reached * greatest(1 - {risk}, 0D)))"""
     odds = _round_by_round("transform(teams, team -> if(team IS NULL, 0D, 1D))", survivors)
     return (
-        _brackets(lines, forecasts)
+        (gathered or _brackets(lines, forecasts))
         .selectExpr(*LEAGUE_SEASON, "teams", f"posexplode({odds}) AS (round_no, odds)")
         .selectExpr("*", "inline(array_compact(teams))")
         .selectExpr(*TEAM_SEASON, "round_no", "odds[line] AS advance_prob")

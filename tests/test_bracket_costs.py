@@ -1,9 +1,14 @@
 """What brackets shuffle, and how much of it falls to one task."""
 
+import math
 import re
 from itertools import combinations
 
+from courtcast.models.logistic import LogisticModel
+from courtcast.models.registry import Registry
 from courtcast.operators import brackets, skew
+from courtcast.plans import prediction
+from courtcast.plans.features import TEAM_FEATURES
 from courtcast.session import written
 from tests.compare import assert_rows
 
@@ -22,3 +27,19 @@ def test_forecasts_are_shuffled_once_into_tasks_of_bounded_size(table, configure
     assert int(tasks) >= len(pairs) / 20
     final = odds.where("round_no = 6").select("team_id", "advance_prob")
     assert_rows(final, [(1, 0.5625), (2, 0.125), (3, 0.3125)])
+
+
+def test_published_brackets_gather_their_forecasts_once(spark, namespace, table, monkeypatch):
+    namespace.replace("tourney_field", table("tourney_field", FIELD))
+    namespace.replace("teams", table("teams", [(1, 1, "One"), (2, 1, "Two")]))
+    columns = ["1L AS league_id", "2026 AS season", "id AS team_id", "id AS wins"]
+    namespace.replace(TEAM_FEATURES, spark.range(9).where("id != 3").selectExpr(*columns))
+    model = LogisticModel({"diff_wins": "bigint"}, [0.0], [1.0], [math.log(3)], 0.0, 2)
+    monkeypatch.setattr(Registry, "load", lambda *_: model)
+    calls, gather = [], brackets._brackets
+    monkeypatch.setattr(brackets, "_brackets", lambda *given: calls.append(1) or gather(*given))
+    summary = prediction.publish_brackets(namespace)
+    assert len(calls) == 1
+    assert_rows(summary.select("round_no", "champion_name"), [(1, "Two"), (2, "Two")])
+    final = namespace.read(prediction.ADVANCE_ODDS).where("round_no = 6")
+    assert_rows(final.select("team_id", "advance_prob"), [(1, 0.1875), (2, 0.675), (3, 0.1375)])
