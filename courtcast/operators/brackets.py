@@ -34,6 +34,9 @@ LINES = 2 ** len(ROUND_NAMES)
 # An entrant with the ids of its rivals takes about as much memory as this many forecasts.
 ENTRANT_ROW_WEIGHT = 8
 
+# Even a few brackets are not all sent through one task.
+MIN_TASKS = 2
+
 # An entry is someone's own copy of a bracket. A bracket is sent out once for each block of them.
 ENTRY = ["entry_id", *LEAGUE_SEASON]
 ENTRIES_PER_BLOCK = 2_000
@@ -315,7 +318,8 @@ def _brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     Each entrant carries the ids of its rivals, so the forecasts are shuffled only once, by team.
     Tasks are sized by rows, since these compress too well for their bytes to be a guide.
     """
-    tasks = tasks_for(forecasts, forecasts.count() + ENTRANT_ROW_WEIGHT * lines.count())
+    size = forecasts.count() + ENTRANT_ROW_WEIGHT * lines.count()
+    tasks = max(MIN_TASKS, tasks_for(forecasts, size))
     drawn = lines.selectExpr("*", f"collect_list(team_id) OVER (PARTITION BY {_BRACKET}) AS rivals")
     known = (
         forecasts.where("pred IS NOT NULL")
