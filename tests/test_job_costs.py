@@ -1,10 +1,12 @@
 """What the jobs shuffle and store on the way to their tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from courtcast.operators import audits, features, predictions, records, skew
 from courtcast.plans import features as feature_plan
@@ -169,6 +171,60 @@ def test_nulls_of_training_rows_are_counted_without_their_values(namespace, tabl
     assert_same_frame(namespace.read("report_training_nulls"), null_audit(whole, ["season"]))
 
 
+def test_the_pair_list_is_read_once_to_plan_its_join_and_once_to_join(spark, table):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    asked = written(table("pair_list", [(f"2026_1_{no}", 1, 2) for no in (2, 3, 4)]))
+    teams = spark.range(4).selectExpr("1L league_id", "2026 season", "id team_id", "id wins")
+    scoring = features.scoring_features(asked.where(counted()), teams)
+    assert_rows(scoring.select("team_b", "diff_wins"), [(2, -1), (3, -2), (4, 1)])
+    assert reads.value == 2 * 3
+
+
+@pytest.mark.parametrize(("most_teams", "most_values"), [(9, 9), (3, 9), (0, 1)])
+def test_odd_pair_ids_get_the_features_of_their_own_seasons(
+    spark, table, monkeypatch, most_teams, most_values
+):
+    monkeypatch.setattr(features, "MAX_SEARCHED_TEAMS", most_teams)
+    monkeypatch.setattr(skew, "MAX_PUSHED_VALUES", most_values)
+    teams = [(1, 2026, 1, 5), (1, 2026, 2, None), (1, 2025, 1, 7), (1, None, 1, 8)]
+    teams += [(None, 2026, 1, 9), *((1, 2020, no, 1) for no in range(4))]
+    teams = spark.createDataFrame(teams, "league_id LONG, season INT, team_id LONG, wins LONG")
+    expected = [
+        *[("2026_1_2", 1, 5, 0)] * 2,
+        ("2025_2_1", 1, 0, 7),
+        ("2026_1_2", None, 0, 0),
+        ("1999_1_2", 1, 0, 0),
+    ]
+    malformed = [(None, 1), ("", 1), ("2020-1-2", 1)]
+    for rows in (expected, []):
+        asked = table("pair_list", [row[:2] for row in rows] + malformed)
+        scoring = features.scoring_features(asked, teams)
+        assert_rows(scoring.select("pair_id", "league_id", "a_wins", "b_wins"), rows)
+
+
+def test_teams_of_other_seasons_do_not_shape_the_scoring_join(spark, table, monkeypatch):
+    monkeypatch.setattr(features, "MAX_SEARCHED_TEAMS", 2)
+    monkeypatch.setattr(skew, "MAX_DEALT_ROWS", 1)
+    season = "if(id < 2, 2026, 2020) AS season"
+    teams = spark.range(9).selectExpr("1L league_id", season, "id team_id", "id wins")
+    scoring = features.scoring_features(table("pair_list", [("2026_0_1", 1, 2)]), written(teams))
+    assert scoring.rdd.getNumPartitions() == 3
+
+
+def test_a_build_counts_the_keys_of_each_pair_table_once(namespace, table, monkeypatch):
+    base = {"season_games": [game(1, 1, 2)], "tourney_games": [game(2, 2, 1)] * 2 + [(3,)]}
+    for name in ("season_games", "box_scores", "tourney_field", "tourney_games", "pair_list"):
+        namespace.replace(name, table(name, base.get(name, [])))
+    measure = Mock(wraps=features._measure_seasons)
+    monkeypatch.setattr(features, "_measure_seasons", measure)
+    for action in ("built", "reused"):
+        assert set(feature_plan.build_features(namespace).values()) == {action}
+        assert measure.call_count == 2
+    nulls = namespace.read("report_training_nulls").where("column_name = 'a_seed_num'")
+    assert_rows(nulls.select("season", "null_count", "row_count"), [(2024, 2, 2)])
+
+
 def test_serving_stores_only_the_requested_pairs(spark, namespace, table, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
