entry_standings: gather the brackets once

Symptom: The standings shuffled many times the size of their input.
Evidence: The entries and the unaided bracket each shuffled all forecasts into the same brackets; on the small tables that made 40 MB of shuffle written and read, and 2,983,549 rows read.
Fix: Both now play from one stored set of brackets, and only brackets with several blocks of entries are looked up, so that the stored set seldom needs a shuffle for that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2384 -> 1680 s, shuffle 6.75 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.39 GB, longest task 76 -> 42 s, peak JVM execution memory of a task 508 -> 304 MB; at 6 GB of input CPU 11131 -> 5813 s, shuffle 44.45 -> 20.03 GB, spill 0.09 -> 0.00 GB, read 3.06 -> 2.32 GB, longest task 114 -> 84 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 2753 -> 1712 s, shuffle 6.24 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 104 -> 57 s, peak JVM execution memory of a task 608 -> 371 MB.

@@ -76,7 +76,7 @@ def possible_games(lines: DataFrame) -> DataFrame:
 
 
 def gather_brackets(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Store the work that ``play_brackets`` and ``advance_odds`` share, to pass as ``gathered``."""
+    """Store the work that all ways of playing the brackets share, to pass as ``gathered``."""
     return checkpointed(_brackets(lines, forecasts))
 
 
@@ -93,7 +93,9 @@ def play_brackets(
     return games.select(*LEAGUE_SEASON, *_GAME_COLUMNS, *seeds)
 
 
-def play_entries(lines: DataFrame, forecasts: DataFrame, picks: DataFrame) -> DataFrame:
+def play_entries(
+    lines: DataFrame, forecasts: DataFrame, picks: DataFrame, gathered: DataFrame | None = None
+) -> DataFrame:
     """The games of ``play_brackets`` for each entry, around the winners that its picks have fixed.
 
     A pick backs its ``winner_id`` up to its ``round_no``. A team wins if it alone is backed in a
@@ -119,10 +121,13 @@ def play_entries(lines: DataFrame, forecasts: DataFrame, picks: DataFrame) -> Da
     )
     entries = written(picks.select(*ENTRY).distinct().join(backing, ENTRY, "left"))
     sizes = named(blocks=f"ceil(count(*) / {ENTRIES_PER_BLOCK})")
-    blocks = written(entries.groupBy(*LEAGUE_SEASON).agg(*sizes))
-    copies = _brackets(lines, forecasts).join(blocks, LEAGUE_SEASON)
+    # Only popular brackets are listed, so that looking them up seldom takes a shuffle.
+    popular = written(entries.groupBy(*LEAGUE_SEASON).agg(*sizes).where("blocks > 1"))
+    copies, dealt = (
+        rows.join(popular, LEAGUE_SEASON, "left").fillna(1, ["blocks"])
+        for rows in (gathered or _brackets(lines, forecasts), spread(entries))
+    )
     copies = copies.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    dealt = spread(entries).join(blocks, LEAGUE_SEASON)
     dealt = dealt.selectExpr(*entries.columns, "pmod(xxhash64(entry_id), blocks) AS block")
     backers = f"int({is_backed('', 'team1')}) + int({is_backed('', 'team2')})"
     return _play(dealt.join(copies, [*LEAGUE_SEASON, "block"]), winner).selectExpr(

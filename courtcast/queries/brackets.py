@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import brackets, field
 from courtcast.seasons import SEASONS
-from courtcast.session import checkpointed, scratch_path
+from courtcast.session import checkpointed, scratch_path, written
 from courtcast.sources.tables import read_table, read_tables
 
 
@@ -59,22 +59,29 @@ def bracket_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return brackets.bracket_backtest(_predicted_games(spark, data_dir), played)
 
 
-def bracket_with_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def bracket_with_picks(
+    spark: SparkSession, data_dir: str, gathered: DataFrame | None = None
+) -> DataFrame:
     """Every entry's bracket, filled in around the winners that its picks have fixed."""
     drawn, *tables = read_tables(spark, data_dir, "tourney_field", "forecasts", "bracket_picks")
-    return brackets.play_entries(brackets.entrants(drawn), *tables)
+    return brackets.play_entries(brackets.entrants(drawn), *tables, gathered)
 
 
 def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each played tournament, ranked by the winners that they got right."""
-    entered, predicted = bracket_with_picks(spark, data_dir), _predicted_games(spark, data_dir)
     played = read_table(spark, data_dir, "tourney_games")
+    drawn, forecasts = read_tables(spark, data_dir, "tourney_field", "forecasts")
+    gathered = brackets.gather_brackets(written(brackets.entrants(drawn)), forecasts)
+    entered = bracket_with_picks(spark, data_dir, gathered)
+    predicted = _predicted_games(spark, data_dir, gathered)
     return brackets.entry_standings(entered, predicted, played)
 
 
-def _predicted_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def _predicted_games(
+    spark: SparkSession, data_dir: str, gathered: DataFrame | None = None
+) -> DataFrame:
     drawn, forecasts = read_tables(spark, data_dir, "tourney_field", "forecasts")
-    return brackets.play_brackets(brackets.entrants(drawn), forecasts)
+    return brackets.play_brackets(brackets.entrants(drawn), forecasts, gathered)
 
 
 def _export_json(records: DataFrame, folder: str | None) -> None:

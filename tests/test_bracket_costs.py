@@ -3,13 +3,18 @@
 import math
 import re
 from itertools import combinations
+from unittest.mock import Mock
+
+import pytest
 
 from courtcast.models.logistic import LogisticModel
 from courtcast.models.registry import Registry
 from courtcast.operators import brackets, skew
 from courtcast.plans import prediction
 from courtcast.plans.features import TEAM_FEATURES
+from courtcast.queries.brackets import entry_standings
 from courtcast.session import written
+from tests.brute_force import game
 from tests.compare import assert_rows
 
 FIELD = [(1, 2026, "W01", 2), (1, 2026, "W16", 1), (1, 2026, "W08", 3), (1, 2026, "bad", 4)]
@@ -43,3 +48,41 @@ def test_published_brackets_gather_their_forecasts_once(spark, namespace, table,
     assert_rows(summary.select("round_no", "champion_name"), [(1, "Two"), (2, "Two")])
     final = namespace.read(prediction.ADVANCE_ODDS).where("round_no = 6")
     assert_rows(final.select("team_id", "advance_prob"), [(1, 0.1875), (2, 0.675), (3, 0.1375)])
+
+
+@pytest.fixture
+def standings(spark, table, tmp_path):
+    """Ranks entries for 2024 and 2026 by the given games. The faulty rows are made up."""
+    keys = [(1, 2024), (1, 2026), (2, 2024), (None, 2024), (1, None)]
+    berths = list(enumerate(["W01", "W16", "W08", "W09", None], 1))
+    picks = [(10,), (11, 6, 4), (11, 6, 4), (12, 1, 2), (12, 7, 4), (12, 1, 99), (None, 6, 4)]
+
+    def rank(played):
+        tables = {
+            "tourney_field": [(*key, berth, team) for key in keys for team, berth in berths],
+            "forecasts": [(*key, 1, *rest) for key in keys for rest in [(2, 0.75), (3, None)]],
+            "bracket_picks": [(entry, *key, *pick) for key in keys for entry, *pick in picks],
+            "tourney_games": played,
+        }
+        for name, rows in tables.items():
+            table(name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+        return entry_standings(spark, str(tmp_path))
+
+    return rank
+
+
+@pytest.mark.parametrize("entries_per_block", [3, 4])
+def test_standings_gather_their_forecasts_once(standings, monkeypatch, entries_per_block):
+    monkeypatch.setattr(brackets, "ENTRIES_PER_BLOCK", entries_per_block)
+    gather = Mock(wraps=brackets._brackets)
+    monkeypatch.setattr(brackets, "_brackets", gather)
+    assert_rows(
+        standings([game(1, 1, 2, day=1), game(2, 4, 3, day=1), game(3, 4, 1, day=2), (4, 1)]),
+        [
+            (11, 1, 2024, 3, 2, 4, True, 4, 1),
+            (10, 1, 2024, 1, 0, 1, False, 4, 2),
+            (None, 1, 2024, 1, 0, 1, False, 4, 2),
+            (12, 1, 2024, 0, -1, 2, False, 4, 4),
+        ],
+    )
+    assert gather.call_count == 1
