@@ -18,7 +18,7 @@ from courtcast.functions.seeds import REGIONS, SEEDS_PER_REGION, region_name
 from courtcast.operators import LEAGUE_SEASON, TEAM_SEASON
 from courtcast.operators.field import parse_seeds
 from courtcast.operators.predictions import with_name
-from courtcast.operators.skew import shuffled_if_large, spread, tasks_for
+from courtcast.operators.skew import narrowed, shuffled_if_large, spread, tasks_for
 from courtcast.session import checkpointed, written
 
 # A region's seeds from the top of the bracket down; neighbours meet in round 1.
@@ -110,6 +110,9 @@ def play_entries(
         one, two = is_backed(game, "team1"), is_backed(game, "team2")
         return f"if({one} = {two}, {_winner(game)}, if({one}, {game}team1, {game}team2))"
 
+    if gathered is not None:
+        # An entry without a bracket has no games.
+        picks = narrowed(picks, gathered, ["season"])
     lines = written(lines)
     backing = (
         picks.where(f"round_no BETWEEN 0 AND {len(ROUND_NAMES) - 1}")

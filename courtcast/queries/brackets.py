@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import brackets, field
+from courtcast.operators.skew import narrowed
 from courtcast.seasons import SEASONS
 from courtcast.session import checkpointed, scratch_path, written
 from courtcast.sources.tables import read_table, read_tables
@@ -71,6 +72,8 @@ def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each played tournament, ranked by the winners that they got right."""
     played = read_table(spark, data_dir, "tourney_games")
     drawn, forecasts = read_tables(spark, data_dir, "tourney_field", "forecasts")
+    # Seasons without results have no standings, so their rows need not be shuffled.
+    drawn, forecasts = (narrowed(rows, played, ["season"]) for rows in (drawn, forecasts))
     gathered = brackets.gather_brackets(written(brackets.entrants(drawn)), forecasts)
     entered = bracket_with_picks(spark, data_dir, gathered)
     predicted = _predicted_games(spark, data_dir, gathered)

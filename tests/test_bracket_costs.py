@@ -86,3 +86,15 @@ def test_standings_gather_their_forecasts_once(standings, monkeypatch, entries_p
         ],
     )
     assert gather.call_count == 1
+
+
+@pytest.mark.parametrize(("played", "seasons"), [([game(1, 1, 2), (2, 1)], [(2024,)]), ([], [])])
+def test_standings_leave_out_unplayed_seasons_from_the_start(
+    standings, monkeypatch, played, seasons
+):
+    gather, deal = Mock(wraps=brackets._brackets), Mock(wraps=brackets.spread)
+    monkeypatch.setattr(brackets, "_brackets", gather)
+    monkeypatch.setattr(brackets, "spread", deal)
+    ranked = standings(played)
+    for rows in (ranked, *gather.call_args.args, *deal.call_args.args):
+        assert_rows(rows.select("season").distinct(), seasons)
